@@ -1,0 +1,52 @@
+"""The per-arm stateful fold used by the stream.
+
+``applyInPandasWithState`` groups a micro-batch by arm and hands each group to
+:func:`fold_group` with the arm's saved state ``(alpha, beta, n, last_seq)``.
+A group may arrive in several chunks and in any order; it is sorted by ``seq``
+and folded with the closed form of the recurrence in NumPy.  An arm that has
+state treats every new event as a later step.  Records that reach an arm after
+a larger seq was folded are folded on arrival, never dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+OUTPUT_SCHEMA = "issue string, label string, seq bigint, n bigint, alpha bigint, beta bigint"
+STATE_SCHEMA = "alpha bigint, beta bigint, n bigint, last_seq bigint"
+
+
+def fold_values(d: np.ndarray, start: int | None) -> np.ndarray:
+    """Weights after each change ``d`` (int64), continuing from ``start`` if given."""
+    s = np.cumsum(d)
+    if start is None:
+        out = s.copy()
+        if len(d) > 1:
+            lowest = np.minimum.accumulate(s[1:])
+            out[1:] = s[1:] + np.maximum(0, 1 - lowest)
+        return out
+    lowest = np.minimum.accumulate(s)
+    return s + np.maximum(start, 1 - lowest)
+
+
+def fold_group(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    issue, label = key
+    batch = pd.concat(list(chunks), ignore_index=True)
+    batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if state.exists:
+        a0, b0, n0, _ = state.get
+    else:
+        a0 = b0 = None
+        n0 = 0
+    da = batch["d_alpha"].to_numpy(np.int64)
+    db = batch["d_beta"].to_numpy(np.int64)
+    alpha = fold_values(da, a0)
+    beta = fold_values(db, b0)
+    n = n0 + np.arange(1, len(batch) + 1, dtype=np.int64)
+    seq = batch["seq"].to_numpy(np.int64)
+    state.update((int(alpha[-1]), int(beta[-1]), int(n[-1]), int(seq.max())))
+    yield pd.DataFrame({"issue": issue, "label": label, "seq": seq, "n": n,
+                        "alpha": alpha, "beta": beta})
