@@ -79,3 +79,20 @@ def with_running_max_before(df: DataFrame, partition: list[str], order_col: str,
     seg_max = seg_max.select(*seg, F.max("_smax").over(earlier).alias("_pmax"))
     b = b.join(seg_max, seg)
     return b.withColumn(out, F.greatest(F.col("_pmax"), F.col("_lmax"))).drop("_blk", "_lmax", "_pmax")
+
+
+def with_running_last(df: DataFrame, partition: list[str], order_col: str, value_col: str,
+                      out: str, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the latest non-null ``value_col`` of the group up to and
+    including this row in ``order_col`` order, computed per block."""
+    b = _blocked(df, order_col, rows_per_block)
+    seg = partition + ["_blk"]
+    upto = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_llast", F.last(value_col, ignorenulls=True).over(upto))
+    present = F.when(F.col(value_col).isNotNull(), F.col(order_col))
+    seg_last = b.groupBy(*seg).agg(F.max_by(F.col(value_col), present).alias("_slast"))
+    earlier = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    seg_last = seg_last.select(*seg, F.last("_slast", ignorenulls=True).over(earlier).alias("_plast"))
+    return (b.join(seg_last, seg)
+            .withColumn(out, F.coalesce(F.col("_llast"), F.col("_plast")))
+            .drop("_blk", "_llast", "_plast"))

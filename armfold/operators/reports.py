@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armfold.operators.events import DRAW, REWARD, arm_key
-from armfold.operators.ordering import with_previous, with_running_max_before
+from armfold.operators.ordering import with_previous, with_running_last, with_running_max_before
 from armfold.sources.records import OK
 
 ARM = ["issue", "label"]
@@ -115,3 +115,32 @@ def top_arms_by_traffic(events: DataFrame, k: int = 20) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), "issue", "label"))
     return top.select(rank.cast("int").alias("rank"), "issue", "label", "events",
                       (F.col("events") / total).alias("share"))
+
+
+def posterior_leader_changes(changelog: DataFrame, registry: DataFrame,
+                             rows_per_block: int = 1_000_000) -> DataFrame:
+    """Where the leading registered arm of each issue changes, by posterior mean.
+
+    After every event of a registered arm, each registered arm's latest mean
+    (alpha / (alpha + beta); 0 for an arm's first event) is carried forward
+    with a skew-safe running "last value"; the leader is the arm with the
+    highest mean, ties to the smaller pos.  One row per event where the leader
+    differs from the one before (an issue's first event always counts).
+    Each event fans out to its issue's registered arms only, which the registry
+    bounds.
+    """
+    reg = registry.select("issue", "label", "pos")
+    mean = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(
+        F.col("alpha") / (F.col("alpha") + F.col("beta")))
+    events = changelog.join(reg, ARM).select("issue", "seq", F.col("label").alias("_event_label"),
+                                             mean.alias("_m"))
+    fanned = events.join(reg.withColumnRenamed("label", "_arm"), "issue")
+    fanned = fanned.withColumn("_own", F.when(F.col("_arm") == F.col("_event_label"), F.col("_m")))
+    carried = with_running_last(fanned.select("issue", "pos", "_arm", "seq", "_own"),
+                                ["issue", "pos"], "seq", "_own", "_mean", rows_per_block)
+    leaders = (carried.where(F.col("_mean").isNotNull()).groupBy("issue", "seq")
+               .agg(F.max(F.struct(F.col("_mean"), (-F.col("pos")).alias("_npos"), F.col("_arm"))).alias("_top"))
+               .select("issue", "seq", F.col("_top._arm").alias("leader"), F.col("_top._mean").alias("mean")))
+    prev = with_previous(leaders, ["issue"], "seq", ["leader"], rows_per_block=rows_per_block)
+    changed = F.col("prev_leader").isNull() | (F.col("prev_leader") != F.col("leader"))
+    return prev.where(changed).select("issue", "seq", "leader", "mean")

@@ -9,7 +9,8 @@ from armfold.functions.sampling import DEFAULT_SEED
 from armfold.operators import posterior as post
 from armfold.operators import registry as reg
 from armfold.operators.expand import arm_event_totals
-from armfold.plans.common import accepted, arm_table
+from armfold.operators import reports
+from armfold.plans.common import accepted, arm_table, changelog
 from armfold.sources.tables import Tables
 
 
@@ -51,3 +52,8 @@ def experiment_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("issue", "pos", "label",
                       F.coalesce("draws", zero).alias("draws"), F.coalesce("rewards", zero).alias("rewards"),
                       "n", "alpha", "beta", "mean", "lower", "upper", "prob_best")
+
+
+def posterior_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.posterior_leader_changes(changelog(spark, tables_dir),
+                                            Tables(spark, tables_dir).arm_registry)
