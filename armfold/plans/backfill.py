@@ -21,3 +21,11 @@ def demo_event_producer(spark: SparkSession, tables_dir: str,
     records = expand.replay_messages(Tables(spark, tables_dir).arm_totals)
     records.write.mode("append").parquet(target)
     return records
+
+
+# Reference SQL (DuckDB) for the expansion.
+EXPAND_COUNTS_SQL = """
+SELECT totals_id, k, CASE WHEN k <= draws THEN 'draw' ELSE 'reward' END AS action, issue, label
+FROM (SELECT totals_id, issue, label, draws, unnest(range(1, draws + rewards + 1)) AS k
+      FROM arm_totals WHERE draws + rewards > 0)
+"""

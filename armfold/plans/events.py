@@ -123,3 +123,103 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_event_report(accepted(spark, tables_dir, ("ts",)))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names),
+# used by the tests to check the jobs above with an independent engine.
+
+# Strict decoding: one JSON object, no repeated top-level names, string fields.
+DECODED_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, key, value, ts FROM event_records),
+p AS (
+  SELECT seq, key, value, ts,
+         CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+                   AND len(json_keys(value)) = len(list_distinct(json_keys(value)))
+              THEN value END AS obj
+  FROM r),
+d AS (
+  SELECT seq, key, value, ts,
+         CASE WHEN obj IS NULL THEN 'bad_json'
+              WHEN json_type(obj, '$.action') = 'VARCHAR' AND json_type(obj, '$.issue') = 'VARCHAR'
+                   AND json_type(obj, '$.armLabel') = 'VARCHAR' THEN 'ok'
+              ELSE 'bad_field' END AS status,
+         json_extract_string(obj, '$.action') AS action,
+         json_extract_string(obj, '$.issue') AS issue,
+         json_extract_string(obj, '$.armLabel') AS arm_label
+  FROM p)
+SELECT seq, key, value, ts, status,
+       CASE WHEN status = 'ok' THEN action END AS action,
+       CASE WHEN status = 'ok' THEN issue END AS issue,
+       CASE WHEN status = 'ok' THEN arm_label END AS arm_label
+FROM d
+"""
+
+DECODE_EVENTS_SQL = f"SELECT seq, status, action, issue, arm_label FROM ({DECODED_EVENTS_SQL})"
+
+VALIDATE_ACTIONS_SQL = f"""
+SELECT seq, action, issue, arm_label, action IN ('draw', 'reward') AS accepted
+FROM ({DECODED_EVENTS_SQL}) WHERE status = 'ok'
+"""
+
+ACCEPTED_EVENTS_SQL = f"""
+SELECT seq, key, value, ts, action, issue, arm_label AS label
+FROM ({DECODED_EVENTS_SQL}) WHERE status = 'ok' AND action IN ('draw', 'reward')
+"""
+
+EVENT_DELTAS_SQL = f"""
+SELECT seq, issue, label,
+       CAST(CASE WHEN action = 'reward' THEN 1 ELSE 0 END AS BIGINT) AS d_alpha,
+       CAST(CASE WHEN action = 'reward' THEN -1 ELSE 1 END AS BIGINT) AS d_beta
+FROM ({ACCEPTED_EVENTS_SQL})
+"""
+
+KEY_BY_ARM_SQL = f"""
+SELECT seq, issue, label, issue || '_' || label AS arm_key,
+       count(*) OVER (PARTITION BY issue, label) AS arm_events
+FROM ({ACCEPTED_EVENTS_SQL})
+"""
+
+EVENT_INGEST_SQL = f"""
+SELECT seq, ts,
+       CASE WHEN status = 'ok' AND action NOT IN ('draw', 'reward') THEN 'bad_action' ELSE status END AS status,
+       action, issue, arm_label
+FROM ({DECODED_EVENTS_SQL})
+"""
+
+REJECT_REPORT_SQL = f"""
+WITH s AS (
+  SELECT seq, key,
+         CASE WHEN status = 'ok' AND action NOT IN ('draw', 'reward') THEN 'bad_action' ELSE status END AS status
+  FROM ({DECODED_EVENTS_SQL})),
+k AS (SELECT key, count(*) AS total FROM s GROUP BY key)
+SELECT s.status AS reason, s.key, count(*) AS records, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(*) / any_value(k.total) AS share
+FROM s JOIN k ON s.key IS NOT DISTINCT FROM k.key
+WHERE s.status <> 'ok'
+GROUP BY s.status, s.key
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH e AS (
+  SELECT seq, issue, ts,
+         max(ts) OVER (PARTITION BY issue ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS max_prior_ts
+  FROM ({ACCEPTED_EVENTS_SQL}))
+SELECT seq, issue, ts, max_prior_ts, epoch_us(max_prior_ts) - epoch_us(ts) AS lag_us
+FROM e WHERE ts < max_prior_ts
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+WITH twice AS (
+  SELECT seq, 'landed_twice' AS kind, count(*) AS copies, CAST(NULL AS BIGINT) AS prev_seq
+  FROM event_records GROUP BY seq HAVING count(*) > 1),
+e AS (
+  SELECT seq, key, value,
+         lag(seq) OVER w AS p_seq, lag(key) OVER w AS p_key, lag(value) OVER w AS p_value
+  FROM ({ACCEPTED_EVENTS_SQL})
+  WINDOW w AS (PARTITION BY issue, label ORDER BY seq))
+SELECT * FROM twice
+UNION ALL
+SELECT seq, 'repeated_content', 1, p_seq FROM e
+WHERE p_seq IS NOT NULL AND key IS NOT DISTINCT FROM p_key AND value IS NOT DISTINCT FROM p_value
+"""

@@ -9,6 +9,7 @@ from armfold.plans.common import arm_table
 from armfold.session import new_run_dir
 from armfold.sources.sinks import read_latest, write_json_lines, write_version
 from armfold.sources.tables import Tables
+from armfold.plans.weights import FINAL_WEIGHTS_SQL
 
 
 def resolve_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,28 @@ def arm_lookup_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.registry_gaps(Tables(spark, tables_dir).arm_registry, arm_table(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the read-side jobs that carry no sampled score.
+
+RESOLVE_REGISTRY_SQL = """
+SELECT q.issue, coalesce(list(g.label ORDER BY g.pos) FILTER (WHERE g.label IS NOT NULL), []) AS labels
+FROM (SELECT DISTINCT issue FROM bandit_requests WHERE issue IS NOT NULL) q
+LEFT JOIN arm_registry g ON g.issue = q.issue
+GROUP BY q.issue
+"""
+
+REGISTRY_GAPS_SQL = f"""
+WITH w AS ({FINAL_WEIGHTS_SQL}),
+g AS (
+  SELECT coalesce(r.issue, w.issue) AS issue, coalesce(r.label, w.label) AS label,
+         r.issue IS NOT NULL AS registered, w.n
+  FROM arm_registry r FULL OUTER JOIN w ON r.issue = w.issue AND r.label = w.label
+  WHERE r.issue IS NULL OR w.issue IS NULL)
+SELECT issue, label,
+       CASE WHEN registered THEN 'registered_unseen'
+            WHEN issue IN (SELECT issue FROM arm_registry) THEN 'unregistered_label'
+            ELSE 'unregistered_issue' END AS gap,
+       coalesce(n, 0) AS events
+FROM g
+"""

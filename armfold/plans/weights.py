@@ -12,6 +12,7 @@ from armfold.operators.expand import arm_event_totals as count_arm_events
 from armfold.operators.fold import fold_weights, with_scores
 from armfold.operators.registry import arm_json
 from armfold.plans.common import accepted, arm_table, changelog, deltas, event_log
+from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
 from armfold.sources.sinks import read_latest, write_version
@@ -158,3 +159,74 @@ def top_arms_by_traffic(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
 
 def issue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.issue_summary(accepted(spark, tables_dir), Tables(spark, tables_dir).arm_registry)
+
+
+# Reference SQL (DuckDB) for the jobs above that carry no sampled score.
+
+ARM_EVENT_TOTALS_SQL = f"""
+SELECT issue, label,
+       count(*) FILTER (WHERE action = 'draw') AS draws,
+       count(*) FILTER (WHERE action = 'reward') AS rewards,
+       min(seq) AS first_seq, max(seq) AS last_seq,
+       CASE WHEN count(*) FILTER (WHERE action = 'draw') > 0
+            THEN count(*) FILTER (WHERE action = 'reward') / count(*) FILTER (WHERE action = 'draw') END
+         AS reward_rate
+FROM ({ACCEPTED_EVENTS_SQL}) GROUP BY issue, label
+"""
+
+# The fold by its closed form over running sums, written independently in SQL.
+FOLDED_WEIGHTS_SQL = f"""
+WITH d AS (
+  SELECT issue, label, seq,
+         CASE WHEN action = 'reward' THEN 1 ELSE 0 END AS da,
+         CASE WHEN action = 'reward' THEN -1 ELSE 1 END AS db
+  FROM ({ACCEPTED_EVENTS_SQL})),
+s AS (
+  SELECT *, row_number() OVER w AS n, sum(da) OVER w AS sa, sum(db) OVER w AS sb
+  FROM d WINDOW w AS (PARTITION BY issue, label ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+m AS (
+  SELECT *, min(CASE WHEN n > 1 THEN sa END) OVER w AS ma, min(CASE WHEN n > 1 THEN sb END) OVER w AS mb
+  FROM s WINDOW w AS (PARTITION BY issue, label ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT issue, label, seq, n,
+       CAST(sa + CASE WHEN ma IS NULL THEN 0 ELSE greatest(0, 1 - ma) END AS BIGINT) AS alpha,
+       CAST(sb + CASE WHEN mb IS NULL THEN 0 ELSE greatest(0, 1 - mb) END AS BIGINT) AS beta
+FROM m
+"""
+
+FINAL_WEIGHTS_SQL = f"""
+SELECT issue, label, n, seq AS last_seq, alpha, beta FROM ({FOLDED_WEIGHTS_SQL})
+QUALIFY row_number() OVER (PARTITION BY issue, label ORDER BY seq DESC) = 1
+"""
+
+FLOOR_EFFECT_AUDIT_SQL = f"""
+SELECT t.issue, t.label, t.rewards AS plain_alpha, t.draws - t.rewards AS plain_beta, w.alpha, w.beta,
+       (w.alpha <> t.rewards OR w.beta <> t.draws - t.rewards) AS differs
+FROM ({ARM_EVENT_TOTALS_SQL}) t JOIN ({FINAL_WEIGHTS_SQL}) w USING (issue, label)
+"""
+
+ARM_KEY_COLLISIONS_SQL = f"""
+WITH a AS (SELECT DISTINCT issue, label, issue || '_' || label AS arm_key FROM ({ACCEPTED_EVENTS_SQL})),
+c AS (SELECT arm_key, count(*) AS colliding FROM a GROUP BY arm_key HAVING count(*) >= 2)
+SELECT arm_key, issue, label, colliding FROM a JOIN c USING (arm_key)
+"""
+
+TOP_ARMS_BY_TRAFFIC_SQL = f"""
+WITH e AS ({ACCEPTED_EVENTS_SQL}),
+c AS (SELECT issue, label, count(*) AS events FROM e GROUP BY issue, label)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, issue, label) AS INTEGER) AS rank, issue, label, events,
+       events / (SELECT count(*) FROM e) AS share
+FROM c ORDER BY events DESC, issue, label LIMIT 20
+"""
+
+ISSUE_SUMMARY_SQL = f"""
+WITH e AS (
+  SELECT issue, count(DISTINCT label) AS arms, count(*) AS events,
+         count(*) FILTER (WHERE action = 'draw') AS draws, count(*) FILTER (WHERE action = 'reward') AS rewards,
+         min(seq) AS first_seq, max(seq) AS last_seq
+  FROM ({ACCEPTED_EVENTS_SQL}) GROUP BY issue),
+r AS (SELECT issue, count(*) AS registered_labels FROM arm_registry GROUP BY issue)
+SELECT coalesce(e.issue, r.issue) AS issue, coalesce(arms, 0) AS arms, coalesce(events, 0) AS events,
+       coalesce(draws, 0) AS draws, coalesce(rewards, 0) AS rewards, first_seq, last_seq,
+       r.issue IS NOT NULL AS registered, coalesce(registered_labels, 0) AS registered_labels
+FROM e FULL OUTER JOIN r ON e.issue = r.issue
+"""
