@@ -110,7 +110,8 @@ def top_arms_by_traffic(events: DataFrame, k: int = 20) -> DataFrame:
     by UTF-8 bytes, which orders code points the same way).
     """
     counts = events.groupBy("issue", "label").agg(F.count("*").alias("events"))
-    total = events.agg(F.count("*")).scalar()
+    # The total reuses the per-arm counts (and their shuffle) instead of a second pass over the log.
+    total = counts.agg(F.sum("events")).scalar()
     top = counts.orderBy(F.col("events").desc(), "issue", "label").limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), "issue", "label"))
     return top.select(rank.cast("int").alias("rank"), "issue", "label", "events",
