@@ -26,31 +26,34 @@ from armfold.llm.words import GOLDEN, mixed
 
 LENGTH = 100
 ANCHOR = 32
-SLICE = 1 << 20
+SLICE = 1 << 16
 SHARD_BYTES = 1 << 19
 SHARDS_PER_MERGE = 8
 HOT_STRINGS = 20_000
-RUN_BITS = 7
+BITS = 7
+MASK = (1 << BITS) - 1
+HALF = (LENGTH - ANCHOR + 1) // 2
 BASE = int(GOLDEN) | 1
 
 
 def anchored_runs(texts: list[bytes], seed: int = 0) -> tuple[np.ndarray, ...]:
     """Cut the windows of each text into runs with one anchor.
 
-    Returns arrays: text, first window, number of windows, hash of the anchor and hash of all
-    bytes that the run's windows cover.
+    Returns arrays: text, first window, how far the anchor lies behind it, number of windows,
+    hash of the anchor and hash of all bytes that the run's windows cover.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     stops = np.cumsum(sizes)
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     value = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN + np.uint64(seed))[data]
     hashes, span, factor = value, 1, BASE
     while span < ANCHOR:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
         span, factor = 2 * span, factor * factor % (1 << 64)
+    long_hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
     hashes = mixed(hashes)
     least = (hashes & ~np.uint64((1 << 24) - 1)) | np.arange(len(hashes), dtype=np.uint64)
     span, pieces = 1, LENGTH - ANCHOR + 1
@@ -71,11 +74,12 @@ def anchored_runs(texts: list[bytes], seed: int = 0) -> tuple[np.ndarray, ...]:
     edges = np.flatnonzero(np.r_[new | ~inside, True])
     count = edges[np.searchsorted(edges, first, side="right")] - first
     text = np.searchsorted(stops, first, side="right")
-    power = np.cumprod(np.r_[np.uint64(1), np.full(len(data), BASE, dtype=np.uint64)])
-    back = np.cumprod(np.r_[np.uint64(1), np.full(n, pow(BASE, -1, 1 << 64), dtype=np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(value * power[:-1])]
-    whole = mixed((sums[first + count + LENGTH - 1] - sums[first]) * back[first] + count.astype(np.uint64))
-    return (text, first - (stops - sizes)[text], count, hashes[anchor[first]].view(np.int64), whole.view(np.int64))
+    # A run covers at most 168 bytes, so three overlapping pieces of 64 bytes hold all of them.
+    ends = first + count + LENGTH - 1
+    whole = mixed(long_hashes[first] + mixed(long_hashes[ends - 2 * ANCHOR]) + mixed(long_hashes[(first + ends) // 2 - ANCHOR])
+                  + count.astype(np.uint64))
+    return (text, first - (stops - sizes)[text], anchor[first] - first, count, hashes[anchor[first]].view(np.int64),
+            whole.view(np.int64))
 
 
 def text_slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -96,22 +100,27 @@ def text_slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, li
         yield np.array(rows), np.array(offsets), pieces
 
 
+def packed(first, behind, count):
+    """A run as one number: its first window, how far its anchor lies behind, its number of windows."""
+    return (first << BITS | behind) << BITS | count
+
+
 def runs_of(docs: DataFrame) -> DataFrame:
-    """The anchored runs of all texts: doc, place (first window and number of windows), anchor, string."""
+    """The anchored runs of all texts: doc, place (see ``packed``), anchor, string."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             docs_of = batch["doc"].to_numpy()
             for rows, offsets, pieces in text_slices([(t or "").encode() for t in batch["text"]]):
-                text, first, count, anchor, string = anchored_runs(pieces)
-                yield pd.DataFrame({"doc": docs_of[rows[text]], "place": (offsets[text] + first) << RUN_BITS | count,
+                text, first, behind, count, anchor, string = anchored_runs(pieces)
+                yield pd.DataFrame({"doc": docs_of[rows[text]], "place": packed(offsets[text] + first, behind, count),
                                     "anchor": anchor, "string": string})
 
     return docs.select("doc", "text").mapInPandas(cut, "doc long, place long, anchor long, string long")
 
 
 def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Fetch the bytes of runs: key, doc, start and bytes.
+    """Fetch the bytes of runs: key, doc, start, behind (where the anchor lies) and string.
 
     ``edges`` has doc, place, anchor and is_hot.  The runs of an anchor with very many
     different strings are cut once more by anchors under other hashes, so that its windows
@@ -120,31 +129,44 @@ def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, owners, starts, strings = [], [], [], []
+            found = []
             for doc, text, places in batch.itertuples(index=False, name=None):
                 data = text.encode()
                 for run in places:
-                    start, count = run["place"] >> RUN_BITS, run["place"] & (1 << RUN_BITS) - 1
-                    found = [(run["anchor"], start, data[start:start + count + LENGTH - 1])]
+                    place = run["place"]
+                    start, behind, count = place >> 2 * BITS, place >> BITS & MASK, place & MASK
+                    pieces = [(run["anchor"], start, behind, data[start:start + count + LENGTH - 1])]
                     for seed in (1, 2) if run["is_hot"] else ():
-                        found = [(hash((key, int(anchor))), at + int(first), piece[first:first + n + LENGTH - 1])
-                                 for key, at, piece in found
-                                 for _, first, n, anchor, _ in zip(*anchored_runs([piece], seed))]
-                    for key, at, piece in found:
-                        keys.append(key)
-                        owners.append(doc)
-                        starts.append(at)
-                        strings.append(piece)
-            yield pd.DataFrame({"key": np.array(keys, dtype=np.int64), "doc": np.array(owners, dtype=np.int64),
-                                "start": np.array(starts, dtype=np.int64), "string": strings})
+                        pieces = [(hash((key, int(anchor))), at + int(first), int(shift), piece[first:first + n + LENGTH - 1])
+                                  for key, at, _, piece in pieces
+                                  for _, first, shift, n, anchor, _ in zip(*anchored_runs([piece], seed))]
+                    found += [(key, doc, at, shift, piece) for key, at, shift, piece in pieces]
+            yield pd.DataFrame(found, columns=["key", "doc", "start", "behind", "string"])
 
     wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("place", "anchor", "is_hot")).alias("places"))
     return docs.join(wanted, "doc").select("doc", "text", "places").mapInPandas(
-        fetch, "key long, doc long, start long, string binary")
+        fetch, "key long, doc long, start long, behind int, string binary")
+
+
+def may_share_windows(strings: pd.DataFrame) -> pd.DataFrame:
+    """Leave out strings that surely share no window with another one.
+
+    A shared window reaches at least ``HALF`` bytes past the anchor on one side, so on that
+    side two strings must agree that far.
+    """
+    left, right = [], []
+    for i, (behind, string) in enumerate(zip(strings["behind"], strings["string"])):
+        left.append(string[behind - HALF:behind + ANCHOR] if behind >= HALF else i)
+        right.append(string[behind:behind + ANCHOR + HALF] if len(string) >= behind + ANCHOR + HALF else i)
+    shared = pd.Series(left, dtype=object).duplicated(keep=False) | pd.Series(right, dtype=object).duplicated(keep=False)
+    return strings[shared.to_numpy()].reset_index(drop=True)
 
 
 def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
     """Windows of these strings that also start earlier in one of them: doc, start, n."""
+    strings = may_share_windows(strings)
+    if not len(strings):
+        return pd.DataFrame({"doc": [], "start": [], "n": []}, dtype=np.int64)
     sizes = strings["string"].str.len().to_numpy()
     shards = np.cumsum(sizes) // max(SHARD_BYTES, sizes.sum() // SHARDS_PER_MERGE + 1)
     parts, firsts, base = [], [], 0
@@ -200,8 +222,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     firsts = found.groupBy("anchor", "string").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
     again = (found.join(firsts.where("n > 1").select("anchor", "string", "first"), ["anchor", "string"])
              .where((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place")))
-             .select("doc", F.shiftright("place", RUN_BITS).alias("start"),
-                     F.col("place").bitwiseAND((1 << RUN_BITS) - 1).alias("n")))
+             .select("doc", F.shiftright("place", 2 * BITS).alias("start"), F.col("place").bitwiseAND(MASK).alias("n")))
     mixed_anchors = firsts.groupBy("anchor").agg(F.count("*").alias("strings")).where("strings > 1")
     edges = firsts.join(mixed_anchors, "anchor").select("first.doc", "first.place", "anchor",
                                                         (F.col("strings") > HOT_STRINGS).alias("is_hot"))
