@@ -1,6 +1,7 @@
 """Burrows-Wheeler transforms of string collections, merged without sorting again.
 
 Each string ends in a mark of its own, which comes before all bytes and is equal to no other.
+The transforms hold the two symbols before each suffix, so that a merge takes half the turns.
 """
 
 from __future__ import annotations
@@ -11,18 +12,27 @@ SYMBOLS_PER_KEY = 7
 
 
 class Transform:
-    """The suffixes of some strings in order, and the symbol before each one."""
+    """The suffixes of some strings in order, and what comes before each one.
 
-    def __init__(self, strings: list[bytes]):
+    ``codes`` maps each byte to a small number from 1 on.  ``before`` is the pair of symbols
+    before a suffix, or 0 where fewer than two are left of it.  ``short`` has the pairs that
+    begin the suffixes without two bytes of their own, in order.
+    """
+
+    def __init__(self, strings: list[bytes], codes: np.ndarray):
         data = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8)
         sizes = np.array([len(s) for s in strings]) + 1
         marks = np.cumsum(sizes) - 1
-        symbols = data.astype(np.int16) + 1
+        symbols = codes[data]
         symbols[marks] = 0
-        self.order = sorted_suffixes(symbols, np.repeat(marks, sizes))
-        before = symbols[self.order - 1]
-        before[np.isin(self.order, marks - sizes + 1)] = 0
-        self.before = before
+        ends = np.repeat(marks, sizes)
+        place = np.arange(len(data))
+        self.order = sorted_suffixes(symbols, ends)
+        pairs = symbols * np.int64(256) + np.r_[symbols[1:], 0]
+        pairs[marks] = 0
+        before = np.where(place - np.repeat(marks - sizes + 1, sizes) >= 2, pairs[np.maximum(place - 2, 0)], 0)
+        self.before = before[self.order].astype(np.uint16)
+        self.short = pairs[self.order[(ends - place)[self.order] < 2]].astype(np.uint16)
 
 
 def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -35,7 +45,7 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key = np.zeros(n, dtype=np.int64)
     for ahead in range(SYMBOLS_PER_KEY):
         at = place + ahead
-        key = key << 9 | np.where(at <= ends, symbols[np.minimum(at, n - 1)], 0)
+        key = key << 8 | np.where(at <= ends, symbols[np.minimum(at, n - 1)], 0)
     known = SYMBOLS_PER_KEY
     while True:
         order = np.argsort(key, kind="stable")
@@ -49,37 +59,49 @@ def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         known *= 2
 
 
+def byte_codes(strings: list[bytes]) -> np.ndarray:
+    """Small numbers from 1 on for the bytes that occur, in order.
+
+    UTF-8 text never holds the bytes from 0xF8 on, so 255 numbers are enough.
+    """
+    seen = np.bincount(np.frombuffer(b"".join(strings), dtype=np.uint8), minlength=256) > 0
+    if seen.all():
+        raise ValueError("the strings are not UTF-8 text: all 256 bytes occur")
+    return np.cumsum(seen)
+
+
 def repeated_intervals(parts: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes that share their first ``depth`` symbols with another one.
+    """All suffixes that share their first ``depth`` symbols, an even number, with another one.
 
     Merges the transforms by refining how their rows interleave.  At first all rows of one
-    part precede those of the next.  Each turn deals the rows out by the symbol before them,
-    which sorts the interleaving by one symbol more; where neighbours were told apart before,
-    or get different symbols, a common prefix ends.  Returns, for each suffix found, a number
-    for its interval, its part and its position in that part's strings.
+    part precede those of the next.  Each turn deals the rows out by the pair of symbols
+    before them, which sorts the interleaving by two symbols more; where neighbours were told
+    apart before, or get different pairs, a common prefix ends.  Returns, for each suffix
+    found, a number for its interval, its part and its position in that part's strings.
     """
-    owner = np.repeat(np.arange(len(parts), dtype=np.uint8), [len(p.order) for p in parts])
+    sizes = [len(p.order) for p in parts]
+    owner = np.repeat(np.arange(len(parts), dtype=np.uint8), sizes)
     before = np.concatenate([p.before for p in parts])
-    # The suffixes that are only an end mark come first, part by part, and are all different.
-    n_marks = [int((p.before == 0).sum()) for p in parts]
-    marks = np.repeat(np.arange(len(parts), dtype=np.uint8), n_marks)
-    interval = np.zeros(len(owner), dtype=np.int64)
-    woven = owner
-    for _ in range(depth):
-        symbol = np.empty_like(before)
-        symbol[np.argsort(woven, kind="stable")] = before
-        inner = np.flatnonzero(symbol)
-        source = inner[np.argsort(symbol[inner], kind="stable")]
-        new = np.ones(len(owner), dtype=bool)
-        at, was = symbol[source], interval[source]
-        new[len(marks) + 1:] = (at[1:] != at[:-1]) | (was[1:] != was[:-1])
-        woven = np.r_[marks, woven[source]]
-        interval = np.cumsum(new)
+    # Suffixes of less than two bytes come from no other row; each is different from all others.
+    short = np.concatenate([p.short for p in parts])
+    short_owner = np.repeat(np.arange(len(parts), dtype=np.uint8), [len(p.short) for p in parts])
+    short_interval = -1 - np.arange(len(short), dtype=np.int32)
+    interval, woven = np.zeros(len(owner), dtype=np.int32), owner
+    pair = np.empty_like(before)
+    for _ in range(depth // 2):
+        pair[np.argsort(woven, kind="stable")] = before
+        inner = np.flatnonzero(pair)
+        key = np.concatenate([short, pair[inner]])
+        source = np.argsort(key, kind="stable")
+        key, was = key[source], np.concatenate([short_interval, interval[inner]])[source]
+        new = np.r_[True, (key[1:] != key[:-1]) | (was[1:] != was[:-1])]
+        woven = np.concatenate([short_owner, woven[inner]])[source]
+        interval = np.cumsum(new, dtype=np.int32)
         if new.all():
             break
     shared = np.flatnonzero(np.bincount(interval)[interval] > 1)
     row = np.empty(len(owner), dtype=np.int64)
-    row[np.argsort(woven, kind="stable")] = np.concatenate([np.arange(len(p.order)) for p in parts])
+    row[np.argsort(woven, kind="stable")] = np.concatenate([np.arange(n) for n in sizes])
     part, row = woven[shared], row[shared]
     position = np.zeros(len(shared), dtype=np.int64)
     for k, p in enumerate(parts):

@@ -22,6 +22,7 @@ from armfold.llm.words import GOLDEN, mixed
 SIGNATURE_SIZE = 64
 EMPTY = np.full(SIGNATURE_SIZE, 0xFFFF, dtype=np.uint16)
 PHRASES_AT_ONCE = 1 << 14
+RANGES_PER_PARTITION = 8
 
 
 def parse(text: str, phrases: set[str], open_phrase: str = "") -> str:
@@ -87,12 +88,12 @@ def with_next_document(docs: DataFrame, partitions: int | None = None) -> DataFr
 
     Returns columns part, ahead (the row belongs to the next range), doc_id and text, sorted
     within partitions by part, ahead, doc_id, text.  After the last range comes the first.
-    The range limits are ids that occur, about one for each partition.  Documents without an
+    The range limits are ids that occur, several for each partition to even out their sizes.  Documents without an
     id come before all others.
     """
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / partitions for i in range(partitions)]
-    found = docs.select("doc_id").approxQuantile("doc_id", shares, 0.2 / partitions)
+    ranges = RANGES_PER_PARTITION * partitions
+    found = docs.select("doc_id").approxQuantile("doc_id", [i / ranges for i in range(ranges)], 0.2 / ranges)
     limits = np.unique(np.array([*found, *docs.agg(F.min("doc_id")).first()], dtype=float)) if found else np.zeros(0)
     last = max(0, len(limits) - 1)
 

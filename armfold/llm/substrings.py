@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armfold.llm.bwt import Transform, repeated_intervals
+from armfold.llm.bwt import Transform, byte_codes, repeated_intervals
 from armfold.llm.common import read_table, row_slices, stored
 from armfold.llm.words import GOLDEN, mixed
 
@@ -32,7 +32,7 @@ SHARDS_PER_MERGE = 8
 HOT_STRINGS = 20_000
 BITS = 7
 MASK = (1 << BITS) - 1
-HALF = (LENGTH - ANCHOR + 1) // 2
+STEP = (LENGTH - ANCHOR) // 4
 BASE = int(GOLDEN) | 1
 
 
@@ -151,15 +151,17 @@ def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
 def may_share_windows(strings: pd.DataFrame) -> pd.DataFrame:
     """Leave out strings that surely share no window with another one.
 
-    A shared window reaches at least ``HALF`` bytes past the anchor on one side, so on that
-    side two strings must agree that far.
+    By how far it starts before the anchor, a shared window falls into one of four classes.
+    All windows of a class have 83 bytes around the anchor in common, so two strings must
+    agree on those for one of the classes.
     """
-    left, right = [], []
-    for i, (behind, string) in enumerate(zip(strings["behind"], strings["string"])):
-        left.append(string[behind - HALF:behind + ANCHOR] if behind >= HALF else i)
-        right.append(string[behind:behind + ANCHOR + HALF] if len(string) >= behind + ANCHOR + HALF else i)
-    shared = pd.Series(left, dtype=object).duplicated(keep=False) | pd.Series(right, dtype=object).duplicated(keep=False)
-    return strings[shared.to_numpy()].reset_index(drop=True)
+    shared = np.zeros(len(strings), dtype=bool)
+    for ahead in range(0, 4 * STEP, STEP):
+        size = LENGTH - STEP
+        core = [string[behind - ahead:behind - ahead + size] if behind >= ahead and len(string) >= behind - ahead + size else i
+                for i, (behind, string) in enumerate(zip(strings["behind"], strings["string"]))]
+        shared |= pd.Series(core, dtype=object).duplicated(keep=False).to_numpy()
+    return strings[shared].reset_index(drop=True)
 
 
 def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
@@ -169,9 +171,10 @@ def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"doc": [], "start": [], "n": []}, dtype=np.int64)
     sizes = strings["string"].str.len().to_numpy()
     shards = np.cumsum(sizes) // max(SHARD_BYTES, sizes.sum() // SHARDS_PER_MERGE + 1)
+    codes = byte_codes(list(strings["string"]))
     parts, firsts, base = [], [], 0
     for _, shard in strings["string"].groupby(shards, sort=True):
-        parts.append(Transform(list(shard)))
+        parts.append(Transform(list(shard), codes))
         firsts.append(base)
         base += len(shard)
     interval, part, position = repeated_intervals(parts, LENGTH)
@@ -194,6 +197,7 @@ def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
 def edge_windows(strings: DataFrame) -> DataFrame:
     """Find later windows among the strings of each key, several keys at a time."""
     most = SHARD_BYTES * SHARDS_PER_MERGE
+    partitions = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -207,7 +211,7 @@ def edge_windows(strings: DataFrame) -> DataFrame:
         if held is not None and len(held):
             yield later_windows(held)
 
-    return strings.repartition("key").sortWithinPartitions("key").mapInPandas(merge, "doc long, start long, n long")
+    return strings.repartition(partitions, "key").sortWithinPartitions("key").mapInPandas(merge, "doc long, start long, n long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:

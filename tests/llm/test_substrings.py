@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from armfold.llm import substrings
-from armfold.llm.bwt import Transform, repeated_intervals
+from armfold.llm.bwt import Transform, byte_codes, repeated_intervals
 
 
 def slow_dedup(rows):
@@ -48,10 +48,11 @@ def test_bytes_left_match_brute_force(spark, monkeypatch, hot):
 
 def test_merged_intervals_match_plain_comparison():
     rng = random.Random(3)
-    for depth in (1, 3, 6):
+    for depth in (2, 4, 6) * 30:
         shards = [[bytes(rng.choice(b"ab\0") for _ in range(rng.randint(0, 14))) for _ in range(rng.randint(1, 6))]
                   for _ in range(rng.randint(1, 5))]
-        interval, part, position = repeated_intervals([Transform(s) for s in shards], depth)
+        codes = byte_codes([s for shard in shards for s in shard])
+        interval, part, position = repeated_intervals([Transform(s, codes) for s in shards], depth)
         groups = {}
         for i, k, p in zip(interval, part, position):
             groups.setdefault(i, set()).add((int(k), int(p)))
