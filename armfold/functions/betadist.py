@@ -50,8 +50,9 @@ def _continued_fraction(a, b, x, max_iter: int):
         h = np.where(active, h * delta, h)
         active &= np.abs(delta - 1.0) > _EPS
         if not active.any():
-            break
-    return h
+            return h
+    raise ArithmeticError("the incomplete beta function did not converge for the shapes "
+                          f"{sorted(set(zip(a[active].tolist(), b[active].tolist())))[:5]}")
 
 
 def beta_cdf(x, a, b, lbeta=None) -> np.ndarray:

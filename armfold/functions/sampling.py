@@ -10,30 +10,23 @@ Gamma variates use Marsaglia and Tsang, "A simple method for generating gamma
 variables", ACM TOMS 26(3), 2000, valid for shape >= 1 (the fold's floor keeps
 every weight at 1 or more after the first event).  Each attempt consumes one
 digest: three groups of 10 hex digits give three uniforms in (0, 1).  Up to
-eight attempts are unrolled into a short-circuiting ``coalesce``; an attempt is
-accepted with probability above 0.95, so all eight fail with probability under
-1e-10, and the mode-like value ``d`` is used then.  A Beta(a, b) draw is
-Ga / (Ga + Gb).
+eight attempts are unrolled; an attempt is accepted with probability above 0.95.
+The rare row that none accepts is finished exactly: its shape is a whole number,
+and the sum of that many exponential variates has the same law.  A Beta(a, b)
+draw is Ga / (Ga + Gb).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 DEFAULT_SEED = 42
 ATTEMPTS = 8
 _TWO_POW_40 = float(2 ** 40)
 
 
-def arm_key_material(seed: int, issue: Column, label: Column, n: Column) -> Column:
-    """Sampling key of one arm version: ``seed:md5(issue)md5(label):n``."""
-    return F.concat(F.lit(f"{int(seed)}:"), F.md5(issue), F.md5(label), F.lit(":"),
-                    n.cast("string"))
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -79,15 +72,20 @@ def with_gamma_samples(df: DataFrame, specs: list[tuple[str, str, str]], key: st
             kept.append(f"CASE WHEN {g} IS NULL AND {h} IS NOT NULL AND {accept} THEN {d} * {v}"
                         f" ELSE {g} END AS {g}")
         df = df.selectExpr(*kept)
-    final = base + [f"coalesce(`_{out}_g`, `_{out}_d`) AS {_q(out)}" for _, _, out in specs]
+    final = list(base)
+    for shape, tag, out in specs:
+        uniform = _uniform_sql(f"md5(concat({_q(key)}, ':{tag}:sum:', CAST(i AS STRING)))", 0)
+        exact = f"aggregate(sequence(1L, CAST({_q(shape)} AS BIGINT)), 0.0D, (total, i) -> total - ln({uniform}))"
+        final.append(f"CASE WHEN `_{out}_g` IS NOT NULL OR {_q(key)} IS NULL THEN `_{out}_g` ELSE {exact} END AS {_q(out)}")
     return df.selectExpr(*final)
 
 
-def with_beta_sample(df: DataFrame, alpha: str, beta: str, key: str, out: str) -> DataFrame:
+def with_beta_sample(df: DataFrame, alpha: str, beta: str, key: str, out: str,
+                     attempts: int = ATTEMPTS) -> DataFrame:
     """Add column ``out``: one Beta(alpha, beta) draw (both >= 1) fixed by ``key``."""
     ga, gb = f"_{out}_ga", f"_{out}_gb"
     base = [_q(c) for c in df.columns]
-    df = with_gamma_samples(df, [(alpha, "a", ga), (beta, "b", gb)], key)
+    df = with_gamma_samples(df, [(alpha, "a", ga), (beta, "b", gb)], key, attempts)
     return df.selectExpr(*base, f"{_q(ga)} / ({_q(ga)} + {_q(gb)}) AS {_q(out)}")
 
 

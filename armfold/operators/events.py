@@ -34,8 +34,9 @@ def validate_actions(decoded: DataFrame, mode: str = "fail") -> DataFrame:
     ok = decoded.where(F.col("status") == OK)
     accepted = is_valid_action(F.col("action"))
     if mode == "fail":
-        accepted = F.when(accepted, F.lit(True)).otherwise(F.raise_error(
-            F.concat(F.lit("invalid action at seq "), F.col("seq").cast("string"))).cast("boolean"))
+        # In a filter the check runs whichever columns are read later.
+        ok = ok.where(F.when(accepted, F.lit(True)).otherwise(F.raise_error(
+            F.concat(F.lit("invalid action at seq "), F.col("seq").cast("string"))).cast("boolean")))
     return ok.select("seq", "action", "issue", "arm_label", accepted.alias("accepted"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armfold.operators.events import DRAW, REWARD
+from armfold.operators.events import DRAW, REWARD, delta_columns
 from armfold.operators.ordering import with_exclusive_prefix_sum
 
 DEFAULT_CHUNK = 100_000
@@ -44,19 +44,28 @@ def event_message(action, issue, label):
 
 
 def replay_messages(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """The expanded events as event-log records: ``seq, key, value, totals_id``.
+    """The expanded events as messages: ``seq, key, value, totals_id``.
 
     ``seq`` is the 1-based position in the global (totals_id, k) order: the
     totals of earlier rows (a distributed prefix sum) plus ``k``.
     """
+    events = _positioned_events(totals, chunk)
+    return events.select("seq", F.col("issue").alias("key"),
+                         event_message(F.col("action"), F.col("issue"), F.col("label")).alias("value"),
+                         "totals_id")
+
+
+def _positioned_events(totals: DataFrame, chunk: int) -> DataFrame:
     sized = (totals.withColumn("_total", F.col("draws") + F.col("rewards"))
              .where(F.col("_total") > 0).select("totals_id", "_total"))
     offsets = with_exclusive_prefix_sum(sized, "totals_id", "_total", "_offset").drop("_total")
-    events = expand_counts(totals, chunk).join(offsets, "totals_id")
-    return events.select((F.col("_offset") + F.col("k")).alias("seq"),
-                         F.col("issue").alias("key"),
-                         event_message(F.col("action"), F.col("issue"), F.col("label")).alias("value"),
-                         "totals_id")
+    return expand_counts(totals, chunk).join(offsets, "totals_id").withColumn("seq", F.col("_offset") + F.col("k"))
+
+
+def replay_deltas(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """The expanded events as weight changes at negative positions, before any log's own."""
+    events = _positioned_events(totals, chunk)
+    return events.select((F.col("seq") - F.lit(1 << 52)).alias("seq"), "issue", "label", *delta_columns(F.col("action")))
 
 
 def arm_event_totals(events: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ ends at ``T[k] + max(x0, 1 - min(T[1..k]))`` with ``T`` the running sum of the
 new changes.  Both need only running sums and running minima, which windows give.
 
 Skew: one arm may hold a third of the log, and a window puts a partition in one
-task.  The log is therefore cut into *blocks* of consecutive ``seq`` (about
-``rows_per_block`` rows each, sized from the log itself), and every
+task.  The log is therefore cut into *blocks* of ``rows_per_block`` consecutive
+positions, and every
 (issue, label, block) segment is scanned in parallel.  A segment is summarised
 by its row count, sum and minimum running sum; per arm, a window over those
 small summary rows (at most one per block) gives each segment's offset and the
@@ -39,23 +39,20 @@ SEGMENT = ["issue", "label", "block"]
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
-def block_width(positions: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """Width in ``seq`` units of a block holding about ``rows_per_block`` log rows.
+def block_of(position: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+    """The block that a log position lies in.
 
-    A scalar subquery over the ``seq`` column of ``positions`` (normally the raw
-    log, so only that column is read); it runs once, before the main stages.
+    A position belongs to one record, so a block of ``rows_per_block`` positions holds no
+    more records than that, copies aside, wherever the log jumps ahead or grows dense.
     """
-    span = F.max("seq") - F.min("seq") + F.lit(1)
-    blocks = F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(float(rows_per_block))))
-    width = F.greatest(F.lit(1), F.ceil(span / blocks)).cast("long")
-    return positions.select("seq").agg(width.alias("w")).scalar()
+    return F.coalesce(F.floor(F.col(position) / F.lit(rows_per_block)).cast("long"), F.lit(0).cast("long"))
 
 
-def _segment_scan(deltas: DataFrame, width: Column) -> DataFrame:
+def _segment_scan(deltas: DataFrame, rows_per_block: int) -> DataFrame:
     """Per-row running sums and minima inside each (issue, label, block) segment."""
     in_seq = Window.partitionBy(*SEGMENT).orderBy("seq")
     running = in_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = deltas.withColumn("block", F.floor(F.col("seq") / width).cast("long"))
+    x = deltas.withColumn("block", block_of("seq", rows_per_block))
     prev = F.lag("seq").over(in_seq)
     x = x.withColumn("_prev", prev).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("seq"))).drop("_prev")
@@ -113,19 +110,15 @@ def _weight(total: Column, minimum: Column, base: Column) -> Column:
     return total + F.greatest(F.coalesce(base, F.lit(0)), F.lit(1) - minimum)
 
 
-def fold_weights(deltas: DataFrame, positions: DataFrame | None = None,
-                 start: DataFrame | None = None,
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Final weights per arm: ``issue, label, n, last_seq, alpha, beta``.
+def fold_weights(deltas: DataFrame, start: DataFrame | None = None,
+                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, with_start: bool = False) -> DataFrame:
+    """Final weights per arm: ``issue, label, n, last_seq, alpha, beta``, and ``n0`` if asked for.
 
     ``deltas``: ``seq, issue, label, d_alpha, d_beta`` (copies allowed).
-    ``positions``: frame whose ``seq`` column sizes the blocks (defaults to
-    ``deltas``; pass the raw log to avoid recomputing the deltas).
     ``start``: optional ``issue, label, a0, b0, n0`` to continue from; arms in
     ``start`` without new changes are not returned.
     """
-    width = block_width(positions if positions is not None else deltas, rows_per_block)
-    seg = _segments(_segment_scan(deltas, width), start)
+    seg = _segments(_segment_scan(deltas, rows_per_block), start)
     arms = seg.groupBy(*ARM).agg(
         F.sum("c").alias("c"), F.max("last_seq").alias("last_seq"),
         F.sum("ta").alias("ta"), F.sum("tb").alias("tb"),
@@ -136,11 +129,11 @@ def fold_weights(deltas: DataFrame, positions: DataFrame | None = None,
         (F.coalesce(F.col("n0"), F.lit(0)) + F.col("c")).alias("n"),
         "last_seq",
         _weight(F.col("ta"), F.col("ga"), F.col("a0")).alias("alpha"),
-        _weight(F.col("tb"), F.col("gb"), F.col("b0")).alias("beta"))
+        _weight(F.col("tb"), F.col("gb"), F.col("b0")).alias("beta"),
+        *(["n0"] if with_start else []))
 
 
-def fold_changelog(deltas: DataFrame, positions: DataFrame | None = None,
-                   start: DataFrame | None = None,
+def fold_changelog(deltas: DataFrame, start: DataFrame | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """The arm's weights after each of its events: ``issue, label, seq, n, alpha, beta``.
@@ -148,8 +141,7 @@ def fold_changelog(deltas: DataFrame, positions: DataFrame | None = None,
     Same inputs as :func:`fold_weights`; ``keep`` names extra delta columns to
     carry through.
     """
-    width = block_width(positions if positions is not None else deltas, rows_per_block)
-    scan = _segment_scan(deltas, width)
+    scan = _segment_scan(deltas, rows_per_block)
     seg = _segments(scan, start).select(*SEGMENT, "segno", "off_a", "off_b", "off_n",
                                         "pma", "pmb", "a0", "b0", "n0")
     rows = scan.join(seg, SEGMENT)

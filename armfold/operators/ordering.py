@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from armfold.operators.fold import block_width
+from armfold.operators.fold import block_of
 
 
 def with_exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, out: str,
                               rows_per_block: int = 1_000_000) -> DataFrame:
     """Add ``out``: the sum of ``weight_col`` over all rows before this one in
     ``order_col`` order (``order_col`` must be unique, bigint)."""
-    width = block_width(df.select(F.col(order_col).alias("seq")), rows_per_block)
-    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / width).cast("long"))
+    blocked = _blocked(df, order_col, rows_per_block)
     totals = blocked.groupBy("_blk").agg(F.sum(weight_col).alias("_bt"))
     offsets = totals.select(
         "_blk",
@@ -34,8 +33,7 @@ def with_exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, ou
 
 
 def _blocked(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
-    width = block_width(df.select(F.col(order_col).alias("seq")), rows_per_block)
-    return df.withColumn("_blk", F.floor(F.col(order_col) / width).cast("long"))
+    return df.withColumn("_blk", block_of(order_col, rows_per_block))
 
 
 def with_previous(df: DataFrame, partition: list[str], order_col: str, cols: list[str],
@@ -96,3 +94,18 @@ def with_running_last(df: DataFrame, partition: list[str], order_col: str, value
     return (b.join(seg_last, seg)
             .withColumn(out, F.coalesce(F.col("_llast"), F.col("_plast")))
             .drop("_blk", "_llast", "_plast"))
+
+
+def with_running_totals(df: DataFrame, partition: list[str], order_col: str, totals: dict[str, str],
+                        rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add for each ``value -> out`` of ``totals`` the group's sum of the value column up to and
+    including this row in ``order_col`` order, computed per block."""
+    b = _blocked(df, order_col, rows_per_block)
+    seg = partition + ["_blk"]
+    upto = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = b.groupBy(*seg).agg(*[F.sum(v).alias(f"_sum_{out}") for v, out in totals.items()])
+    sums = sums.select(*seg, *[F.coalesce(F.sum(f"_sum_{out}").over(earlier), F.lit(0)).alias(f"_before_{out}")
+                               for out in totals.values()])
+    b = b.select("*", *[F.sum(v).over(upto).alias(f"_own_{out}") for v, out in totals.items()]).join(sums, seg)
+    return b.select(*df.columns, *[(F.col(f"_own_{out}") + F.col(f"_before_{out}")).alias(out) for out in totals.values()])

@@ -28,6 +28,12 @@ def arm_json(prefix: str = "") -> Column:
     return F.to_json(arm_doc(prefix))
 
 
+def published_records(changes: DataFrame) -> DataFrame:
+    """Arm versions as published records: key = arm key, value = arm JSON."""
+    return changes.select("seq", "issue", "label", "n", "alpha", "beta", "score",
+                          arm_key(F.col("issue"), F.col("label")).alias("key"), arm_json().alias("value"))
+
+
 def requested_issues(requests: DataFrame) -> DataFrame:
     """Distinct non-null requested issues."""
     return requests.where(F.col("issue").isNotNull()).select("issue").distinct()
@@ -134,7 +140,3 @@ def registry_gaps(registry: DataFrame, arms: DataFrame) -> DataFrame:
            .otherwise(F.lit("unregistered_issue")))
     return both.select("issue", "label", gap.alias("gap"),
                        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("events"))
-
-
-def with_arm_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("arm_key", arm_key(F.col("issue"), F.col("label")))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armfold.operators.events import DRAW, REWARD, arm_key
-from armfold.operators.ordering import with_previous, with_running_last, with_running_max_before
+from armfold.operators.ordering import (with_previous, with_running_last, with_running_max_before,
+                                        with_running_totals)
 from armfold.sources.records import OK
 
 ARM = ["issue", "label"]
@@ -145,3 +146,37 @@ def posterior_leader_changes(changelog: DataFrame, registry: DataFrame,
     prev = with_previous(leaders, ["issue"], "seq", ["leader"], rows_per_block=rows_per_block)
     changed = F.col("prev_leader").isNull() | (F.col("prev_leader") != F.col("leader"))
     return prev.where(changed).select("issue", "seq", "leader", "mean")
+
+
+def stale_arm_report(events: DataFrame, registry: DataFrame, before_seq: int | None = None,
+                     before_ts: str | None = None) -> DataFrame:
+    """Registered arms whose last event lies before a position or a time: ``issue, label, pos,
+    last_seq, last_ts``.  Without either the limit is 24 hours before the newest event."""
+    if before_seq is not None and before_ts is not None:
+        raise ValueError("give before_seq or before_ts, not both")
+    last = events.groupBy(*ARM).agg(F.max("seq").alias("last_seq"), F.max("ts").alias("last_ts"))
+    if before_seq is not None:
+        stale = F.col("last_seq") < before_seq
+    elif before_ts is not None:
+        stale = F.col("last_ts") < F.lit(before_ts).cast("timestamp")
+    else:
+        stale = F.col("last_ts") < last.agg(F.max("last_ts") - F.expr("INTERVAL 24 HOURS")).scalar()
+    return last.where(stale).join(registry.select(*ARM, "pos"), ARM).select(*ARM, "pos", "last_seq", "last_ts")
+
+
+def arm_regret_report(events: DataFrame, arms: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Expected regret of every draw: ``issue, seq, label, draw_no, regret, cum_regret, mean_regret``.
+
+    Regret is the best mean among the issue's arms minus the mean of the arm drawn, a mean being
+    alpha / (alpha + beta) of the final weights and 0 for an arm with one event.  Sums run per
+    issue in log order.
+    """
+    mean = F.when(F.col("n") == 1, 0.0).otherwise(F.col("alpha") / (F.col("alpha") + F.col("beta")))
+    means = arms.select(*ARM, mean.alias("_mean"))
+    best = means.groupBy("issue").agg(F.max("_mean").alias("_best"))
+    given_up = means.join(best, "issue").select(*ARM, (F.col("_best") - F.col("_mean")).alias("regret"))
+    draws = (events.where(F.col("action") == DRAW).select("issue", "seq", "label").join(given_up, ARM)
+             .withColumn("_one", F.lit(1).cast("long")))
+    summed = with_running_totals(draws, ["issue"], "seq", {"_one": "draw_no", "regret": "cum_regret"}, rows_per_block)
+    return summed.select("issue", "seq", "label", "draw_no", "regret", "cum_regret",
+                         (F.col("cum_regret") / F.col("draw_no")).alias("mean_regret"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armfold.operators import expand
 from armfold.session import new_run_dir
@@ -16,10 +17,11 @@ def expand_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demo_event_producer(spark: SparkSession, tables_dir: str,
                         event_log_dir: str | None = None) -> DataFrame:
     """Replay the totals as event-log records and append them to ``event_log_dir``
-    in one write.  Returns the records written."""
+    in one write, with the time of writing as ``ts``.  Returns the messages."""
     target = event_log_dir or new_run_dir(spark, "demo_event_producer")
     records = expand.replay_messages(Tables(spark, tables_dir).arm_totals)
-    records.write.mode("append").parquet(target)
+    (records.select("seq", "key", "value", F.current_timestamp().alias("ts"))
+     .write.mode("append").parquet(target))
     return records
 
 

@@ -15,7 +15,7 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw event log, spread over the cluster when it arrives in few splits."""
+    """The raw event log, in as many partitions as the session asks for (see ``spread``)."""
     return spread(Tables(spark, tables_dir).event_records)
 
 
@@ -35,14 +35,10 @@ def arm_table(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
     The fold keeps only the final state per arm first and scores it second:
     the score is keyed by n, so this equals scoring the full changelog.
     """
-    raw = Tables(spark, tables_dir).event_records
-    return with_scores(fold_weights(deltas(spark, tables_dir), positions=raw,
-                                    rows_per_block=rows_per_block), seed)
+    return with_scores(fold_weights(deltas(spark, tables_dir), rows_per_block=rows_per_block), seed)
 
 
 def changelog(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Every arm version: ``issue, label, seq, n, alpha, beta, score``."""
-    raw = Tables(spark, tables_dir).event_records
-    return with_scores(fold_changelog(deltas(spark, tables_dir), positions=raw,
-                                      rows_per_block=rows_per_block), seed)
+    return with_scores(fold_changelog(deltas(spark, tables_dir), rows_per_block=rows_per_block), seed)

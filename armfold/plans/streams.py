@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from armfold.operators import registry as reg
 from armfold.plans.common import changelog
 from armfold.session import new_run_dir
 from armfold.sources import bus
 from armfold.sources.tables import Tables, table_path
-from armfold.streaming.bandit import BanditStream, published_records
-from armfold.streaming.traffic import latest_hourly, run_hourly_traffic
+from armfold.streaming.bandit import BanditStream
+from armfold.streaming.traffic import TrafficStream
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, with_registry: bool = False) -> BanditStream:
@@ -36,14 +38,48 @@ def stream_best_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shutdown_state_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the stream, stop it, and export every arm held in its state store."""
+    """Run the stream, stop it, and export every arm it has stored."""
     return _run(spark, tables_dir, "shutdown_state_dump").state_dump()
 
 
+def live_request_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stream; answer all lookups and snapshot requests from one version of its arm table."""
+    t = Tables(spark, tables_dir)
+    arms = _run(spark, tables_dir, "live_request_service").current_arms()
+    weights = "array<struct<label:string,alpha:bigint,beta:bigint>>"
+    lookups = reg.lookup_arms(t.arm_requests, arms)
+    one = F.when(F.col("status") == "found", F.array(F.struct(F.col("arm_label").alias("label"), "alpha", "beta")))
+    snapshots = reg.issue_snapshots(reg.requested_issues(t.bandit_requests), t.arm_registry, arms)
+    asked = t.bandit_requests.select("request_id", "issue").join(snapshots, "issue", "left")
+    known = F.col("issue").isNotNull()
+    every = F.transform("arms", lambda a: F.struct(a["label"].alias("label"), a["alpha"].alias("alpha"), a["beta"].alias("beta")))
+    return lookups.select(F.lit("arm").alias("kind"), "request_id", "issue", "status", one.cast(weights).alias("arms"),
+                          "document").unionByName(asked.select(
+        F.lit("bandit").alias("kind"), "request_id", "issue",
+        F.when(known, "ok").otherwise("bad_request").alias("status"), F.when(known, every).cast(weights).alias("arms"),
+        F.when(known, reg.snapshot_json(F.col("issue"), F.col("arms"))).alias("document")))
+
+
+def message_bus_stream(messages: DataFrame, out_dir: str, topic: str = "bandit-arms",
+                       bootstrap_servers: str | None = None, partitions: int = 1) -> DataFrame:
+    """Fold a stream of event messages and publish every arm update to ``topic``.
+
+    ``messages`` has the columns of Spark's Kafka source.  Updates go to the given brokers, or
+    only to the stream's own tables.  Consumes what is available, then returns all messages
+    published so far, with the fields of their values beside them.
+    """
+    send = (lambda records: bus.write_to_kafka(records, bootstrap_servers, topic)) if bootstrap_servers else None
+    stream = BanditStream(messages.sparkSession, bus.records_from_messages(messages, partitions), out_dir, publish=send)
+    stream.run_available()
+    return stream.changelog().select("seq", F.lit(topic).alias("topic"), "key", "value", "issue", "label", "alpha",
+                                     "beta", "score")
+
+
 def hourly_issue_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "hourly_issue_traffic")
-    run_hourly_traffic(spark, table_path(tables_dir, "event_records"), out)
-    return latest_hourly(spark, out)
+    """Run the traffic stream over the event log; return its newest counts."""
+    stream = TrafficStream(spark, table_path(tables_dir, "event_records"), new_run_dir(spark, "hourly_issue_traffic"))
+    stream.run_available()
+    return stream.hourly()
 
 
 def publish_to_message_bus(spark: SparkSession, tables_dir: str,
@@ -51,14 +87,13 @@ def publish_to_message_bus(spark: SparkSession, tables_dir: str,
                            topic: str = "bandit-arms") -> DataFrame:
     """Publish the arm changelog keyed by arm key, each key in seq order.
 
-    With ``bootstrap_servers`` the records go to that Kafka cluster; otherwise
-    they are written as files under a run folder named after the topic.
+    The records are written as files under a run folder named after the topic and, with
+    ``bootstrap_servers``, sent to that Kafka cluster from there.
     Returns the published records.
     """
-    records = published_records(changelog(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'publish_to_message_bus')}/{topic}"
+    bus.write_topic_files(reg.published_records(changelog(spark, tables_dir)), path)
+    records = spark.read.parquet(path)
     if bootstrap_servers:
         bus.write_to_kafka(records, bootstrap_servers, topic)
-        return records
-    path = f"{new_run_dir(spark, 'publish_to_message_bus')}/{topic}"
-    bus.write_topic_files(records, path)
-    return spark.read.parquet(path)
+    return records

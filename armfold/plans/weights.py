@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
 from armfold.operators import compaction, reports
-from armfold.operators.events import arm_key, record_deltas
+from armfold.operators.events import record_deltas
 from armfold.operators.expand import arm_event_totals as count_arm_events
-from armfold.operators.fold import fold_weights, with_scores
-from armfold.operators.registry import arm_json
+from armfold.operators.expand import replay_deltas
+from armfold.operators.fold import fold_changelog, fold_weights, with_scores
+from armfold.operators.registry import published_records
 from armfold.plans.common import accepted, arm_table, changelog, deltas, event_log
 from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
-from armfold.sources.sinks import read_latest, write_version
+from armfold.sources.sinks import read_latest, write_together, write_version
 from armfold.sources.tables import Tables
 
 ARM_COLS = ["issue", "label", "n", "last_seq", "alpha", "beta", "score"]
@@ -37,8 +38,12 @@ def arm_weights(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
 
 
 def latest_arms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The changelog compacted to the newest version of each arm."""
-    return compaction.latest_arms(changelog(spark, tables_dir))
+    """The changelog compacted to the newest version of each arm.
+
+    Only the versions that are left are scored: a score depends on the arm and n alone.
+    """
+    latest = compaction.latest_arms(fold_changelog(deltas(spark, tables_dir)).withColumn("score", F.lit(0.0)))
+    return with_scores(latest.drop("score")).select(*latest.columns)
 
 
 def arms_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None = None) -> DataFrame:
@@ -53,33 +58,21 @@ def arms_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None = Non
     else:
         cut = F.lit(int(as_of_seq)).cast("long")
     log = event_log(spark, tables_dir).where(F.col("seq") <= cut)
-    arms = fold_weights(record_deltas(log), positions=raw.where(F.col("seq") <= cut))
+    arms = fold_weights(record_deltas(log))
     return with_scores(arms).select(*ARM_COLS)
 
 
-def published_updates(changes: DataFrame) -> DataFrame:
-    """Changelog rows in the published record form: ``seq, issue, label, n, alpha,
-    beta, score, key, value`` with key the arm key and value the arm's JSON."""
-    return changes.select("seq", "issue", "label", "n", "alpha", "beta", "score",
-                          arm_key(F.col("issue"), F.col("label")).alias("key"),
-                          arm_json().alias("value"))
-
-
 def changelog_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """Rebuild the published changelog and the current arm table in one batch run.
 
-    Writes new committed versions of ``<out>/changelog`` (records with seq
-    beside the JSON) and ``<out>/arms``; readers switch to them only once both
-    are complete.  Returns the changelog records.
+    Writes both as one committed version under ``<out>``, so readers never pair a new
+    changelog with an old arm table.  Returns the changelog records.
     """
     out = out_dir or new_run_dir(spark, "changelog_backfill")
-    updates = published_updates(changelog(spark, tables_dir, seed))
-    write_version(updates, f"{out}/changelog")
-    stored = read_latest(spark, f"{out}/changelog")
-    write_version(compaction.latest_arms(stored).select(
-        "issue", "label", "n", F.col("seq").alias("last_seq"), "alpha", "beta", "score"), f"{out}/arms")
-    return stored
+    updates = published_records(changelog(spark, tables_dir, seed))
+    write_together({"changelog": updates, "arms": arm_table(spark, tables_dir, seed).select(*ARM_COLS)}, out)
+    return read_latest(spark, out, "changelog")
 
 
 def resume_from_saved_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -91,26 +84,25 @@ def resume_from_saved_state(spark: SparkSession, tables_dir: str, out_dir: str |
     version of ``<out>/arm_state``; the previous version stays until it is done.
     """
     out = out_dir or new_run_dir(spark, "resume_from_saved_state")
-    t = Tables(spark, tables_dir)
-    state = t.arm_state.select("issue", "label", "alpha", "beta", "n", "last_seq", "score")
+    state = Tables(spark, tables_dir).arm_state.select(*ARM_COLS)
+    # Events up to the arm's saved position were folded already.
     cuts = state.select("issue", "label", F.col("last_seq").alias("_cut"))
-    log = event_log(spark, tables_dir)
-    # Events at or before the arm's saved position were folded already.  The
-    # global lower bound reaches the scan; the per-arm bound needs the join.
-    floor_seq = state.agg(F.min("last_seq")).scalar()
-    fresh = record_deltas(log.where(F.coalesce(F.col("seq") > floor_seq, F.lit(True))))
-    fresh = (fresh.join(cuts, ["issue", "label"], "left")
+    fresh = (deltas(spark, tables_dir).join(cuts, ["issue", "label"], "left")
              .where(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut"))).drop("_cut"))
     start = state.select("issue", "label", F.col("alpha").alias("a0"), F.col("beta").alias("b0"),
                          F.col("n").alias("n0"))
-    moved = with_scores(fold_weights(fresh, positions=t.event_records, start=start), seed)
-    moved = moved.select(*ARM_COLS)
-    kept = state.join(moved.select("issue", "label"), ["issue", "label"], "left_anti").select(*ARM_COLS)
-    result = moved.unionByName(kept)
-    write_version(result, f"{out}/arm_state")
+    moved = with_scores(fold_weights(fresh, start), seed)
+    write_version(_moved_or_kept(moved, state, ARM_COLS), f"{out}/arm_state")
     return read_latest(spark, f"{out}/arm_state")
 
 
+def _moved_or_kept(moved: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
+    """Each arm's row in ``moved`` if it has one there, else that in ``kept``."""
+    new, old = (side.select("issue", "label", F.struct(*columns).alias(name))
+                for side, name in ((moved, "_new"), (kept, "_old")))
+    return new.join(old, ["issue", "label"], "full_outer").select(F.coalesce("_new", "_old").alias("_arm")).select("_arm.*")
+
+
 def restart_from_changelog(spark: SparkSession, tables_dir: str,
                            seed: int = DEFAULT_SEED) -> DataFrame:
     """Rebuild arm state from the published changelog, then fold the newer events.
@@ -121,23 +113,40 @@ def restart_from_changelog(spark: SparkSession, tables_dir: str,
     events, alpha, beta, score``; arms without new events keep their version's
     score, others get a sample keyed by (versions + events).
     """
-    t = Tables(spark, tables_dir)
-    start = compaction.latest_changelog_arms(rec.decode_arms(t.changelog_records))
+    start = compaction.latest_changelog_arms(rec.decode_arms(Tables(spark, tables_dir).changelog_records))
     start_state = start.select("issue", "label", F.col("alpha").alias("a0"),
                                F.col("beta").alias("b0"), F.col("versions").alias("n0"))
-    moved = fold_weights(deltas(spark, tables_dir), positions=t.event_records, start=start_state)
-    return _restart_result(start, with_thompson_score(moved, seed))
+    moved = with_thompson_score(fold_weights(deltas(spark, tables_dir), start_state, with_start=True), seed)
+    columns = ["issue", "label", "events", "alpha", "beta", "score"]
+    return _moved_or_kept(moved.withColumn("events", F.col("n") - F.coalesce("n0", F.lit(0))),
+                          start.withColumn("events", F.lit(0).cast("long")), columns)
+
+
+def warm_start_from_totals(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Arms that begin with historical totals, replayed as events, and go on with the log.
+
+    The replayed events take the positions before the log's, so both fold as one sequence.
+    Output: the arm table with ``replayed``, the number of events that came from totals;
+    ``last_seq`` is null for arms without events in the log.
+    """
+    past = replay_deltas(Tables(spark, tables_dir).arm_totals)
+    both = past.unionByName(deltas(spark, tables_dir))
+    replayed = past.groupBy("issue", "label").agg(F.count("*").alias("replayed"))
+    arms = with_scores(fold_weights(both), seed).join(replayed, ["issue", "label"], "left")
+    return arms.select("issue", "label", "n", F.coalesce("replayed", F.lit(0)).cast("long").alias("replayed"),
+                       F.when(F.col("last_seq") >= 0, F.col("last_seq")).alias("last_seq"), "alpha", "beta", "score")
+
+
+def stale_arm_report(spark: SparkSession, tables_dir: str, before_seq: int | None = None,
+                     before_ts: str | None = None) -> DataFrame:
+    """Registered arms last served before a log position or a time; by default a day before the newest event."""
+    return reports.stale_arm_report(accepted(spark, tables_dir, ("ts",)), Tables(spark, tables_dir).arm_registry,
+                                    before_seq, before_ts)
 
 
-def _restart_result(start: DataFrame, moved: DataFrame) -> DataFrame:
-    versions = start.select("issue", "label", "versions")
-    moved = (moved.join(versions, ["issue", "label"], "left")
-             .select("issue", "label",
-                     (F.col("n") - F.coalesce(F.col("versions"), F.lit(0))).alias("events"),
-                     "alpha", "beta", "score"))
-    kept = (start.join(moved.select("issue", "label"), ["issue", "label"], "left_anti")
-            .select("issue", "label", F.lit(0).cast("long").alias("events"), "alpha", "beta", "score"))
-    return moved.unionByName(kept)
+def arm_regret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each draw gave up against the best arm of its experiment, and how that adds up."""
+    return reports.arm_regret_report(accepted(spark, tables_dir), fold_weights(deltas(spark, tables_dir)))
 
 
 def arm_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +159,7 @@ def floor_effect_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arm_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.arm_key_collisions(arm_table(spark, tables_dir))
+    return reports.arm_key_collisions(deltas(spark, tables_dir))
 
 
 def top_arms_by_traffic(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

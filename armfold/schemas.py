@@ -70,20 +70,3 @@ ARM_DOC = T.StructType([
     T.StructField("beta", T.LongType()),
     T.StructField("score", T.DoubleType()),
 ])
-
-# Per-arm fold state carried by the stream between micro-batches.
-STREAM_STATE = T.StructType([
-    T.StructField("alpha", T.LongType()),
-    T.StructField("beta", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
-])
-
-CHANGELOG = T.StructType([
-    T.StructField("issue", T.StringType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("alpha", T.LongType()),
-    T.StructField("beta", T.LongType()),
-])

@@ -1,41 +1,57 @@
-"""Publishing arm records to a message bus topic.
-
-Kafka keeps order per partition and assigns partitions by key, so each key's
-records must leave Spark in ``seq`` order from a single task: records are
-hash-partitioned by key and sorted by (key, seq) within each task before the
-write.  The producer is idempotent with ``acks=all``, so a retried send neither
-duplicates nor reorders within a key; Spark's Kafka sink itself is
-at-least-once, so a re-run job may publish a version again (readers compact by
-arm and ``seq``).
-
-Without a broker the same records are written as files in the message-record
-layout (``key, value, seq``), one folder per topic.
+"""Event messages from, and arm records to, a message bus topic.
+
+Kafka keeps order within a partition and picks partitions by key, so the records of a key
+must leave Spark in ``seq`` order.  They are sent in successive ranges of ``seq``; within a
+range each key is sorted in one task, so the order holds and no task gets more than a range.
+The producer is idempotent with ``acks=all``; a job that runs again may publish a version
+again, and readers compact by arm and ``seq``.
+
+Without a broker the same records are written as files, one folder per topic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KAFKA_PRODUCER_OPTIONS = {
     "kafka.enable.idempotence": "true",
     "kafka.acks": "all",
     "kafka.max.in.flight.requests.per.connection": "5",
 }
+POSITIONS_PER_SEND = 5_000_000
+
+
+def records_from_messages(messages: DataFrame, partitions: int = 1) -> DataFrame:
+    """Event-log records ``seq, key, value, ts`` from a topic's own columns.
+
+    Works on batch and streaming frames.  ``seq`` numbers the messages of all ``partitions``
+    without repeats and keeps the order within each.
+    """
+    seq = F.col("offset") * partitions + F.col("partition")
+    return messages.select(seq.cast("long").alias("seq"), F.col("key").cast("string").alias("key"),
+                           F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"))
 
 
-def ordered_by_key(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each key's records in one task, in seq order."""
-    shuffled = records.repartition(partitions, "key") if partitions else records.repartition("key")
-    return shuffled.sortWithinPartitions("key", "seq")
+def send_ranges(records: DataFrame, positions: int = POSITIONS_PER_SEND) -> list[DataFrame]:
+    """The records in successive ranges of ``seq``, each with its keys whole and in order."""
+    used = records.select(F.floor(F.col("seq") / positions).cast("long").alias("range")).distinct()
+    return [records.where((F.col("seq") >= r.range * positions) & (F.col("seq") < (r.range + 1) * positions))
+            .repartition("key").sortWithinPartitions("key", "seq")
+            for r in used.orderBy("range").toLocalIterator()]
 
 
 def write_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    writer = (ordered_by_key(records).selectExpr("key", "value").write.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
-    for key, value in KAFKA_PRODUCER_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.save()
+    """Send stored records; each range is read on its own."""
+    for part in send_ranges(records):
+        writer = (part.selectExpr("key", "value").write.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
+        for key, value in KAFKA_PRODUCER_OPTIONS.items():
+            writer = writer.option(key, value)
+        writer.save()
 
 
 def write_topic_files(records: DataFrame, path: str) -> None:
-    ordered_by_key(records).select("key", "value", "seq").write.mode("overwrite").parquet(path)
+    """Write records as files in which each key's records follow one another in order."""
+    (records.select("key", "value", "seq").repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+     .write.parquet(path))

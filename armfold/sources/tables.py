@@ -16,17 +16,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance a scan that has fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scanned log out to the number of partitions set as ``spark.armfold.logPartitions``.
 
-    A large log is read in many splits already and is returned unchanged (no
-    shuffle).  A small or unsplittable file arrives as one partition, which would
-    leave the per-row decode on one core; it is spread round-robin instead.
+    A log in many splits needs no such setting and is read as it lies.  One that comes as a
+    single small file would leave the decoding of every row to one core without it.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.armfold.logPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 class Tables:

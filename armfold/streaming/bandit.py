@@ -1,187 +1,84 @@
 """The bandit stream: fold event records into arm weights as they arrive.
 
-One streaming query folds and publishes; a second, stateless one quarantines
-rejected records.  Per micro-batch the fold query
-
-1. decodes the records with the batch decoder and keeps accepted events,
-2. drops a ``seq`` seen before (a record landed twice counts once),
-3. folds each arm with ``applyInPandasWithState`` (state: alpha, beta, n, last_seq),
-4. in ``foreachBatch``: scores the new versions, appends them as records keyed
-   by arm key with ``seq`` beside the JSON (the batch's folder is overwritten on
-   a retry, so retries are idempotent), and publishes a new committed version
-   of the current arm table (and, with a registry, of the best arms) named by
-   the batch id.
-
-Lookups, snapshots and best-arm reads take the newest committed version, so
-they see a consistent table one micro-batch behind the stream.  Everything
-restarts from ``checkpoint_dir``: no event is lost or folded twice.
+Each micro-batch continues the arms' stored weights with the batch fold, which splits a hot
+arm over many tasks.  It scores and publishes every arm version, stores the arms that changed
+and, with a registry, the best arm of each experiment.  Lookups, snapshots and best-arm reads
+take the newest committed version, one micro-batch behind the stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from armfold import schemas
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
-from armfold.operators import compaction
 from armfold.operators import registry as reg
-from armfold.operators.events import arm_key, is_valid_action, record_deltas
-from armfold.sources import records as rec
-from armfold.sources.sinks import _fs, committed_versions, read_latest, version_path, write_version
-from armfold.streaming.fold_state import OUTPUT_SCHEMA, STATE_SCHEMA, fold_group
+from armfold.operators.events import arm_key, delta_columns
+from armfold.operators.fold import fold_changelog
+from armfold.sources.records import OK
+from armfold.streaming.log_stream import LogStream
 
-ARM_TABLE_COLS = ["issue", "label", "n", "last_seq", "alpha", "beta", "score"]
+ARM = ["issue", "label"]
 
 
-def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      fmt: str = "parquet") -> DataFrame:
-    """The event log as a stream, read with its declared schema (never inferred)."""
-    reader = spark.readStream.schema(schemas.EVENT_RECORDS).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, path = _fs(spark, source)
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
-        # A table stored as one file: watch its folder for that name only.
-        return reader.option("pathGlobFilter", path.getName()).load(path.getParent().toString())
-    return reader.load(source)
-
-
-def arm_updates(records: DataFrame) -> DataFrame:
-    """Streaming changelog ``issue, label, seq, n, alpha, beta`` (one row per new event)."""
-    fresh = record_deltas(records).dropDuplicates(["seq"])
-    return fresh.groupBy("issue", "label").applyInPandasWithState(
-        fold_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Rejected records of a stream: ``seq, value, reason`` (one per seq)."""
-    decoded = rec.decode_event_records(records, ("value",))
-    bad_action = (F.col("status") == rec.OK) & ~is_valid_action(F.col("action"))
-    reason = F.when(bad_action, F.lit(rec.BAD_ACTION)).otherwise(F.col("status"))
-    return (decoded.select("seq", "value", reason.alias("reason"))
-            .where(F.col("reason") != rec.OK).dropDuplicates(["seq"]))
-
-
-def published_records(changes: DataFrame) -> DataFrame:
-    """Arm versions as published records: key = arm key, value = arm JSON."""
-    return changes.select("seq", "issue", "label", "n", "alpha", "beta", "score",
-                          arm_key(F.col("issue"), F.col("label")).alias("key"),
-                          reg.arm_json().alias("value"))
+def newest_arms(versions: DataFrame) -> DataFrame:
+    """Each arm's latest weights; a late record never moves last_seq back."""
+    state = ["n", "alpha", "beta", "score"]
+    latest = versions.groupBy(*ARM).agg(F.max_by(F.struct(*state), F.col("n")).alias("v"), F.max("last_seq").alias("last_seq"))
+    return latest.select(*ARM, "v.n", "last_seq", "v.alpha", "v.beta", "v.score")
 
 
 @dataclass
-class BanditStream:
-    """Paths and settings of one bandit stream deployment."""
+class BanditStream(LogStream):
+    """One deployment of the stream.
+
+    ``publish`` is called with each batch's arm records, for example to send them to a message
+    bus.  It runs before the batch is committed, so after a failure records may be sent again.
+    """
 
-    spark: SparkSession
-    source: str
-    out_dir: str
     registry: DataFrame | None = None
     seed: int = DEFAULT_SEED
-    max_files_per_trigger: int | None = None
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.out_dir}/_checkpoints/fold"
-
-    @property
-    def quarantine_checkpoint(self) -> str:
-        return f"{self.out_dir}/_checkpoints/quarantine"
-
-    @property
-    def changelog_dir(self) -> str:
-        return f"{self.out_dir}/changelog"
-
-    @property
-    def quarantine_dir(self) -> str:
-        return f"{self.out_dir}/quarantine"
-
-    @property
-    def arms_dir(self) -> str:
-        return f"{self.out_dir}/arms"
-
-    @property
-    def best_dir(self) -> str:
-        return f"{self.out_dir}/best_arms"
-
-    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = f"{self.changelog_dir}/batch={batch_id:012d}"
-        published_records(with_thompson_score(batch, self.seed)).write.mode("overwrite").parquet(folder)
-        written = spark.read.parquet(folder)
-        latest = compaction.latest_arms(written).select(
-            "issue", "label", "n", F.col("seq").alias("last_seq"), "alpha", "beta", "score")
-        earlier = [v for v in committed_versions(spark, self.arms_dir) if v < batch_id]
+    publish: Callable[[DataFrame], None] | None = None
+
+    def write_tables(self, fresh: DataFrame, folder: str, version: int) -> None:
+        spark, earlier = fresh.sparkSession, self.folders()
+        deltas = fresh.where(F.col("status") == OK).select(
+            "seq", "issue", F.col("arm_label").alias("label"), *delta_columns(F.col("action")))
+        start = None
         if earlier:
-            previous = spark.read.parquet(version_path(self.arms_dir, earlier[-1]))
-            merged = compaction.latest_arms(
-                previous.withColumnRenamed("last_seq", "seq").unionByName(
-                    latest.withColumnRenamed("last_seq", "seq"))).withColumnRenamed("seq", "last_seq")
-        else:
-            merged = latest
-        write_version(merged.select(*ARM_TABLE_COLS), self.arms_dir, version=batch_id)
+            start = newest_arms(self.read("arms", earlier)).select(
+                *ARM, F.col("alpha").alias("a0"), F.col("beta").alias("b0"), F.col("n").alias("n0"))
+        changes = with_thompson_score(fold_changelog(deltas, start), self.seed)
+        reg.published_records(changes).write.parquet(f"{folder}/changelog")
+        published = spark.read.parquet(f"{folder}/changelog")
+        newest_arms(published.withColumnRenamed("seq", "last_seq")).write.parquet(f"{folder}/arms")
+        if self.registry is not None:
+            arms = newest_arms(self.read("arms", [*earlier, folder]))
+            reg.best_arm(reg.registered_arms(self.registry, arms)).write.parquet(f"{folder}/best_arms")
+        if self.publish is not None:
+            self.publish(published)
+
+    def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
+        tables = {"arms": newest_arms(self.read("arms", folders))}
         if self.registry is not None:
-            table = spark.read.parquet(version_path(self.arms_dir, batch_id))
-            best = reg.best_arm(reg.registered_arms(self.registry, table))
-            write_version(best, self.best_dir, version=batch_id)
-
-    def start(self, available_now: bool = True, processing_time: str | None = None):
-        """Start the fold and quarantine queries; returns both handles."""
-        records = read_event_stream(self.spark, self.source, self.max_files_per_trigger)
-        fold = (arm_updates(records).writeStream
-                .option("checkpointLocation", self.checkpoint)
-                .foreachBatch(self._publish_batch))
-        quarantine = (rejected_records(records).writeStream.format("parquet")
-                      .option("path", self.quarantine_dir)
-                      .option("checkpointLocation", self.quarantine_checkpoint))
-        if available_now:
-            fold, quarantine = fold.trigger(availableNow=True), quarantine.trigger(availableNow=True)
-        elif processing_time:
-            fold = fold.trigger(processingTime=processing_time)
-            quarantine = quarantine.trigger(processingTime=processing_time)
-        return fold.start(), quarantine.start()
-
-    def run_available(self) -> None:
-        """Consume everything available now, then stop."""
-        for query in self.start(available_now=True):
-            query.awaitTermination()
+            tables["best_arms"] = self.read("best_arms", folders[-1:])
+        return tables
 
     def changelog(self) -> DataFrame:
-        return self.spark.read.parquet(self.changelog_dir).drop("batch")
+        """All arm records published so far."""
+        return self.read("changelog", self.every_folder())
 
     def current_arms(self) -> DataFrame:
-        return read_latest(self.spark, self.arms_dir)
+        """The arm table of the newest version."""
+        return newest_arms(self.read("arms", self.folders()))
 
     def best_arms(self) -> DataFrame:
-        return read_latest(self.spark, self.best_dir)
+        return self.read("best_arms", self.folders()[-1:])
 
     def state_dump(self) -> DataFrame:
-        """Every arm held in the fold's state store, read from the checkpoint.
-
-        Reading the state store does not change it; a later restart continues
-        from the same state.
-        """
-        state = self._fold_state()
-        value = "value.groupState" if "groupState" in state.schema["value"].dataType.fieldNames() else "value"
-        arms = state.select(F.col("key.issue").alias("issue"), F.col("key.label").alias("label"),
-                            F.col(f"{value}.n").alias("n"), F.col(f"{value}.alpha").alias("alpha"),
-                            F.col(f"{value}.beta").alias("beta"))
-        scored = with_thompson_score(arms, self.seed)
-        return scored.select(arm_key(F.col("issue"), F.col("label")).alias("arm_key"),
-                             "issue", "label", "n", "alpha", "beta", "score")
-
-    def _fold_state(self) -> DataFrame:
-        # The state reader talks to the driver's state store coordinator, which
-        # the streaming query manager starts.
-        self.spark.streams.active
-        reader = self.spark.read.format("statestore")
-        for operator in range(4):
-            state = reader.option("operatorId", operator).load(self.checkpoint)
-            fields = state.schema["key"].dataType.fieldNames()
-            if fields == ["issue", "label"]:
-                return state
-        raise RuntimeError(f"no per-arm state found under {self.checkpoint}")
+        """Every arm the stream has stored, registered or not, with its published key."""
+        return self.current_arms().select(arm_key(F.col("issue"), F.col("label")).alias("arm_key"),
+                                          "issue", "label", "n", "alpha", "beta", "score")

@@ -1,50 +1,40 @@
 """Hourly draws and rewards per experiment, maintained from the event stream.
 
-Counts are keyed by the producer time's UTC hour.  The aggregation keeps no
-watermark, so an event is counted in its own hour however late it arrives; the
-state holds one row per (issue, hour).  Every micro-batch publishes the full
-result as a committed version named by the batch id.
+Counts are keyed by the producer time's UTC hour, so an event counts in its own hour however
+late it arrives.  A micro-batch stores only the counts it adds; readers sum them up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armfold.operators.events import DRAW, REWARD, is_valid_action
-from armfold.sources import records as rec
-from armfold.sources.sinks import read_latest, write_version
-from armfold.streaming.bandit import read_event_stream
+from armfold.operators.events import DRAW, REWARD
+from armfold.sources.records import OK
+from armfold.streaming.log_stream import LogStream
 
+MICROS_PER_HOUR = 3_600_000_000
 
-def hourly_counts(records: DataFrame) -> DataFrame:
-    """Streaming or batch: ``issue, hour, draws, rewards`` over accepted events."""
-    decoded = rec.decode_event_records(records, ("ts",))
-    events = decoded.where((F.col("status") == rec.OK) & is_valid_action(F.col("action")))
-    events = events.dropDuplicates(["seq"])
-    return events.groupBy("issue", F.date_trunc("hour", F.col("ts")).alias("hour")).agg(
+
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """``issue, hour, draws, rewards`` of events with ``issue, action, ts``, one row per record."""
+    hour = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(MICROS_PER_HOUR)))
+    return events.groupBy("issue", hour.alias("hour")).agg(
         F.count(F.when(F.col("action") == DRAW, 1)).alias("draws"),
         F.count(F.when(F.col("action") == REWARD, 1)).alias("rewards"))
 
 
-def run_hourly_traffic(spark: SparkSession, source: str, out_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (and with ``available_now`` finish) the hourly traffic stream."""
-    counts = hourly_counts(read_event_stream(spark, source, max_files_per_trigger))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f"{out_dir}/hourly", version=batch_id)
+class TrafficStream(LogStream):
+    def write_tables(self, fresh: DataFrame, folder: str, version: int) -> None:
+        hourly_counts(fresh.where(F.col("status") == OK)).write.parquet(f"{folder}/hourly")
 
-    writer = (counts.writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/hourly")
-              .foreachBatch(publish))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
+        return {"hourly": self._summed(folders)}
 
+    def hourly(self) -> DataFrame:
+        """Counts of the newest version."""
+        return self._summed(self.folders())
 
-def latest_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/hourly")
+    def _summed(self, folders: list[str]) -> DataFrame:
+        return self.read("hourly", folders).groupBy("issue", "hour").agg(
+            F.sum("draws").alias("draws"), F.sum("rewards").alias("rewards"))

@@ -89,9 +89,9 @@ def test_whole_log_matches_step_by_step_fold(spark, data_dir, folder):
     deltas = record_deltas(records)
     expected = fold_rows((r.seq, r.issue, r.label, r.d_alpha, r.d_beta) for r in deltas.collect())
     got = {r.seq: (r.issue, r.label, r.n, r.alpha, r.beta)
-           for r in fold_changelog(deltas, records, rows_per_block=5000).collect()}
+           for r in fold_changelog(deltas, rows_per_block=5000).collect()}
     assert got == expected
-    weights = fold_weights(deltas, records, rows_per_block=3000)
+    weights = fold_weights(deltas, rows_per_block=3000)
     last = {}
     for seq, (issue, label, n, a, b) in expected.items():
         if (issue, label) not in last or last[(issue, label)][0] < n:

@@ -1,10 +1,13 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from armfold.plans.common import arm_table, changelog
 from armfold.streaming.bandit import BanditStream
-from armfold.streaming.traffic import hourly_counts, latest_hourly, run_hourly_traffic
+from armfold.operators.events import accepted_events
+from armfold.streaming import log_stream
+from armfold.streaming.traffic import TrafficStream, hourly_counts
 from armfold.sources.tables import Tables
 
 
@@ -30,7 +33,9 @@ def _add_file(staged, source):
             os.rename(f"{staged}/{name}", f"{source}/{os.path.basename(staged)}-{name}")
 
 
-def test_stream_with_restart_equals_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("versions_to_full", [1, 20])
+def test_stream_with_restart_equals_batch(spark, sf001, scratch, monkeypatch, versions_to_full):
+    monkeypatch.setattr(log_stream, "VERSIONS_TO_FULL", versions_to_full)
     source = f"{scratch}/source"
     os.makedirs(source)
     staged = _split_log(spark, sf001, f"{scratch}/staged")
@@ -47,7 +52,7 @@ def test_stream_with_restart_equals_batch(spark, sf001, scratch):
     current = sorted(tuple(r) for r in stream.current_arms().select("issue", "label", "n", "alpha", "beta", "score").collect())
     dump = sorted(tuple(r) for r in stream.state_dump().select("issue", "label", "n", "alpha", "beta", "score").collect())
     assert current == arms == dump
-    rejected = spark.read.parquet(stream.quarantine_dir)
+    rejected = stream.quarantine()
     assert rejected.count() == rejected.select("seq").distinct().count() > 0
 
 
@@ -56,7 +61,38 @@ def test_hourly_traffic_stream_equals_batch(spark, sf001, scratch):
     os.makedirs(source)
     for path in _split_log(spark, sf001, f"{scratch}/staged", parts=2):
         _add_file(path, source)
-        run_hourly_traffic(spark, source, f"{scratch}/out")
-    got = sorted(tuple(r) for r in latest_hourly(spark, f"{scratch}/out").collect())
-    expected = sorted(tuple(r) for r in hourly_counts(Tables(spark, sf001).event_records).collect())
-    assert got == expected
+        stream = TrafficStream(spark, source, f"{scratch}/out")
+        stream.run_available()
+    got = sorted(tuple(r) for r in stream.hourly().collect())
+    expected = hourly_counts(accepted_events(Tables(spark, sf001).event_records, ("ts",)))
+    assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_hours_are_utc_in_a_half_hour_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        events = spark.sql("SELECT 'i' AS issue, 'draw' AS action, timestamp_micros(7200000000 + 5) AS ts")
+        assert hourly_counts(events).select(F.unix_micros("hour")).first()[0] == 7_200_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_records_that_land_again_and_late_ones(spark, scratch):
+    # made-up events: the second file repeats position 5 and brings a late one
+    def event(seq, action):
+        return seq, "k", f'{{"action":"{action}","issue":"i","armLabel":"a"}}', None
+
+    stream = None
+    for i, rows in enumerate([[event(5, "draw"), event(9, "draw")], [event(5, "draw"), event(7, "reward")]]):
+        staged = f"{scratch}/staged-{i}"
+        spark.createDataFrame(rows, "seq long, key string, value string, ts timestamp").coalesce(1).write.parquet(staged)
+        os.makedirs(f"{scratch}/source", exist_ok=True)
+        _add_file(staged, f"{scratch}/source")
+        stream = BanditStream(spark, f"{scratch}/source", f"{scratch}/out")
+        stream.run_available()
+    assert [tuple(r)[:6] for r in stream.current_arms().select("issue", "label", "n", "last_seq", "alpha", "beta").collect()] == [
+        ("i", "a", 3, 9, 2, 1)]
+    before = sorted(map(tuple, stream.changelog().collect()))
+    stream.take_batch(spark.createDataFrame([event(99, "draw")], "seq long, key string, value string, ts timestamp"), 1)
+    assert sorted(map(tuple, stream.changelog().collect())) == before
