@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from armfold.llm.bpe import BytePairCodec, default_rank_file, read_ranks
-from armfold.llm.common import read_table
+from armfold.llm.common import read_table, stored
 
 LENGTHS_PER_BLOCK = 4096
 
@@ -29,7 +29,9 @@ def length_histogram(docs: DataFrame, rank_file: str | None = None, column: str
         for texts in batches:
             yield pd.Series([len(ids) for ids in codec.encode_all(list(texts))], dtype="int64")
 
-    return docs.select(length(F.col(column)).alias("length")).groupBy("length").agg(F.count("*").alias("n_docs"))
+    # Stored, since every answer reads it and encoding is the costly part.
+    return stored(docs.select(length(F.col(column)).alias("length")).groupBy("length").agg(F.count("*").alias("n_docs")),
+                  "length-histogram")
 
 
 def context_limit_totals(histogram: DataFrame) -> DataFrame:
