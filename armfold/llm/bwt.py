@@ -15,8 +15,9 @@ class Transform:
     """The suffixes of some strings in order, and what comes before each one.
 
     ``codes`` maps each byte to a small number from 1 on.  ``before`` is the pair of symbols
-    before a suffix, or 0 where fewer than two are left of it.  ``short`` has the pairs that
-    begin the suffixes without two bytes of their own, in order.
+    before a suffix, or 0 where fewer than two are left of it, and ``back`` the row of the suffix
+    that begins with that pair.  ``short`` has the rows of the suffixes without two bytes of
+    their own, and ``short_pairs`` what they begin with.
     """
 
     def __init__(self, strings: list[bytes], codes: np.ndarray):
@@ -32,7 +33,11 @@ class Transform:
         pairs[marks] = 0
         before = np.where(place - np.repeat(marks - sizes + 1, sizes) >= 2, pairs[np.maximum(place - 2, 0)], 0)
         self.before = before[self.order].astype(np.uint16)
-        self.short = pairs[self.order[(ends - place)[self.order] < 2]].astype(np.uint16)
+        row = np.empty(len(data), dtype=np.int32)
+        row[self.order] = place
+        self.back = row[np.maximum(self.order - 2, 0)]
+        self.short = np.flatnonzero((ends - place)[self.order] < 2)
+        self.short_pairs = pairs[self.order[self.short]].astype(np.uint16)
 
 
 def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -79,31 +84,27 @@ def repeated_intervals(parts: list[Transform], depth: int) -> tuple[np.ndarray,
     apart before, or get different pairs, a common prefix ends.  Returns, for each suffix
     found, a number for its interval, its part and its position in that part's strings.
     """
-    sizes = [len(p.order) for p in parts]
-    owner = np.repeat(np.arange(len(parts), dtype=np.uint8), sizes)
+    sizes = np.array([len(p.order) for p in parts])
+    first = np.cumsum(sizes) - sizes
     before = np.concatenate([p.before for p in parts])
+    back = np.concatenate([p.back + at for p, at in zip(parts, first)]).astype(np.int32)
     # Suffixes of less than two bytes come from no other row; each is different from all others.
-    short = np.concatenate([p.short for p in parts])
-    short_owner = np.repeat(np.arange(len(parts), dtype=np.uint8), [len(p.short) for p in parts])
+    short = np.concatenate([p.short + at for p, at in zip(parts, first)]).astype(np.int32)
+    short_pairs = np.concatenate([p.short_pairs for p in parts])
     short_interval = -1 - np.arange(len(short), dtype=np.int32)
-    interval, woven = np.zeros(len(owner), dtype=np.int32), owner
-    pair = np.empty_like(before)
+    woven, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), dtype=np.int32)
     for _ in range(depth // 2):
-        pair[np.argsort(woven, kind="stable")] = before
+        pair = before[woven]
         inner = np.flatnonzero(pair)
-        key = np.concatenate([short, pair[inner]])
+        key = np.concatenate([short_pairs, pair[inner]])
         source = np.argsort(key, kind="stable")
         key, was = key[source], np.concatenate([short_interval, interval[inner]])[source]
         new = np.r_[True, (key[1:] != key[:-1]) | (was[1:] != was[:-1])]
-        woven = np.concatenate([short_owner, woven[inner]])[source]
+        woven = np.concatenate([short, back[woven[inner]]])[source]
         interval = np.cumsum(new, dtype=np.int32)
         if new.all():
             break
     shared = np.flatnonzero(np.bincount(interval)[interval] > 1)
-    row = np.empty(len(owner), dtype=np.int64)
-    row[np.argsort(woven, kind="stable")] = np.concatenate([np.arange(n) for n in sizes])
-    part, row = woven[shared], row[shared]
-    position = np.zeros(len(shared), dtype=np.int64)
-    for k, p in enumerate(parts):
-        position[part == k] = p.order[row[part == k]]
-    return interval[shared], part, position
+    row = woven[shared]
+    part = np.searchsorted(first, row, side="right") - 1
+    return interval[shared], part, np.concatenate([p.order for p in parts])[row]

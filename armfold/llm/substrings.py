@@ -27,12 +27,12 @@ from armfold.llm.words import GOLDEN, mixed
 LENGTH = 100
 ANCHOR = 32
 SLICE = 1 << 16
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 16
 SHARDS_PER_MERGE = 8
 HOT_STRINGS = 20_000
 BITS = 7
 MASK = (1 << BITS) - 1
-STEP = (LENGTH - ANCHOR) // 4
+STEP = 9
 BASE = int(GOLDEN) | 1
 
 
@@ -151,12 +151,12 @@ def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
 def may_share_windows(strings: pd.DataFrame) -> pd.DataFrame:
     """Leave out strings that surely share no window with another one.
 
-    By how far it starts before the anchor, a shared window falls into one of four classes.
-    All windows of a class have 83 bytes around the anchor in common, so two strings must
+    By how far it starts before the anchor, a shared window falls into a class.
+    All windows of a class have 91 bytes around the anchor in common, so two strings must
     agree on those for one of the classes.
     """
     shared = np.zeros(len(strings), dtype=bool)
-    for ahead in range(0, 4 * STEP, STEP):
+    for ahead in range(0, LENGTH - ANCHOR, STEP):
         size = LENGTH - STEP
         core = [string[behind - ahead:behind - ahead + size] if behind >= ahead and len(string) >= behind - ahead + size else i
                 for i, (behind, string) in enumerate(zip(strings["behind"], strings["string"]))]
