@@ -30,7 +30,7 @@ from armfold.llm.common import read_table, row_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ADJACENT_SPACES = re.compile(r"\s\s").search
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 600_000
 SLICE_CHARS = 1 << 20
 
 
@@ -98,15 +98,16 @@ class BytePairCodec:
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(len(self.tokens))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        # Ids as packed 32-bit integers, which take a fraction of a tuple's memory.
+        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.byte_pairs = np.full(1 << 16, -1, dtype=np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
                 self.byte_pairs[token[0] << 8 | token[1]] = rank
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each pre-token; all of them go through one queue together.
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each pre-token; all of them go through one queue together.
 
         Pre-tokens lie side by side in one buffer and no pair crosses a border, so a
         bucket serves every pre-token that waits for the same merge.
@@ -162,7 +163,7 @@ class BytePairCodec:
                 end = ends[i]
                 ids.append(ranks[data[i:end]])
                 i = end
-            merged.append(tuple(ids))
+            merged.append(array("i", ids).tobytes())
         return merged
 
     def _fill_queue(self, data: bytes, starts: np.ndarray) -> None:
@@ -197,10 +198,9 @@ class BytePairCodec:
         pieces = self.pieces
         new = list(set(chain.from_iterable(split)).difference(pieces))
         pieces.update(zip(new, self.merge([piece.encode() for piece in new])))
-        self.known.update(zip(units, [tuple(chain.from_iterable(map(pieces.__getitem__, parts)))
-                                      for parts in split]))
+        self.known.update(zip(units, [b"".join(map(pieces.__getitem__, parts)) for parts in split]))
 
-    def encode_all(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         known = self.known
         for start, stop in row_slices(texts, SLICE_CHARS):
@@ -210,10 +210,10 @@ class BytePairCodec:
             units = [self._units(text) if text else [] for text in texts[start:stop]]
             self._learn(list(set(chain.from_iterable(units)).difference(known)))
             for parts in units:
-                yield list(chain.from_iterable(map(known.__getitem__, parts)))
+                yield np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def encode_documents(docs: DataFrame, rank_file: str | None = None, column: str = "text",
@@ -266,7 +266,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFra
             rows = []
             for text, ids in zip(texts, codec.encode_all(list(texts))):
                 decoded = codec.decode(ids)
-                listed = ",".join(map(decimal.__getitem__, ids))
+                listed = ",".join(map(decimal.__getitem__, ids.tolist()))
                 rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(),
                              hashlib.sha256(decoded).hexdigest(), decoded == (text or "").encode()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "is_exact"])

@@ -45,7 +45,7 @@ def test_lower_rank_that_comes_up_goes_first():
     rng = random.Random(1)
     for _ in range(500):
         text = "".join(rng.choice("abcde") for _ in range(rng.randint(1, 12)))
-        assert next(codec.encode_all([text])) == library.encode_ordinary(text)
+        assert next(codec.encode_all([text])).tolist() == library.encode_ordinary(text)
 
 
 def test_rank_file_is_an_argument_and_empty_table_gives_no_rows(spark):
