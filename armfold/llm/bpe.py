@@ -30,7 +30,7 @@ from armfold.llm.common import read_table, row_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ADJACENT_SPACES = re.compile(r"\s\s").search
-CACHED_UNITS = 600_000
+CACHED_UNITS = 250_000
 SLICE_CHARS = 1 << 20
 
 
