@@ -229,8 +229,11 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, column: str
     @F.pandas_udf("array<int>")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = BytePairCodec(ranks)
-        for texts in batches:
-            yield pd.Series(list(codec.encode_all(list(texts))), dtype=object)
+        for batch in batches:
+            texts = list(batch)
+            # Handed on slice by slice, so that the ids of a whole batch are never held at once.
+            for start, stop in row_slices(texts, SLICE_CHARS):
+                yield pd.Series(list(codec.encode_all(texts[start:stop])), dtype=object)
 
     return docs.withColumn(into, ids_of(F.col(column)))
 
