@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,9 @@ class BytePairCodec:
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(len(self.tokens))
-        # Ids as packed 32-bit integers, which take a fraction of a tuple's memory.
+        # Pre-tokens and longer units with their ids as packed 32-bit integers, which take a
+        # fraction of a tuple's memory.
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
         self.byte_pairs = np.full(1 << 16, -1, dtype=np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
@@ -195,18 +196,19 @@ class BytePairCodec:
     def _learn(self, units: list[str]) -> None:
         """Add the ids of units not met before."""
         split = [self.split(unit) for unit in units]
-        pieces = self.pieces
-        new = list(set(chain.from_iterable(split)).difference(pieces))
-        pieces.update(zip(new, self.merge([piece.encode() for piece in new])))
-        self.known.update(zip(units, [b"".join(map(pieces.__getitem__, parts)) for parts in split]))
+        known = self.known
+        new = list(set(chain.from_iterable(split)).difference(known))
+        known.update(zip(new, self.merge([piece.encode() for piece in new])))
+        for unit, parts in zip(units, split):
+            if len(parts) != 1:
+                known[unit] = b"".join(map(known.__getitem__, parts))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         known = self.known
         for start, stop in row_slices(texts, SLICE_CHARS):
-            if len(known) + len(self.pieces) > CACHED_UNITS:
+            if len(known) > CACHED_UNITS:
                 known.clear()
-                self.pieces.clear()
             units = [self._units(text) if text else [] for text in texts[start:stop]]
             self._learn(list(set(chain.from_iterable(units)).difference(known)))
             for parts in units:
@@ -226,14 +228,16 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, column: str
     """
     ranks = read_ranks(rank_file or default_rank_file())
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairCodec(ranks)
         for batch in batches:
-            texts = list(batch)
+            texts = batch.to_pylist()
             # Handed on slice by slice, so that the ids of a whole batch are never held at once.
             for start, stop in row_slices(texts, SLICE_CHARS):
-                yield pd.Series(list(codec.encode_all(texts[start:stop])), dtype=object)
+                ids = list(codec.encode_all(texts[start:stop]))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
     return docs.withColumn(into, ids_of(F.col(column)))
 
