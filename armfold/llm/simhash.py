@@ -236,17 +236,15 @@ def one_per_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     The one with the smallest doc_id stays (rows without a doc_id come last); texts decide
     between equal ids, and of rows equal in both one stays.
     """
-    columns = docs.columns
-    marked = add_fingerprints(docs, shingle_words, into="_print").withColumn("_text_hash", F.xxhash64("text"))
-    prints = stored(marked.select("doc_id", F.col("_print").alias("fingerprint"), "_text_hash"), "fingerprints")
+    prints = stored(add_fingerprints(docs.select("doc_id", "text"), shingle_words)
+                    .select("doc_id", "fingerprint", F.xxhash64("text").alias("text_hash")), "fingerprints")
     groups = fingerprint_groups(prints, max_bits)
     first = (prints.groupBy("fingerprint")
-             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_text_hash", "fingerprint")).alias("first"))
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first"))
              .join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
-             .select(F.col("first.fingerprint").alias("_print"), F.col("first.doc_id").alias("_id"),
-                     F.col("first._text_hash").alias("_hash")))
-    kept = marked.join(first, "_print").where(F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    return kept.dropDuplicates(["_print"]).select(*columns)
+             .select(F.col("first.doc_id").alias("_kept_doc_id"), F.col("first.text_hash").alias("_kept_text_hash")))
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_kept_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_kept_text_hash")))
+    return kept.dropDuplicates(["_kept_doc_id", "_kept_text_hash"]).select(*[docs[c] for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
