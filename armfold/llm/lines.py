@@ -1,9 +1,8 @@
 """Removal of multi-line passages that occur more than once in the corpus.
 
-Documents are cut into chunks of whole lines.  A rolling hash over the hashes of
-neighbouring lines decides where a chunk ends, so a passage is cut alike wherever it
-stands and whatever surrounds it.  Chunks that occur again are compared byte by byte with
-their first occurrence, which stays; the others are removed.
+Every pair of neighbouring lines is looked up by its digest, so a passage is found whatever
+surrounds it.  A pair that also stands at an earlier place is a repeat, and repeats in a row
+form the passages that are removed.  Pairs are compared byte by byte before anything goes.
 """
 
 from __future__ import annotations
@@ -12,114 +11,116 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armfold.llm.common import read_table, stored
 
-LEAST_LINES = 2
-LINES_TO_BOUNDARY = 2
+DIGEST_BYTES = 16
 
 
-def chunk_bounds(lines: list[str]) -> list[tuple[int, int]]:
-    """Where each chunk starts and how many lines it has.
+def text_lines(text: str) -> tuple[list[str], list[int]]:
+    """The lines of a text and the line numbers at which to cut around them."""
+    lines = text.split("\n")
+    return lines, list(range(len(lines) + 1))
 
-    A chunk ends after the first line, from its second one on, at which the rolling hash of
-    this line and the one before is divisible by ``LINES_TO_BOUNDARY``.  A single line left
-    at the end joins the chunk before it.
-    """
-    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    bounds, start = [], 0
-    for i in range(1, len(lines)):
-        rolled = (hashes[i - 1] * 31 + hashes[i]) >> 7
-        if i - start + 1 >= LEAST_LINES and rolled % LINES_TO_BOUNDARY == 0:
-            bounds.append((start, i - start + 1))
-            start = i + 1
-    left = len(lines) - start
-    if left == 1 and bounds:
-        bounds[-1] = (bounds[-1][0], bounds[-1][1] + 1)
-    elif left:
-        bounds.append((start, left))
-    return bounds
-
-
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of two or more lines that are not blank: doc_id, text_hash, start, n_lines, digest."""
+
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """All pairs of neighbouring lines that are not blank: doc_id, text_hash, start, digest."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in batch.itertuples(index=False, name=None):
-                lines = text.split("\n") if text else []
-                for start, n in chunk_bounds(lines) if len(lines) > 1 else ():
-                    chunk = lines[start:start + n]
-                    if sum(not line or line.isspace() for line in chunk) <= n - LEAST_LINES:
-                        rows.append((doc_id, text_hash, start, n, xxhash.xxh3_128_digest("\n".join(chunk))))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "n_lines", "digest"])
+                lines, _ = text_lines(text or "")
+                rows += [(doc_id, text_hash, start, xxhash.xxh3_128_digest(f"{line}\n{after}")[:DIGEST_BYTES])
+                         for start, (line, after) in enumerate(zip(lines, lines[1:])) if line.strip() and after.strip()]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "digest"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        chunks, f"doc_id {id_type}, text_hash long, start int, n_lines int, digest binary")
+        pairs, f"doc_id {id_type}, text_hash long, start int, digest binary")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """For each document the chunks that occur elsewhere too: doc_id, text_hash, marks.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """For each document the pairs whose digest occurs elsewhere too: doc_id, text_hash, marks.
 
-    A mark has start, n_lines, digest and is_first.  Rows equal in doc_id and text count as
-    one document.
+    A mark has start, digest and is_first.  Rows equal in doc_id and text count as one document.
     """
-    chunks = stored(line_chunks(docs), "line-chunks")
+    pairs = stored(line_pairs(docs), "line-pairs")
     place = F.struct("doc_id", "text_hash", "start")
-    shared = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    shared = (pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
-    mark = F.struct("start", "n_lines", "digest", place.eqNullSafe(F.col("first")).alias("is_first"))
-    return (chunks.join(shared, "digest").groupBy("doc_id", "text_hash")
+    mark = F.struct("start", "digest", place.eqNullSafe(F.col("first")).alias("is_first"))
+    return (pairs.join(shared, "digest").groupBy("doc_id", "text_hash")
             .agg(F.collect_set(mark).alias("marks")))
 
 
-def chunk_text(text: Column, mark: Column) -> Column:
-    return F.array_join(F.slice(F.split(text, "\n"), mark["start"] + 1, mark["n_lines"]), "\n")
+def pair_texts(marked: DataFrame) -> DataFrame:
+    """The marked pairs with their text: _id, _hash, start, digest, pair."""
+    id_type = marked.schema["_id"].dataType.simpleString()
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text_hash, text, marks in batch.itertuples(index=False, name=None):
+                lines, _ = text_lines(text)
+                rows += [(doc_id, text_hash, m["start"], m["digest"], "\n".join(lines[m["start"]:m["start"] + 2])) for m in marks]
+            yield pd.DataFrame(rows, columns=["_id", "_hash", "start", "digest", "pair"])
+
+    return marked.where("_marks is not null").select("_id", "_hash", "text", "_marks").mapInPandas(
+        fetch, f"_id {id_type}, _hash long, start int, digest binary, pair string")
+
+
+def without_lines(text: str, repeats: set[int]) -> tuple[str, int]:
+    """Cut the pairs that start at these lines; returns the text left and the number of lines cut.
+
+    Where a pair overlaps its own first occurrence, as in three equal lines, that one stays whole.
+    """
+    lines, cuts = text_lines(text)
+    gone = {start + 1 for start in repeats}
+    gone |= {start for start in repeats
+             if start == 0 or start - 1 in repeats or not lines[start - 1] == lines[start] == lines[start + 1]}
+    every = text.split("\n")
+    kept = [line for i in range(len(lines)) if i not in gone for line in every[cuts[i]:cuts[i + 1]]]
+    return "\n".join(kept), len(every) - len(kept)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated multi-line passages, all but their first occurrence.
+    """Remove each line that lies in a passage of two or more lines which also stands earlier.
 
-    The first occurrence is that of the smallest doc_id (a missing one comes first), then the
-    earliest line.  All rows and columns stay; ``text`` is replaced and ``n_lines_removed``
-    added (replaced if it exists).  A document made of nothing but repeats is left with an
-    empty text.  Null texts stay null.
+    Earlier is a smaller doc_id (a missing one comes first) or an earlier line of the same text.
+    Passages are judged on the input, so each line stays at least where it occurs first.  All rows and columns stay; ``text``
+    is replaced and ``n_lines_removed`` added (replaced if it exists).  A document made of
+    nothing but repeats is left with an empty text.  Null texts stay null.
     """
     columns = docs.columns
-    marks = repeated_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                                         F.col("marks").alias("_marks"))
+    marks = repeated_pairs(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                                        F.col("marks").alias("_marks"))
     marked = stored(docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left"),
                     "marked-lines")
-    found = marked.where("_marks is not null").select("text", "_id", "_hash", F.explode("_marks").alias("mark")).select(
-        "_id", "_hash", "mark.start", "mark.digest", "mark.is_first", chunk_text(F.col("text"), F.col("mark")).alias("chunk"))
-    first = found.where("is_first").select("digest", F.col("chunk").alias("first_chunk")).dropDuplicates(["digest"])
-    differing = stored(found.where("not is_first").join(first, "digest").where("chunk <> first_chunk")
-                       .groupBy("_id", "_hash").agg(F.collect_set("start").alias("_keep")), "differing-chunks")
-    if differing.isEmpty():
+    found = pair_texts(marked)
+    clashing = stored(found.select("digest", "pair").distinct().groupBy("digest").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("digest"), "clashing-digests")
+    if clashing.isEmpty():
         judged = marked.withColumn("_keep", F.array().cast("array<int>"))
     else:
-        other = differing.select(F.col("_id").alias("_other_id"), F.col("_hash").alias("_other_hash"), "_keep")
-        judged = marked.join(other, F.col("_id").eqNullSafe(F.col("_other_id")) & (F.col("_hash") == F.col("_other_hash")), "left")
+        # Different pairs share a digest: each of them stays where its own text occurs first.
+        firsts = (found.join(clashing, "digest", "left_semi").groupBy("digest", "pair")
+                  .agg(F.min(F.struct("_id", "_hash", "start")).alias("first"))
+                  .groupBy(F.col("first._id").alias("_other_id"), F.col("first._hash").alias("_other_hash"))
+                  .agg(F.collect_set("first.start").alias("_keep")))
+        judged = marked.join(firsts, F.col("_id").eqNullSafe(F.col("_other_id")) & (F.col("_hash") == F.col("_other_hash")), "left")
     repeats = F.filter("_marks", lambda m: ~m["is_first"] & ~F.array_contains(F.coalesce("_keep", F.array()), m["start"]))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, marks: pd.Series) -> pd.Series:
-        out = []
-        for text, ranges in zip(texts, marks):
-            lines, kept, at = text.split("\n"), [], 0
-            for start, n in sorted((r["start"], r["n_lines"]) for r in ranges):
-                kept += lines[at:start]
-                at = start + n
-            out.append("\n".join(kept + lines[at:]))
-        return pd.Series(out, dtype=object)
-
-    judged = judged.withColumn("_repeats", F.transform(F.coalesce(repeats, F.array()), lambda m: F.struct(m["start"], m["n_lines"])))
-    removed = F.aggregate("_repeats", F.lit(0), lambda total, m: total + m["n_lines"])
-    changed = judged.where(F.size("_repeats") > 0).withColumn("text", cut("text", "_repeats")).withColumn("n_lines_removed", removed)
+    @F.pandas_udf("text string, n_lines_removed int")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_lines(text, set(own.tolist())) for text, own in zip(texts, starts)],
+                            columns=["text", "n_lines_removed"])
+
+    judged = judged.withColumn("_repeats", F.transform(F.coalesce(repeats, F.array()), lambda m: m["start"]))
+    changed = (judged.where(F.size("_repeats") > 0).withColumn("_cut", cut("text", "_repeats"))
+               .withColumn("text", F.col("_cut.text")).withColumn("n_lines_removed", F.col("_cut.n_lines_removed")))
     same = judged.where(F.size("_repeats") == 0).withColumn("n_lines_removed", F.lit(0))
     kept_columns = [c for c in columns if c != "n_lines_removed"] + ["n_lines_removed"]
     return changed.select(*kept_columns).unionByName(same.select(*kept_columns))

@@ -1,26 +1,30 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from armfold.llm import lines
 
 
 def slow_dedup(rows):
-    """Keep a chunk only where its text occurs first."""
+    """Drop both lines of each pair that a dictionary of all earlier pairs holds."""
     first, out = {}, {}
     for doc_id, text in sorted(rows):
         own = text.split("\n")
-        kept = []
-        for start, n in lines.chunk_bounds(own):
-            chunk = own[start:start + n]
-            solid = sum(bool(line.strip()) for line in chunk)
-            if n < 2 or solid < 2 or first.setdefault("\n".join(chunk), (doc_id, start)) == (doc_id, start):
-                kept += chunk
-        out[doc_id] = "\n".join(kept)
+        gone = set()
+        for i, pair in enumerate(zip(own, own[1:])):
+            if not all(line.strip() for line in pair):
+                continue
+            owner, at = first.setdefault(pair, (doc_id, i))
+            if (owner, at) != (doc_id, i):
+                gone |= {i, i + 1} - ({at, at + 1} if owner == doc_id else set())
+        out[doc_id] = "\n".join(line for i, line in enumerate(own) if i not in gone)
     return out
 
 
-def test_repeats_are_removed_but_for_the_first(spark):
+@pytest.mark.parametrize("digest_bytes", [lines.DIGEST_BYTES, 1])
+def test_repeats_are_removed_but_for_the_first(spark, monkeypatch, digest_bytes):
+    monkeypatch.setattr(lines, "DIGEST_BYTES", digest_bytes)
     rng = random.Random(8)
     pool = ["", " "] + [f"line {i} é" for i in range(25)]
     passage = "\n".join(f"shared passage line {i}" for i in range(12))
@@ -35,9 +39,18 @@ def test_repeats_are_removed_but_for_the_first(spark):
     got = {r.doc_id: r for r in result.collect()}
     want = slow_dedup(rows)
     assert {i: r.text for i, r in got.items()} == want
+    assert all(r.n_lines_removed == rows[i][1].count("\n") - r.text.count("\n") for i, r in got.items() if r.text)
     assert sum("shared passage line 5" in r.text for r in got.values()) == 1
 
 
+@pytest.mark.parametrize("n_lines", [2, 3, 5])
+def test_short_passages_go_whatever_surrounds_them(spark, n_lines):
+    passage = [f"passage line {i}" for i in range(n_lines)]
+    rows = [(i, "\n".join([f"before {i}", *passage, f"after {i}"])) for i in range(30)]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"before {i}\nafter {i}" for i in range(1, 30)}
+
+
 def test_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(3, text), (3, text), (4, text), (None, None), (5, ""), (6, "single")]
