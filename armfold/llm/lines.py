@@ -20,13 +20,17 @@ DIGEST_BYTES = 16
 
 
 def text_lines(text: str) -> tuple[list[str], list[int]]:
-    """The lines of a text and the line numbers at which to cut around them."""
+    """The lines of a text that are not blank, and the line numbers at which to cut around them.
+
+    Blank lines go with the line before them, at the start of a text with the first one.
+    """
     lines = text.split("\n")
-    return lines, list(range(len(lines) + 1))
+    solid = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    return [lines[i] for i in solid], [0, *solid[1:], len(lines)]
 
 
 def line_pairs(docs: DataFrame) -> DataFrame:
-    """All pairs of neighbouring lines that are not blank: doc_id, text_hash, start, digest."""
+    """All pairs of neighbouring lines: doc_id, text_hash, start (counts lines with text), digest."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,7 +39,7 @@ def line_pairs(docs: DataFrame) -> DataFrame:
             for doc_id, text_hash, text in batch.itertuples(index=False, name=None):
                 lines, _ = text_lines(text or "")
                 rows += [(doc_id, text_hash, start, xxhash.xxh3_128_digest(f"{line}\n{after}")[:DIGEST_BYTES])
-                         for start, (line, after) in enumerate(zip(lines, lines[1:])) if line.strip() and after.strip()]
+                         for start, (line, after) in enumerate(zip(lines, lines[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "digest"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
@@ -90,7 +94,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove each line that lies in a passage of two or more lines which also stands earlier.
 
     Earlier is a smaller doc_id (a missing one comes first) or an earlier line of the same text.
-    Passages are judged on the input, so each line stays at least where it occurs first.  All rows and columns stay; ``text``
+    Passages are judged on the input, so each line stays at least where it occurs first.  Blank
+    lines do not count; they go with the line before them.  All rows and columns stay; ``text``
     is replaced and ``n_lines_removed`` added (replaced if it exists).  A document made of
     nothing but repeats is left with an empty text.  Null texts stay null.
     """

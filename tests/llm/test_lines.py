@@ -11,14 +11,18 @@ def slow_dedup(rows):
     first, out = {}, {}
     for doc_id, text in sorted(rows):
         own = text.split("\n")
+        solid = [line for line in own if line.strip()]
         gone = set()
-        for i, pair in enumerate(zip(own, own[1:])):
-            if not all(line.strip() for line in pair):
-                continue
+        for i, pair in enumerate(zip(solid, solid[1:])):
             owner, at = first.setdefault(pair, (doc_id, i))
             if (owner, at) != (doc_id, i):
                 gone |= {i, i + 1} - ({at, at + 1} if owner == doc_id else set())
-        out[doc_id] = "\n".join(line for i, line in enumerate(own) if i not in gone)
+        kept, passed = [], 0
+        for line in own:
+            passed += bool(line.strip())
+            if max(passed - 1, 0) not in gone:
+                kept.append(line)
+        out[doc_id] = "\n".join(kept)
     return out
 
 
@@ -51,6 +55,14 @@ def test_short_passages_go_whatever_surrounds_them(spark, n_lines):
     assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"before {i}\nafter {i}" for i in range(1, 30)}
 
 
+def test_copies_with_blank_lines_between_paragraphs_go_entirely(spark):
+    copied = "\n\n".join(f"paragraph {i}" for i in range(20)) + "\n"
+    rows = [(1, copied), (2, "\n" + copied), (3, f"own start\n\n{copied}\nown end")]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines_removed) for r in got} == {
+        1: (copied, 0), 2: ("", 41), 3: ("own start\n\nown end", 40)}
+
+
 def test_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(3, text), (3, text), (4, text), (None, None), (5, ""), (6, "single")]
