@@ -7,7 +7,8 @@ smallest hash, and windows in a row with one anchor form a string.  Only strings
 same anchor can share a window.  Strings that repeat as a whole need no more than their
 first place.  The different strings of an anchor, those at the edges of repeated passages,
 go to one task, where Burrows-Wheeler transforms of shards are merged and repeated
-intervals tell which windows occur again.
+intervals tell which windows occur again.  An anchor with very many different strings is
+dealt over several tasks, and the first places that these find are compared afterwards.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ SLICE = 1 << 16
 SHARD_BYTES = 1 << 16
 SHARDS_PER_MERGE = 8
 HOT_STRINGS = 20_000
+STRINGS_AT_ONCE = 500
 BITS = 7
 MASK = (1 << BITS) - 1
 STEP = 9
 BASE = int(GOLDEN) | 1
 
 
-def anchored_runs(texts: list[bytes], seed: int = 0) -> tuple[np.ndarray, ...]:
+def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut the windows of each text into runs with one anchor.
 
     Returns arrays: text, first window, how far the anchor lies behind it, number of windows,
@@ -48,7 +50,7 @@ def anchored_runs(texts: list[bytes], seed: int = 0) -> tuple[np.ndarray, ...]:
     n = len(data) - LENGTH + 1
     if n <= 0:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
-    value = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN + np.uint64(seed))[data]
+    value = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN)[data]
     hashes, span, factor = value, 1, BASE
     while span < ANCHOR:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
@@ -120,11 +122,10 @@ def runs_of(docs: DataFrame) -> DataFrame:
 
 
 def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Fetch the bytes of runs: key, doc, start, behind (where the anchor lies) and string.
+    """Fetch the bytes of runs: key, doc, start, behind (where the anchor lies), is_part and string.
 
-    ``edges`` has doc, place, anchor and is_hot.  The runs of an anchor with very many
-    different strings are cut once more by anchors under other hashes, so that its windows
-    spread over many keys.
+    ``edges`` has doc, place, anchor and parts.  Where an anchor has several parts, each
+    gets a key of its own and a share of the runs.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,17 +136,15 @@ def string_bytes(docs: DataFrame, edges: DataFrame) -> DataFrame:
                 for run in places:
                     place = run["place"]
                     start, behind, count = place >> 2 * BITS, place >> BITS & MASK, place & MASK
-                    pieces = [(run["anchor"], start, behind, data[start:start + count + LENGTH - 1])]
-                    for seed in (1, 2) if run["is_hot"] else ():
-                        pieces = [(hash((key, int(anchor))), at + int(first), int(shift), piece[first:first + n + LENGTH - 1])
-                                  for key, at, _, piece in pieces
-                                  for _, first, shift, n, anchor, _ in zip(*anchored_runs([piece], seed))]
-                    found += [(key, doc, at, shift, piece) for key, at, shift, piece in pieces]
-            yield pd.DataFrame(found, columns=["key", "doc", "start", "behind", "string"])
-
-    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("place", "anchor", "is_hot")).alias("places"))
+                    found.append((run["key"], doc, start, behind, run["is_part"], data[start:start + count + LENGTH - 1]))
+            yield pd.DataFrame(found, columns=["key", "doc", "start", "behind", "is_part", "string"])
+
+    is_part = F.col("parts") > 1
+    part = F.pmod(F.xxhash64("doc", "place"), F.col("parts"))
+    key = F.when(is_part, F.xxhash64("anchor", part)).otherwise(F.col("anchor"))
+    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("place", key.alias("key"), is_part.alias("is_part"))).alias("places"))
     return docs.join(wanted, "doc").select("doc", "text", "places").mapInPandas(
-        fetch, "key long, doc long, start long, behind int, string binary")
+        fetch, "key long, doc long, start long, behind int, is_part boolean, string binary")
 
 
 def may_share_windows(strings: pd.DataFrame) -> pd.DataFrame:
@@ -194,11 +193,36 @@ def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[later], "start": start[later], "n": np.ones(len(later), dtype=np.int64)})
 
 
+def windows_of_parts(strings: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Later windows of these strings, and the bytes of all others: doc, start, n, window.
+
+    The others come first here, but may start earlier in another part.
+    """
+    later = later_windows(strings)
+    yield later.assign(window=None)
+    known = set(zip(later["doc"].tolist(), later["start"].tolist()))
+    for at in range(0, len(strings), STRINGS_AT_ONCE):
+        some = strings.iloc[at:at + STRINGS_AT_ONCE]
+        yield pd.DataFrame([(doc, start + i, 1, string[i:i + LENGTH])
+                            for doc, start, string in zip(some["doc"].tolist(), some["start"].tolist(), some["string"])
+                            for i in range(len(string) - LENGTH + 1) if (doc, start + i) not in known],
+                           columns=["doc", "start", "n", "window"])
+
+
 def edge_windows(strings: DataFrame) -> DataFrame:
-    """Find later windows among the strings of each key, several keys at a time."""
+    """Find later windows among the strings of each key, several keys at a time: doc, start, n, window.
+
+    ``window`` is null, but for the first places within a part of an anchor (see ``windows_of_parts``).
+    """
     most = SHARD_BYTES * SHARDS_PER_MERGE
     partitions = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def search(found: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        is_part = found["is_part"].to_numpy(dtype=bool)
+        yield later_windows(found[~is_part].reset_index(drop=True)).assign(window=None)
+        if is_part.any():
+            yield from windows_of_parts(found[is_part].reset_index(drop=True))
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
@@ -206,12 +230,20 @@ def edge_windows(strings: DataFrame) -> DataFrame:
             if held["string"].str.len().sum() >= most:
                 whole = held["key"] != held["key"].iat[-1]
                 if whole.any():
-                    yield later_windows(held[whole].reset_index(drop=True))
+                    yield from search(held[whole])
                     held = held[~whole].reset_index(drop=True)
         if held is not None and len(held):
-            yield later_windows(held)
+            yield from search(held)
+
+    return strings.repartition(partitions, "key").sortWithinPartitions("key").mapInPandas(
+        merge, "doc long, start long, n long, window binary")
+
 
-    return strings.repartition(partitions, "key").sortWithinPartitions("key").mapInPandas(merge, "doc long, start long, n long")
+def later_in_other_parts(windows: DataFrame) -> DataFrame:
+    """Of the first places that the parts found for equal windows, all but the very first: doc, start, n."""
+    places = F.sort_array(F.collect_set(F.struct("doc", "start", "n")))
+    return (windows.groupBy("window").agg(places.alias("places")).where("size(places) > 1")
+            .select(F.explode(F.expr("slice(places, 2, size(places) - 1)")).alias("place")).select("place.*"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -229,8 +261,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
              .select("doc", F.shiftright("place", 2 * BITS).alias("start"), F.col("place").bitwiseAND(MASK).alias("n")))
     mixed_anchors = firsts.groupBy("anchor").agg(F.count("*").alias("strings")).where("strings > 1")
     edges = firsts.join(mixed_anchors, "anchor").select("first.doc", "first.place", "anchor",
-                                                        (F.col("strings") > HOT_STRINGS).alias("is_hot"))
-    return again.union(edge_windows(string_bytes(docs, edges)))
+                                                        F.ceil(F.col("strings") / HOT_STRINGS).alias("parts"))
+    windows = stored(again.withColumn("window", F.lit(None).cast("binary")).union(edge_windows(string_bytes(docs, edges))),
+                     "repeated-windows")
+    return (windows.where("window is null").drop("window")
+            .union(later_in_other_parts(windows.where("window is not null"))))
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -46,6 +46,23 @@ def test_bytes_left_match_brute_force(spark, monkeypatch, hot):
     assert len(got) == len(rows)
 
 
+def test_strings_around_one_common_passage_are_dealt_out(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    rows = [(i, f"{rng.random()} {passage}{rng.choice('xyz')}{rng.random()}" + "end" * 40) for i in range(400)]
+    most, search = [], substrings.edge_windows
+
+    def watched(strings):
+        most.append(max(r["count"] for r in strings.groupBy("key").count().collect()))
+        return search(strings)
+
+    monkeypatch.setattr(substrings, "HOT_STRINGS", 40)
+    monkeypatch.setattr(substrings, "edge_windows", watched)
+    got = substrings.without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == slow_dedup(rows)
+    assert max(most) < 100
+
+
 def test_merged_intervals_match_plain_comparison():
     rng = random.Random(3)
     for depth in (2, 4, 6) * 30:
