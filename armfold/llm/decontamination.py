@@ -8,7 +8,8 @@ own random functions and samples a few places of the walk as a key; windows and
 share a key are candidates, and candidates are settled by exact edit distance.
 
 Windows are only walked if they hold enough of an item's runs of three words: with few
-edits some runs must survive, so nothing is lost by it.
+edits some runs must survive, so nothing is lost by it.  Items of fewer than five words allow
+no edits and are looked up as they are.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from armfold.llm.common import read_table, row_slices
 from armfold.llm.words import GOLDEN, mixed, words_of
 
 EDIT_SHARE = 0.2
-LEAST_ITEM_WORDS = 5
+LEAST_WALKED_WORDS = 5
 SAMPLES = 2
 AGREEMENT = 0.4
 TARGET_RECALL = 0.99
@@ -52,6 +53,15 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-2] + words[1:-1] * np.uint64(3) + words[2:] * GOLDEN)
 
 
+def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each sequence of ``size`` words, by its first word."""
+    n = max(0, len(words) - size + 1)
+    hashes = np.zeros(n, dtype=np.uint64)
+    for k in range(size):
+        hashes = mixed(hashes * GOLDEN + words[k:k + n])
+    return hashes
+
+
 class Walk:
     """The random functions of one repetition for windows of about ``length`` words.
 
@@ -104,22 +114,29 @@ class ItemIndex:
     """Benchmark items of one block with their keys by length class."""
 
     def __init__(self, ids: list, texts: list[str | None]):
-        found = words_of(texts)
+        found = words_of(texts, by_character=True)
         stops = np.cumsum(found.counts)
-        usable = np.flatnonzero(found.counts >= LEAST_ITEM_WORDS)
+        usable = np.flatnonzero(found.counts)
         self.words, self.ids = found.hashes, [ids[i] for i in usable]
         self.starts, self.stops = (stops - found.counts)[usable], stops[usable]
         self.sizes = found.counts[usable]
         self.edits = np.array([allowed_edits(int(n)) for n in self.sizes], dtype=np.int64)
-        runs = [run_hashes(self.words[a:b]) for a, b in zip(self.starts, self.stops)]
+        walked = self.sizes >= LEAST_WALKED_WORDS
+        runs = [run_hashes(self.words[a:b]) for a, b in zip(self.starts[walked], self.stops[walked])]
         self.runs = np.unique(np.concatenate(runs)) if runs else np.zeros(0, np.uint64)
         self.seen = np.zeros(1 << 20, dtype=bool)
         self.seen[self.runs >> np.uint64(44)] = True
+        self.short = []
+        for size in np.unique(self.sizes[~walked]).tolist():
+            items = np.flatnonzero(self.sizes == size)
+            keys = np.concatenate([sequence_hashes(self.words[a:a + size], size) for a in self.starts[items]])
+            order = np.argsort(keys)
+            self.short.append((size, keys[order], items[order]))
         self.classes = []
-        if len(self.sizes):
+        if walked.any():
             place = np.floor(np.log(self.sizes) / np.log(CLASS_RATIO))
-            for c in np.unique(place):
-                items = np.flatnonzero(place == c)
+            for c in np.unique(place[walked]):
+                items = np.flatnonzero(walked & (place == c))
                 walks = [Walk(int(self.sizes[items].min()), r) for r in range(repetitions())]
                 self.classes.append((items, [self._sorted_keys(items, walk) for walk in walks]))
 
@@ -130,12 +147,14 @@ class ItemIndex:
 
     def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, last word) of each item found in each text, at its best match."""
-        if not self.classes:
+        if not len(self.sizes):
             return
         for first, last in row_slices(texts, SLICE_CHARS):
-            found = words_of(texts[first:last])
+            found = words_of(texts[first:last], by_character=True)
             words, stops = found.hashes, np.cumsum(found.counts)
-            if len(words) < 3:
+            for row, item, stop in self._short_items(words, stops):
+                yield first + row, item, 0, int(stop - (stops[row] - found.counts[row]))
+            if len(words) < 3 or not self.classes:
                 continue
             runs = run_hashes(words)
             known = np.zeros(len(words) + 1, dtype=np.int64)
@@ -151,6 +170,21 @@ class ItemIndex:
                 if edits <= self.edits[item]:
                     yield first + row, item, edits, int(begin + at - (stops[row] - found.counts[row]))
 
+    def _short_items(self, words: np.ndarray, stops: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, end) of the first place where each text holds a short item word for word."""
+        for size, keys, items in self.short:
+            hashes = sequence_hashes(words, size)
+            low = np.searchsorted(keys, hashes, side="left")
+            at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == hashes)
+            row = np.searchsorted(stops, at, side="right")
+            whole = at + size <= stops[row]
+            at, row = at[whole], row[whole]
+            _, new = np.unique(row * len(keys) + low[at], return_index=True)
+            for k in new.tolist():
+                same = np.searchsorted(keys, hashes[at[k]], side="right")
+                for item in items[low[at[k]]:same].tolist():
+                    yield int(row[k]), item, int(at[k]) + size
+
     def _candidates(self, words: np.ndarray, stops: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first window, last window) for texts and items that share a key."""
         rows, items_found, windows = [], [], []
@@ -187,7 +221,8 @@ def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
     for item_id, text in items.select("item_id", "text").where("text is not null").toLocalIterator():
         ids.append(item_id)
         texts.append(text)
-        size += text.count(" ") + 1
+        # Characters of scripts without spaces take three bytes and are words of their own.
+        size += text.count(" ") + 1 + (len(text.encode()) - len(text)) // 2
         if size >= BLOCK_WORDS:
             yield ItemIndex(ids, texts)
             ids, texts, size = [], [], 0
@@ -200,8 +235,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has item_id and text.  An item is contained if some stretch of the document is at
     most a fifth of the item's words away in word edits; ``last_word`` counts the document's
-    words up to the end of the best such stretch.  Items of fewer than five words are no
-    evidence and are left out, as are null texts.  Repeated rows give repeated results.
+    words up to the end of the best such stretch.  Items of fewer than six words must occur word
+    for word.  In scripts without spaces each character counts as a word.  Null texts and items
+    without words are left out.  Repeated rows give repeated results.
     """
     kinds = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
              f"item_id {items.schema['item_id'].dataType.simpleString()}, n_words int, edits int, last_word int")

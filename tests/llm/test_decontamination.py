@@ -63,11 +63,25 @@ def test_leaks_match_brute_force(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(400)) - {i for i, _ in got}
 
 
+def test_scripts_without_spaces_and_short_items(spark):
+    # These questions and texts are made up for the test.
+    items = ["水在标准大气压下的沸点是多少摄氏度？请选择正确答案。", "日本で一番高い山は何ですか。", "ประเทศไทยมีกี่จังหวัด", "Who wrote Hamlet?", "水的沸点", "𠀀𠀁"]
+    docs = ["前言。水在标准大气压下，沸点是多少摄氏度？请选择正确答案！后记", "質問「日本で一番高い山は何ですか」と聞いた。", "ถามว่าประเทศไทยมีกี่จังหวัดครับ",
+            "They asked: who wrote Hamlet? Nobody knew.", "who wrote the play Hamlet", "他问水的沸点。", "水的，高沸点", "字𠀀𠀁字", "who wrote", "hamlet"]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.n_words, r.edits, r.last_word) for r in dc.find_leaks(frame, bench).collect()}
+    assert found == {(0, 0): (24, 1, 25), (1, 1): (13, 0, 15), (2, 2): (21, 0, 27), (3, 3): (3, 0, 5), (5, 4): (4, 0, 6), (7, 5): (2, 0, 3)}
+    assert {r.doc_id for r in dc.without_leaks(frame, bench).collect()} == {4, 6, 8, 9}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven"
     docs = spark.createDataFrame([(None, item), (1, None), (2, ""), (3, "one two"), (3, item), (3, item)], "doc_id long, text string")
     bench = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "one two")], "item_id long, text string")
-    assert sorted(str(r.doc_id) for r in dc.find_leaks(docs, bench).collect()) == ["3", "3", "None"]
-    assert dc.without_leaks(docs, bench).count() == 3
+    assert sorted((str(r.doc_id), r.item_id) for r in dc.find_leaks(docs, bench).collect()) == [
+        ("3", 1), ("3", 1), ("3", 4), ("3", 4), ("3", 4), ("None", 1), ("None", 4)]
+    assert dc.without_leaks(docs, bench.where("item_id <> 4")).count() == 3
+    assert dc.without_leaks(docs, bench).count() == 2
     assert dc.find_leaks(docs, bench.where("false")).count() == 0
     assert dc.without_leaks(docs.where("false"), bench).count() == 0
