@@ -1,11 +1,11 @@
 """Quality scores from two classifiers that teach each other.
 
-One classifier sees only what a text says, the other only how the page looks from outside:
-its source, language, recorded length and line layout.  Each round, every document that one
+One classifier sees only what a text says, the other only what is recorded about its page:
+source, language and length.  Each round, every document that one
 of them is sure about becomes a training example for the other.  Both are naive Bayes
 models over binned features, so training is nothing but counting, and a round is one
-aggregation over all documents.  A last model, fitted on labelled documents, calibrates and
-combines the two.
+aggregation over all documents.  A last model calibrates and combines the two.  It is fitted on
+labelled documents, each judged by counts that leave this document out, as new ones will be.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PSEUDO_WEIGHT = 0.5
 MAX_LABELLED = 50_000
 KEEP_SCORE = 0.5
 SLICE_CHARS = 1 << 21
-TEXT_FEATURES, PAGE_FEATURES = 9, 6
+TEXT_FEATURES, PAGE_FEATURES = 9, 3
 
 
 def log_bin(values: np.ndarray, least: float, most: float) -> np.ndarray:
@@ -69,17 +69,11 @@ def text_bins(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def page_bins(pages: pd.DataFrame) -> np.ndarray:
-    """Binned metadata features: source, language, recorded length and line layout."""
-    named = [np.array([crc32(str(v).encode()) % BINS if v is not None else 0 for v in pages[c]], dtype=np.uint8)
-             for c in ("source", "lang")]
-    lines = [(text or "").split("\n") for text in pages["text"]]
-    n_lines = np.array([len(ls) for ls in lines], dtype=float)
-    longest = np.array([max(map(len, ls)) + 1 for ls in lines], dtype=float)
-    distinct = np.array([len(set(ls)) for ls in lines])
-    n_chars = pages["n_chars"].fillna(0).to_numpy(dtype=float) + 1
-    return np.stack([*named, log_bin(n_chars, 1, 1e6), log_bin(n_lines, 1, 1e4), log_bin(longest, 1, 1e6),
-                     log_bin(1.001 - distinct / n_lines, 1e-3, 1.0)], axis=1) if len(pages) else np.zeros((0, PAGE_FEATURES), np.uint8)
+def page_bins(source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> np.ndarray:
+    """Binned metadata features: source, language and recorded length."""
+    named = [np.array([crc32(str(v).encode()) % BINS if v is not None else 0 for v in column], dtype=np.uint8)
+             for column in (source, lang)]
+    return np.stack([*named, log_bin(n_chars.fillna(0).to_numpy(dtype=float) + 1, 1, 1e6)], axis=1)
 
 
 def table_of(bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -98,6 +92,15 @@ def log_odds(counts: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return np.log(n[1] / n[0]) + each[np.arange(width), bins].sum(axis=1) / np.sqrt(width)
 
 
+def log_odds_without(counts: np.ndarray, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The log odds of rows that ``counts`` include, each as if its own row had not been counted."""
+    own = np.stack([labels == 0, labels == 1]).astype(float)
+    width = bins.shape[1]
+    n = counts[:, 0].sum(axis=1)[:, None] - own
+    each = (counts[:, np.arange(width), bins] + 0.5 - own[:, :, None]) / (n + 0.5 * BINS)[:, :, None]
+    return np.log((n[1] + 1) / (n[0] + 1)) + np.log(each[1] / each[0]).sum(axis=1) / np.sqrt(width)
+
+
 class QualityModel:
     """Counts of both views and the model that combines their log odds."""
 
@@ -113,9 +116,8 @@ def binned_documents(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("text_bins binary, page_bins binary")
     def bins(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
-        pages = pd.DataFrame({"text": text, "source": source, "lang": lang, "n_chars": n_chars})
         return pd.DataFrame({"text_bins": [b.tobytes() for b in text_bins(list(text))],
-                             "page_bins": [b.tobytes() for b in page_bins(pages)]})
+                             "page_bins": [b.tobytes() for b in page_bins(source, lang, n_chars)]})
 
     return docs.select("doc_id", bins("text", F.col("source").cast("string"), F.col("lang").cast("string"),
                                       F.col("n_chars").cast("double")).alias("bins")).select("doc_id", "bins.*")
@@ -167,7 +169,8 @@ def train_quality(features: DataFrame, labels: DataFrame, max_labelled: int = MA
     for _ in range(rounds if len(set(label)) == 2 else 0):
         more_text, more_page = exchanged_counts(features, text, page)
         text, page = joined(first_text, more_text), joined(first_page, more_page)
-    judge = fit_logistic(np.c_[log_odds(text, own), log_odds(page, other)], label.astype(float))
+    unseen = np.c_[log_odds_without(text, own, label), log_odds_without(page, other, label)]
+    judge = fit_logistic(unseen, label.astype(float))
     return QualityModel(text, page, judge)
 
 
@@ -206,8 +209,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def keep(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
-        pages = pd.DataFrame({"text": text, "source": source, "lang": lang, "n_chars": n_chars})
-        return pd.Series(model.score(text_bins(list(text)), page_bins(pages)) >= KEEP_SCORE)
+        return pd.Series(model.score(text_bins(list(text)), page_bins(source, lang, n_chars)) >= KEEP_SCORE)
 
     return docs.where(keep("text", F.col("source").cast("string"), F.col("lang").cast("string"),
                            F.col("n_chars").cast("double")))
