@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armfold.operators.joins import join_per_key
 from armfold.sources.records import OK, decode_event_records, one_per_seq
 
 DRAW = "draw"
@@ -82,11 +83,9 @@ def key_by_arm(deltas: DataFrame) -> DataFrame:
     """Each delta with its ``arm_key`` and the event count of its (issue, label).
 
     The count is a partially aggregated group-by joined back on the arm, so a
-    hot arm is counted in parallel; the join is planned adaptively (broadcast
-    when the per-arm counts are measured small, a skew-split sort-merge join
-    otherwise).
+    hot arm is counted in parallel, and the join deals its rows over several tasks.
     """
     counts = deltas.groupBy("issue", "label").agg(F.count("*").alias("arm_events"))
-    return (deltas.join(counts, ["issue", "label"])
+    return (join_per_key(deltas, counts, ["issue", "label"])
             .select("seq", "issue", "label", arm_key(F.col("issue"), F.col("label")).alias("arm_key"),
                     "arm_events"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armfold.operators.events import DRAW, REWARD, delta_columns
+from armfold.operators.events import DRAW, REWARD
 from armfold.operators.ordering import with_exclusive_prefix_sum
 
+ARM = ["issue", "label"]
 DEFAULT_CHUNK = 100_000
 
 
@@ -49,23 +50,34 @@ def replay_messages(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     ``seq`` is the 1-based position in the global (totals_id, k) order: the
     totals of earlier rows (a distributed prefix sum) plus ``k``.
     """
-    events = _positioned_events(totals, chunk)
+    sized = (totals.withColumn("_total", F.col("draws") + F.col("rewards"))
+             .where(F.col("_total") > 0).select("totals_id", "_total"))
+    offsets = with_exclusive_prefix_sum(sized, "totals_id", "_total", "_offset").drop("_total")
+    events = expand_counts(totals, chunk).join(offsets, "totals_id").withColumn("seq", F.col("_offset") + F.col("k"))
     return events.select("seq", F.col("issue").alias("key"),
                          event_message(F.col("action"), F.col("issue"), F.col("label")).alias("value"),
                          "totals_id")
 
 
-def _positioned_events(totals: DataFrame, chunk: int) -> DataFrame:
-    sized = (totals.withColumn("_total", F.col("draws") + F.col("rewards"))
-             .where(F.col("_total") > 0).select("totals_id", "_total"))
-    offsets = with_exclusive_prefix_sum(sized, "totals_id", "_total", "_offset").drop("_total")
-    return expand_counts(totals, chunk).join(offsets, "totals_id").withColumn("seq", F.col("_offset") + F.col("k"))
-
+def totals_summaries(totals: DataFrame) -> DataFrame:
+    """Each row's events, all draws and then all rewards, as one segment summary of the fold.
 
-def replay_deltas(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """The expanded events as weight changes at negative positions, before any log's own."""
-    events = _positioned_events(totals, chunk)
-    return events.select((F.col("seq") - F.lit(1 << 52)).alias("seq"), "issue", "label", *delta_columns(F.col("action")))
+    They take blocks before any of a log's own, in ``totals_id`` order.  Counts below 1 give no
+    events.  The running sums need no expansion: alpha's stay at 0 and then rise, beta's rise to
+    the number of draws and then fall.
+    """
+    d, r = (F.greatest(F.col(c), F.lit(0)) for c in ("draws", "rewards"))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = totals.select("totals_id", *ARM, d.cast("long").alias("d"), r.cast("long").alias("r")).where("d + r > 0")
+    d, r = F.col("d"), F.col("r")
+    lowest_beta = F.when(r > 0, d - r)           # where the fall ends
+    return rows.select(
+        *ARM, (F.col("totals_id") - F.lit(1 << 62)).alias("block"), (d + r).alias("c"), F.lit(None).cast("long").alias("last_seq"),
+        r.alias("ta"), (d - r).alias("tb"),
+        F.when(d > 0, zero).otherwise(one).alias("mia"),
+        F.least(F.when(d > 0, one), lowest_beta).alias("mib"),
+        F.when(d > 1, zero).when(d + r > 1, F.when(d == 1, one).otherwise(one * 2)).alias("m1a"),
+        F.when(d + r > 1, F.least(F.when(d > 1, one * 2), lowest_beta)).alias("m1b"))
 
 
 def arm_event_totals(events: DataFrame) -> DataFrame:

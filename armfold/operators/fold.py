@@ -15,9 +15,8 @@ ends at ``T[k] + max(x0, 1 - min(T[1..k]))`` with ``T`` the running sum of the
 new changes.  Both need only running sums and running minima, which windows give.
 
 Skew: one arm may hold a third of the log, and a window puts a partition in one
-task.  The log is therefore cut into *blocks* of ``rows_per_block`` consecutive
-positions, and every
-(issue, label, block) segment is scanned in parallel.  A segment is summarised
+task.  The log is therefore cut into *blocks* of consecutive positions with about
+equally many records, and every (issue, label, block) segment is scanned in parallel.  A segment is summarised
 by its row count, sum and minimum running sum; per arm, a window over those
 small summary rows (at most one per block) gives each segment's offset and the
 minimum of everything before it, which is all a row needs to finish its value.
@@ -33,26 +32,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
+from armfold.operators.blocks import Blocks, even_blocks
 
 ARM = ["issue", "label"]
 SEGMENT = ["issue", "label", "block"]
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
-def block_of(position: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """The block that a log position lies in.
-
-    A position belongs to one record, so a block of ``rows_per_block`` positions holds no
-    more records than that, copies aside, wherever the log jumps ahead or grows dense.
-    """
-    return F.coalesce(F.floor(F.col(position) / F.lit(rows_per_block)).cast("long"), F.lit(0).cast("long"))
-
-
-def _segment_scan(deltas: DataFrame, rows_per_block: int) -> DataFrame:
+def _segment_scan(deltas: DataFrame, blocks: Blocks | None) -> DataFrame:
     """Per-row running sums and minima inside each (issue, label, block) segment."""
     in_seq = Window.partitionBy(*SEGMENT).orderBy("seq")
     running = in_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = deltas.withColumn("block", block_of("seq", rows_per_block))
+    x = deltas.withColumn("block", (blocks or even_blocks(deltas)).of("seq"))
     prev = F.lag("seq").over(in_seq)
     x = x.withColumn("_prev", prev).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("seq"))).drop("_prev")
@@ -68,20 +58,31 @@ def _segment_scan(deltas: DataFrame, rows_per_block: int) -> DataFrame:
                     F.min(F.when(later, F.col("sb"))).over(running).alias("m1b"))
 
 
-def _segments(scan: DataFrame, start: DataFrame | None) -> DataFrame:
-    """One row per segment with its offsets and the minimum of everything before it.
+def _summarised(scan: DataFrame) -> DataFrame:
+    later = F.col("r") > 1
+    return scan.groupBy(*SEGMENT).agg(
+        F.count("*").alias("c"), F.max("seq").alias("last_seq"),
+        F.sum("d_alpha").alias("ta"), F.sum("d_beta").alias("tb"),
+        F.min("sa").alias("mia"), F.min("sb").alias("mib"),
+        F.min(F.when(later, F.col("sa"))).alias("m1a"), F.min(F.when(later, F.col("sb"))).alias("m1b"))
+
+
+def segment_summaries(deltas: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """What each segment adds to its arm, whatever came before: ``issue, label, block`` and
+
+    ``c`` events up to position ``last_seq``, the sums ``ta, tb`` of their changes, the least
+    running sums ``mia, mib``, and ``m1a, m1b``, the same without the segment's first event.
+    Summaries of blocks in order can be stored, put together and folded later.
+    """
+    return _summarised(_segment_scan(deltas, blocks))
+
+
+def _placed(seg: DataFrame, start: DataFrame | None) -> DataFrame:
+    """Segment summaries with their offsets and the minimum of everything before them.
 
     ``start`` (optional) holds ``issue, label, a0, b0, n0``: arms that continue
     from saved weights.  It joins the small segment table, never the rows.
     """
-    seg = scan.groupBy(*SEGMENT).agg(
-        F.count("*").alias("c"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.sum("d_alpha").alias("ta"), F.sum("d_beta").alias("tb"),
-        F.min("sa").alias("mia"), F.min("sb").alias("mib"),
-        F.min(F.when(F.col("r") > 1, F.col("sa"))).alias("m1a"),
-        F.min(F.when(F.col("r") > 1, F.col("sb"))).alias("m1b"))
     if start is not None:
         seg = seg.join(start.select(*ARM, "a0", "b0", "n0"), ARM, "left")
     else:
@@ -110,16 +111,9 @@ def _weight(total: Column, minimum: Column, base: Column) -> Column:
     return total + F.greatest(F.coalesce(base, F.lit(0)), F.lit(1) - minimum)
 
 
-def fold_weights(deltas: DataFrame, start: DataFrame | None = None,
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, with_start: bool = False) -> DataFrame:
-    """Final weights per arm: ``issue, label, n, last_seq, alpha, beta``, and ``n0`` if asked for.
-
-    ``deltas``: ``seq, issue, label, d_alpha, d_beta`` (copies allowed).
-    ``start``: optional ``issue, label, a0, b0, n0`` to continue from; arms in
-    ``start`` without new changes are not returned.
-    """
-    seg = _segments(_segment_scan(deltas, rows_per_block), start)
-    arms = seg.groupBy(*ARM).agg(
+def folded(summaries: DataFrame, start: DataFrame | None = None, with_start: bool = False) -> DataFrame:
+    """Final weights per arm from segment summaries; see :func:`fold_weights`."""
+    arms = _placed(summaries, start).groupBy(*ARM).agg(
         F.sum("c").alias("c"), F.max("last_seq").alias("last_seq"),
         F.sum("ta").alias("ta"), F.sum("tb").alias("tb"),
         F.min("ga").alias("ga"), F.min("gb").alias("gb"),
@@ -133,17 +127,30 @@ def fold_weights(deltas: DataFrame, start: DataFrame | None = None,
         *(["n0"] if with_start else []))
 
 
+def fold_weights(deltas: DataFrame, start: DataFrame | None = None,
+                 blocks: Blocks | None = None, with_start: bool = False) -> DataFrame:
+    """Final weights per arm: ``issue, label, n, last_seq, alpha, beta``, and ``n0`` if asked for.
+
+    ``deltas``: ``seq, issue, label, d_alpha, d_beta`` (copies allowed).
+    ``start``: optional ``issue, label, a0, b0, n0`` to continue from; arms in
+    ``start`` without new changes are not returned.
+    ``blocks``: how the log is cut; worked out from ``deltas`` if not given, which reads them
+    once more.
+    """
+    return folded(segment_summaries(deltas, blocks), start, with_start)
+
+
 def fold_changelog(deltas: DataFrame, start: DataFrame | None = None,
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   blocks: Blocks | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """The arm's weights after each of its events: ``issue, label, seq, n, alpha, beta``.
 
     Same inputs as :func:`fold_weights`; ``keep`` names extra delta columns to
     carry through.
     """
-    scan = _segment_scan(deltas, rows_per_block)
-    seg = _segments(scan, start).select(*SEGMENT, "segno", "off_a", "off_b", "off_n",
-                                        "pma", "pmb", "a0", "b0", "n0")
+    scan = _segment_scan(deltas, blocks)
+    seg = _placed(_summarised(scan), start).select(*SEGMENT, "segno", "off_a", "off_b", "off_n",
+                                                       "pma", "pmb", "a0", "b0", "n0")
     rows = scan.join(seg, SEGMENT)
     whole = F.col("a0").isNotNull() | (F.col("segno") > 1)
     min_a = F.least(F.col("pma"), F.col("off_a") + F.when(whole, F.col("mia")).otherwise(F.col("m1a")))

@@ -4,7 +4,7 @@ A global running sum (``Window.orderBy`` without a partition) moves every row to
 one partition.  Here the ordering column is cut into blocks (as in the fold):
 each block is summed in parallel, a window over the few block totals gives
 each block's starting offset, and rows finish their position inside their own
-block.
+block.  Where no ``blocks`` are given they are worked out from the frame itself.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from armfold.operators.fold import block_of
+from armfold.operators.blocks import Blocks, even_blocks
 
 
 def with_exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, out: str,
-                              rows_per_block: int = 1_000_000) -> DataFrame:
+                              blocks: Blocks | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight_col`` over all rows before this one in
     ``order_col`` order (``order_col`` must be unique, bigint)."""
-    blocked = _blocked(df, order_col, rows_per_block)
+    blocked = _blocked(df, order_col, blocks)
     totals = blocked.groupBy("_blk").agg(F.sum(weight_col).alias("_bt"))
     offsets = totals.select(
         "_blk",
@@ -32,12 +32,12 @@ def with_exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, ou
             .drop("_blk", "_boff", "_loff"))
 
 
-def _blocked(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
-    return df.withColumn("_blk", block_of(order_col, rows_per_block))
+def _blocked(df: DataFrame, order_col: str, blocks: Blocks | None) -> DataFrame:
+    return df.withColumn("_blk", (blocks or even_blocks(df, position=order_col)).of(order_col))
 
 
 def with_previous(df: DataFrame, partition: list[str], order_col: str, cols: list[str],
-                  prefix: str = "prev_", rows_per_block: int = 1_000_000) -> DataFrame:
+                  prefix: str = "prev_", blocks: Blocks | None = None) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the values of the previous row of
     the same ``partition`` group in ``order_col`` order (null for the first).
 
@@ -45,7 +45,7 @@ def with_previous(df: DataFrame, partition: list[str], order_col: str, cols: lis
     block takes the last row of the group's previous non-empty block, found with
     a window over one summary row per block.
     """
-    b = _blocked(df, order_col, rows_per_block)
+    b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
     within = Window.partitionBy(*seg).orderBy(order_col)
     tracked = [order_col] + [c for c in cols if c != order_col]
@@ -65,10 +65,10 @@ def with_previous(df: DataFrame, partition: list[str], order_col: str, cols: lis
 
 
 def with_running_max_before(df: DataFrame, partition: list[str], order_col: str,
-                            value_col: str, out: str, rows_per_block: int = 1_000_000) -> DataFrame:
+                            value_col: str, out: str, blocks: Blocks | None = None) -> DataFrame:
     """Add ``out``: the largest ``value_col`` among earlier rows of the same group
     in ``order_col`` order (null for the first row), computed per block."""
-    b = _blocked(df, order_col, rows_per_block)
+    b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
     before = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_lmax", F.max(value_col).over(before))
@@ -80,10 +80,10 @@ def with_running_max_before(df: DataFrame, partition: list[str], order_col: str,
 
 
 def with_running_last(df: DataFrame, partition: list[str], order_col: str, value_col: str,
-                      out: str, rows_per_block: int = 1_000_000) -> DataFrame:
+                      out: str, blocks: Blocks | None = None) -> DataFrame:
     """Add ``out``: the latest non-null ``value_col`` of the group up to and
     including this row in ``order_col`` order, computed per block."""
-    b = _blocked(df, order_col, rows_per_block)
+    b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
     upto = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("_llast", F.last(value_col, ignorenulls=True).over(upto))
@@ -97,10 +97,10 @@ def with_running_last(df: DataFrame, partition: list[str], order_col: str, value
 
 
 def with_running_totals(df: DataFrame, partition: list[str], order_col: str, totals: dict[str, str],
-                        rows_per_block: int = 1_000_000) -> DataFrame:
+                        blocks: Blocks | None = None) -> DataFrame:
     """Add for each ``value -> out`` of ``totals`` the group's sum of the value column up to and
     including this row in ``order_col`` order, computed per block."""
-    b = _blocked(df, order_col, rows_per_block)
+    b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
     upto = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from armfold.operators.blocks import Blocks
 from armfold.operators.events import DRAW, REWARD, arm_key
-from armfold.operators.ordering import (with_previous, with_running_last, with_running_max_before,
-                                        with_running_totals)
+from armfold.operators.ordering import with_previous, with_running_max_before, with_running_totals
 from armfold.sources.records import OK
 
 ARM = ["issue", "label"]
@@ -54,32 +54,32 @@ def landed_twice(records: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def repeated_content(events: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def repeated_content(events: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Accepted events whose key and value equal those of the arm's previous event.
 
     ``events``: one row per distinct seq with ``seq, issue, label, key, value``.
     Output: ``seq, prev_seq``.
     """
-    prev = with_previous(events, ARM, "seq", ["seq", "key", "value"], rows_per_block=rows_per_block)
+    prev = with_previous(events, ARM, "seq", ["seq", "key", "value"], blocks=blocks)
     same = (F.col("prev_seq").isNotNull() & F.col("key").eqNullSafe(F.col("prev_key"))
             & F.col("value").eqNullSafe(F.col("prev_value")))
     return prev.where(same).select("seq", "prev_seq")
 
 
 def duplicate_delivery_report(records: DataFrame, events: DataFrame,
-                              rows_per_block: int = 1_000_000) -> DataFrame:
+                              blocks: Blocks | None = None) -> DataFrame:
     """Both kinds of duplicates: ``seq, kind, copies, prev_seq``."""
     twice = landed_twice(records).select(
         "seq", F.lit("landed_twice").alias("kind"), "copies", F.lit(None).cast("long").alias("prev_seq"))
-    repeated = repeated_content(events, rows_per_block).select(
+    repeated = repeated_content(events, blocks).select(
         "seq", F.lit("repeated_content").alias("kind"), F.lit(1).cast("long").alias("copies"), "prev_seq")
     return twice.unionByName(repeated)
 
 
-def late_event_report(events: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def late_event_report(events: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Events whose ts is older than the latest ts of earlier-logged events of their issue."""
     marked = with_running_max_before(events.select("seq", "issue", "ts"), ["issue"], "seq", "ts",
-                                     "max_prior_ts", rows_per_block)
+                                     "max_prior_ts", blocks)
     late = marked.where(F.col("ts") < F.col("max_prior_ts"))
     return late.select("seq", "issue", "ts", "max_prior_ts",
                        (F.unix_micros("max_prior_ts") - F.unix_micros("ts")).alias("lag_us"))
@@ -119,35 +119,6 @@ def top_arms_by_traffic(events: DataFrame, k: int = 20) -> DataFrame:
                       (F.col("events") / total).alias("share"))
 
 
-def posterior_leader_changes(changelog: DataFrame, registry: DataFrame,
-                             rows_per_block: int = 1_000_000) -> DataFrame:
-    """Where the leading registered arm of each issue changes, by posterior mean.
-
-    After every event of a registered arm, each registered arm's latest mean
-    (alpha / (alpha + beta); 0 for an arm's first event) is carried forward
-    with a skew-safe running "last value"; the leader is the arm with the
-    highest mean, ties to the smaller pos.  One row per event where the leader
-    differs from the one before (an issue's first event always counts).
-    Each event fans out to its issue's registered arms only, which the registry
-    bounds.
-    """
-    reg = registry.select("issue", "label", "pos")
-    mean = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(
-        F.col("alpha") / (F.col("alpha") + F.col("beta")))
-    events = changelog.join(reg, ARM).select("issue", "seq", F.col("label").alias("_event_label"),
-                                             mean.alias("_m"))
-    fanned = events.join(reg.withColumnRenamed("label", "_arm"), "issue")
-    fanned = fanned.withColumn("_own", F.when(F.col("_arm") == F.col("_event_label"), F.col("_m")))
-    carried = with_running_last(fanned.select("issue", "pos", "_arm", "seq", "_own"),
-                                ["issue", "pos"], "seq", "_own", "_mean", rows_per_block)
-    leaders = (carried.where(F.col("_mean").isNotNull()).groupBy("issue", "seq")
-               .agg(F.max(F.struct(F.col("_mean"), (-F.col("pos")).alias("_npos"), F.col("_arm"))).alias("_top"))
-               .select("issue", "seq", F.col("_top._arm").alias("leader"), F.col("_top._mean").alias("mean")))
-    prev = with_previous(leaders, ["issue"], "seq", ["leader"], rows_per_block=rows_per_block)
-    changed = F.col("prev_leader").isNull() | (F.col("prev_leader") != F.col("leader"))
-    return prev.where(changed).select("issue", "seq", "leader", "mean")
-
-
 def stale_arm_report(events: DataFrame, registry: DataFrame, before_seq: int | None = None,
                      before_ts: str | None = None) -> DataFrame:
     """Registered arms whose last event lies before a position or a time: ``issue, label, pos,
@@ -164,7 +135,7 @@ def stale_arm_report(events: DataFrame, registry: DataFrame, before_seq: int | N
     return last.where(stale).join(registry.select(*ARM, "pos"), ARM).select(*ARM, "pos", "last_seq", "last_ts")
 
 
-def arm_regret_report(events: DataFrame, arms: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def arm_regret_report(events: DataFrame, arms: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Expected regret of every draw: ``issue, seq, label, draw_no, regret, cum_regret, mean_regret``.
 
     Regret is the best mean among the issue's arms minus the mean of the arm drawn, a mean being
@@ -177,6 +148,6 @@ def arm_regret_report(events: DataFrame, arms: DataFrame, rows_per_block: int =
     given_up = means.join(best, "issue").select(*ARM, (F.col("_best") - F.col("_mean")).alias("regret"))
     draws = (events.where(F.col("action") == DRAW).select("issue", "seq", "label").join(given_up, ARM)
              .withColumn("_one", F.lit(1).cast("long")))
-    summed = with_running_totals(draws, ["issue"], "seq", {"_one": "draw_no", "regret": "cum_regret"}, rows_per_block)
+    summed = with_running_totals(draws, ["issue"], "seq", {"_one": "draw_no", "regret": "cum_regret"}, blocks)
     return summed.select("issue", "seq", "label", "draw_no", "regret", "cum_regret",
                          (F.col("cum_regret") / F.col("draw_no")).alias("mean_regret"))

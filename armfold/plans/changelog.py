@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armfold.operators import compaction
+from armfold.operators.blocks import even_blocks
 from armfold.operators.ordering import with_previous
 from armfold.sources import records as rec
 from armfold.sources.tables import Tables, spread
@@ -37,7 +38,7 @@ def changelog_step_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every decodable version against the arm's previous decodable version."""
     ok = decoded_arms(spark, tables_dir).where(F.col("status") == rec.OK)
     prev = with_previous(ok.select("issue", "label", "seq", "alpha", "beta"), ["issue", "label"],
-                         "seq", ["seq", "alpha", "beta"])
+                         "seq", ["seq", "alpha", "beta"], blocks=even_blocks(Tables(spark, tables_dir).changelog_records))
     first_legal = (((F.col("alpha") == 0) & (F.col("beta") == 1))
                    | ((F.col("alpha") == 1) & (F.col("beta") == -1)))
     legal = F.when(F.col("prev_seq").isNull(), first_legal).otherwise(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armfold.functions.sampling import DEFAULT_SEED
+from armfold.operators.blocks import RECORDS_PER_BLOCK, Blocks, even_blocks
 from armfold.operators.events import accepted_events, record_deltas
-from armfold.operators.fold import DEFAULT_ROWS_PER_BLOCK, fold_changelog, fold_weights, with_scores
+from armfold.operators.fold import fold_changelog, fold_weights, with_scores
 from armfold.sources.tables import Tables, spread
 
 
@@ -19,6 +20,11 @@ def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(Tables(spark, tables_dir).event_records)
 
 
+def log_blocks(spark: SparkSession, tables_dir: str, records_per_block: int = RECORDS_PER_BLOCK) -> Blocks:
+    """How the event log is cut for work in log order; reads its positions at most."""
+    return even_blocks(Tables(spark, tables_dir).event_records, records_per_block)
+
+
 def deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_deltas(event_log(spark, tables_dir))
 
@@ -28,17 +34,15 @@ def accepted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -
     return accepted_events(event_log(spark, tables_dir), keep)
 
 
-def arm_table(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
-              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def arm_table(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Current arms: ``issue, label, n, last_seq, alpha, beta, score``.
 
     The fold keeps only the final state per arm first and scores it second:
     the score is keyed by n, so this equals scoring the full changelog.
     """
-    return with_scores(fold_weights(deltas(spark, tables_dir), rows_per_block=rows_per_block), seed)
+    return with_scores(fold_weights(deltas(spark, tables_dir), blocks=log_blocks(spark, tables_dir)), seed)
 
 
-def changelog(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
-              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def changelog(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every arm version: ``issue, label, seq, n, alpha, beta, score``."""
-    return with_scores(fold_changelog(deltas(spark, tables_dir), rows_per_block=rows_per_block), seed)
+    return with_scores(fold_changelog(deltas(spark, tables_dir), blocks=log_blocks(spark, tables_dir)), seed)

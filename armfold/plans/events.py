@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from armfold.operators import events as ev
 from armfold.operators import reports
 from armfold.operators.expand import event_message
-from armfold.plans.common import accepted, event_log
+from armfold.plans.common import accepted, event_log, log_blocks
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
 from armfold.sources.tables import Tables
@@ -122,11 +122,11 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
     events = rec.one_per_seq(
         decoded.where((F.col("status") == rec.OK) & ev.is_valid_action(F.col("action")))
         .select("seq", "issue", F.col("arm_label").alias("label"), "key", F.sha2("value", 256).alias("value")))
-    return reports.duplicate_delivery_report(raw, events)
+    return reports.duplicate_delivery_report(raw, events, log_blocks(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_event_report(accepted(spark, tables_dir, ("ts",)))
+    return reports.late_event_report(accepted(spark, tables_dir, ("ts",)), log_blocks(spark, tables_dir))
 
 
 # Reference SQL (DuckDB, over the tables registered as views under their names),

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED
+from armfold.operators import leaders
 from armfold.operators import posterior as post
 from armfold.operators import registry as reg
+from armfold.operators.blocks import Blocks
 from armfold.operators.expand import arm_event_totals
-from armfold.operators import reports
-from armfold.plans.common import accepted, arm_table, changelog
+from armfold.operators.fold import fold_changelog, with_scores
+from armfold.operators.leaders import EVENTS_PER_BLOCK
+from armfold.plans.common import accepted, arm_table, deltas, log_blocks
+from armfold.session import new_run_dir
+from armfold.sources.sinks import stored
 from armfold.sources.tables import Tables
 
 
@@ -55,5 +60,21 @@ def experiment_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posterior_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.posterior_leader_changes(changelog(spark, tables_dir),
-                                            Tables(spark, tables_dir).arm_registry)
+    """Where each experiment's leader by posterior mean changes."""
+    blocks = log_blocks(spark, tables_dir, EVENTS_PER_BLOCK)
+    changes = fold_changelog(deltas(spark, tables_dir), blocks=blocks)
+    return leaders.posterior_leader_changes(_once(changes, "posterior_leader_changes", blocks),
+                                            Tables(spark, tables_dir).arm_registry, blocks)
+
+
+def recommendation_audit(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether each draw showed the arm that had the best stored score at that moment."""
+    blocks = log_blocks(spark, tables_dir, EVENTS_PER_BLOCK)
+    changes = with_scores(fold_changelog(deltas(spark, tables_dir), blocks=blocks, keep=("d_beta",)), seed)
+    events = changes.select("issue", "seq", "label", "score", (F.col("d_beta") > 0).alias("is_draw"))
+    return leaders.recommendation_audit(_once(events, "recommendation_audit", blocks), Tables(spark, tables_dir).arm_registry, blocks)
+
+
+def _once(events: DataFrame, job: str, blocks: Blocks) -> DataFrame:
+    """The events, stored first if the scan of several blocks will read them more than once."""
+    return stored(events, new_run_dir(events.sparkSession, job)) if blocks.cuts else events

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
 from armfold.operators import compaction, reports
+from armfold.operators.blocks import even_blocks
 from armfold.operators.events import record_deltas
 from armfold.operators.expand import arm_event_totals as count_arm_events
-from armfold.operators.expand import replay_deltas
-from armfold.operators.fold import fold_changelog, fold_weights, with_scores
+from armfold.operators.expand import totals_summaries
+from armfold.operators.fold import fold_changelog, fold_weights, folded, segment_summaries, with_scores
 from armfold.operators.registry import published_records
-from armfold.plans.common import accepted, arm_table, changelog, deltas, event_log
+from armfold.plans.common import accepted, arm_table, changelog, deltas, event_log, log_blocks
 from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
@@ -42,7 +43,7 @@ def latest_arms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the versions that are left are scored: a score depends on the arm and n alone.
     """
-    latest = compaction.latest_arms(fold_changelog(deltas(spark, tables_dir)).withColumn("score", F.lit(0.0)))
+    latest = compaction.latest_arms(fold_changelog(deltas(spark, tables_dir), blocks=log_blocks(spark, tables_dir)).withColumn("score", F.lit(0.0)))
     return with_scores(latest.drop("score")).select(*latest.columns)
 
 
@@ -58,7 +59,7 @@ def arms_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None = Non
     else:
         cut = F.lit(int(as_of_seq)).cast("long")
     log = event_log(spark, tables_dir).where(F.col("seq") <= cut)
-    arms = fold_weights(record_deltas(log))
+    arms = fold_weights(record_deltas(log), blocks=even_blocks(raw.where(F.col("seq") <= cut)))
     return with_scores(arms).select(*ARM_COLS)
 
 
@@ -91,7 +92,7 @@ def resume_from_saved_state(spark: SparkSession, tables_dir: str, out_dir: str |
              .where(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut"))).drop("_cut"))
     start = state.select("issue", "label", F.col("alpha").alias("a0"), F.col("beta").alias("b0"),
                          F.col("n").alias("n0"))
-    moved = with_scores(fold_weights(fresh, start), seed)
+    moved = with_scores(fold_weights(fresh, start, log_blocks(spark, tables_dir)), seed)
     write_version(_moved_or_kept(moved, state, ARM_COLS), f"{out}/arm_state")
     return read_latest(spark, f"{out}/arm_state")
 
@@ -116,7 +117,7 @@ def restart_from_changelog(spark: SparkSession, tables_dir: str,
     start = compaction.latest_changelog_arms(rec.decode_arms(Tables(spark, tables_dir).changelog_records))
     start_state = start.select("issue", "label", F.col("alpha").alias("a0"),
                                F.col("beta").alias("b0"), F.col("versions").alias("n0"))
-    moved = with_thompson_score(fold_weights(deltas(spark, tables_dir), start_state, with_start=True), seed)
+    moved = with_thompson_score(fold_weights(deltas(spark, tables_dir), start_state, log_blocks(spark, tables_dir), with_start=True), seed)
     columns = ["issue", "label", "events", "alpha", "beta", "score"]
     return _moved_or_kept(moved.withColumn("events", F.col("n") - F.coalesce("n0", F.lit(0))),
                           start.withColumn("events", F.lit(0).cast("long")), columns)
@@ -125,16 +126,17 @@ def restart_from_changelog(spark: SparkSession, tables_dir: str,
 def warm_start_from_totals(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Arms that begin with historical totals, replayed as events, and go on with the log.
 
-    The replayed events take the positions before the log's, so both fold as one sequence.
+    A row of totals is summarised like a segment of the log that comes before all others, so
+    past counts cost nothing however large they are.
     Output: the arm table with ``replayed``, the number of events that came from totals;
     ``last_seq`` is null for arms without events in the log.
     """
-    past = replay_deltas(Tables(spark, tables_dir).arm_totals)
-    both = past.unionByName(deltas(spark, tables_dir))
-    replayed = past.groupBy("issue", "label").agg(F.count("*").alias("replayed"))
-    arms = with_scores(fold_weights(both), seed).join(replayed, ["issue", "label"], "left")
+    past = totals_summaries(Tables(spark, tables_dir).arm_totals)
+    present = segment_summaries(deltas(spark, tables_dir), log_blocks(spark, tables_dir))
+    replayed = past.groupBy("issue", "label").agg(F.sum("c").alias("replayed"))
+    arms = with_scores(folded(past.unionByName(present)), seed).join(replayed, ["issue", "label"], "left")
     return arms.select("issue", "label", "n", F.coalesce("replayed", F.lit(0)).cast("long").alias("replayed"),
-                       F.when(F.col("last_seq") >= 0, F.col("last_seq")).alias("last_seq"), "alpha", "beta", "score")
+                       "last_seq", "alpha", "beta", "score")
 
 
 def stale_arm_report(spark: SparkSession, tables_dir: str, before_seq: int | None = None,
@@ -146,7 +148,8 @@ def stale_arm_report(spark: SparkSession, tables_dir: str, before_seq: int | Non
 
 def arm_regret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each draw gave up against the best arm of its experiment, and how that adds up."""
-    return reports.arm_regret_report(accepted(spark, tables_dir), fold_weights(deltas(spark, tables_dir)))
+    blocks = log_blocks(spark, tables_dir)
+    return reports.arm_regret_report(accepted(spark, tables_dir), fold_weights(deltas(spark, tables_dir), blocks=blocks), blocks)
 
 
 def arm_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

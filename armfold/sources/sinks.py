@@ -91,6 +91,12 @@ def read_latest(spark: SparkSession, table_dir: str, name: str = "", fmt: str =
     return reader.load([f"{f}/{name}".rstrip("/") for f in version_folders(spark, table_dir, versions[-1])])
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and read it back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str, column: str = "document") -> None:
     """Write one JSON document per line (the column holds the JSON text)."""
     df.select(column).write.mode("overwrite").text(path)

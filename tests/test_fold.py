@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from armfold.operators.blocks import Blocks, even_blocks
 from armfold.operators.events import record_deltas
-from armfold.operators.fold import fold_changelog, fold_weights
+from armfold.operators.fold import fold_changelog, fold_weights, segment_summaries
 from armfold.sources.tables import Tables
 from helpers import fold_rows, fold_sequence
 
@@ -40,7 +41,8 @@ def test_brute_force_matches_published_cases():
 @pytest.mark.parametrize("rows_per_block", [1, 2, 3, 1000])
 def test_changelog_edge_sequences(spark, rows_per_block):
     arms = {("colors", name): name for name in CASES}
-    out = fold_changelog(_deltas(spark, arms), rows_per_block=rows_per_block).collect()
+    deltas = _deltas(spark, arms)
+    out = fold_changelog(deltas, blocks=even_blocks(deltas, rows_per_block)).collect()
     got = {}
     for r in sorted(out, key=lambda r: r.seq):
         got.setdefault(r.label, []).append((r.alpha, r.beta))
@@ -55,7 +57,7 @@ def test_weights_equal_last_changelog_row(spark, rows_per_block):
             for i in range(30)}
     deltas = _deltas(spark, arms)
     weights = {(r.issue, r.label): (r.n, r.alpha, r.beta)
-               for r in fold_weights(deltas, rows_per_block=rows_per_block).collect()}
+               for r in fold_weights(deltas, blocks=even_blocks(deltas, rows_per_block)).collect()}
     for (issue, label), actions in arms.items():
         a, b = fold_sequence(actions)[-1]
         assert weights[(issue, label)] == (len(actions), a, b)
@@ -69,9 +71,9 @@ def test_key_collision_keeps_two_arms(spark):
 
 def test_start_state_treats_every_event_as_later_step(spark):
     arms = {("x", "saved"): "RRD", ("x", "new"): "RD"}
+    deltas = _deltas(spark, arms)
     start = spark.createDataFrame([("x", "saved", 0, 1, 1)], "issue string, label string, a0 long, b0 long, n0 long")
-    got = {r.label: (r.n, r.alpha, r.beta) for r in fold_weights(_deltas(spark, arms), start=start,
-                                                                 rows_per_block=2).collect()}
+    got = {r.label: (r.n, r.alpha, r.beta) for r in fold_weights(deltas, start, even_blocks(deltas, 2)).collect()}
     assert got["saved"] == (4,) + fold_sequence("RRD", start=(0, 1))[-1]
     assert got["new"] == (2,) + fold_sequence("RD")[-1]
 
@@ -89,9 +91,9 @@ def test_whole_log_matches_step_by_step_fold(spark, data_dir, folder):
     deltas = record_deltas(records)
     expected = fold_rows((r.seq, r.issue, r.label, r.d_alpha, r.d_beta) for r in deltas.collect())
     got = {r.seq: (r.issue, r.label, r.n, r.alpha, r.beta)
-           for r in fold_changelog(deltas, rows_per_block=5000).collect()}
+           for r in fold_changelog(deltas, blocks=even_blocks(records, 500)).collect()}
     assert got == expected
-    weights = fold_weights(deltas, rows_per_block=3000)
+    weights = fold_weights(deltas, blocks=even_blocks(records, 300))
     last = {}
     for seq, (issue, label, n, a, b) in expected.items():
         if (issue, label) not in last or last[(issue, label)][0] < n:
@@ -105,3 +107,24 @@ def test_as_of_filter_reaches_the_scan(spark, sf001):
     plan = arms_as_of(spark, sf001, as_of_seq=1_000_000_100_000)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(seq), LessThanOrEqual(seq," in plan
     assert F is not None
+
+
+def test_blocks_hold_equally_many_records_where_positions_jump(spark):
+    positions = [*range(1000), *(10 ** 12 + 1_000_000 * i for i in range(1000)), None]
+    df = spark.createDataFrame([(p,) for p in positions], "seq long")
+    blocks = even_blocks(df, 200)
+    sizes = df.groupBy(blocks.of("seq").alias("block")).count().collect()
+    assert len(sizes) >= 10 and max(r["count"] for r in sizes) <= 250
+    numbered = df.where("seq is not null").select("seq", blocks.of("seq").alias("block")).collect()
+    assert all(r.block == sum(cut <= r.seq for cut in blocks.cuts) for r in numbered)
+    assert even_blocks(df, 5000) == even_blocks(df.where("false")) == Blocks()
+
+
+def test_a_small_log_has_one_segment_per_arm_and_a_hot_arm_splits(spark, sf01):
+    records = Tables(spark, sf01).event_records
+    deltas = record_deltas(records).cache()
+    arms = deltas.select("issue", "label").distinct().count()
+    assert segment_summaries(deltas, even_blocks(records)).count() == arms
+    hot = segment_summaries(deltas, even_blocks(records, 5000)).where("issue = 'signup-banner-tone' AND label = 'teal'")
+    assert hot.count() > 3
+    deltas.unpersist()

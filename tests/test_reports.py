@@ -1,10 +1,9 @@
 from collections import defaultdict
 from datetime import timedelta
 
+from armfold.operators.blocks import even_blocks
 from armfold.operators.ordering import with_previous, with_running_last, with_running_max_before
-from armfold.operators.reports import posterior_leader_changes
-from armfold.plans.common import accepted, changelog
-from armfold.sources.tables import Tables
+from armfold.plans.common import accepted
 
 
 def _rows(spark):
@@ -17,10 +16,11 @@ def _rows(spark):
 def test_block_scans_match_plain_scans(spark):
     df = _rows(spark)
     data = sorted(df.collect(), key=lambda r: (r.grp, r.seq))
-    for rpb in (1, 2, 100):
-        prev = {r.seq: r.prev_v for r in with_previous(df, ["grp"], "seq", ["v"], rows_per_block=rpb).collect()}
-        last = {r.seq: r.last_v for r in with_running_last(df, ["grp"], "seq", "v", "last_v", rpb).collect()}
-        top = {r.seq: r.top for r in with_running_max_before(df, ["grp"], "seq", "v", "top", rpb).collect()}
+    for rows_per_block in (1, 2, 100):
+        blocks = even_blocks(df, rows_per_block)
+        prev = {r.seq: r.prev_v for r in with_previous(df, ["grp"], "seq", ["v"], blocks=blocks).collect()}
+        last = {r.seq: r.last_v for r in with_running_last(df, ["grp"], "seq", "v", "last_v", blocks).collect()}
+        top = {r.seq: r.top for r in with_running_max_before(df, ["grp"], "seq", "v", "top", blocks).collect()}
         seen = defaultdict(list)
         for r in data:
             history = seen[r.grp]
@@ -32,30 +32,11 @@ def test_block_scans_match_plain_scans(spark):
             history.append(r.v)
 
 
-def test_leader_changes_match_replay(spark, sf001):
-    registry = Tables(spark, sf001).arm_registry
-    changes = changelog(spark, sf001)
-    got = [(r.issue, r.seq, r.leader) for r in posterior_leader_changes(changes, registry, 50).collect()]
-    reg = {(r.issue, r.label): r.pos for r in registry.collect()}
-    state = defaultdict(dict)
-    expected = []
-    leader = {}
-    for r in sorted(changes.collect(), key=lambda r: r.seq):
-        if (r.issue, r.label) not in reg:
-            continue
-        state[r.issue][r.label] = 0.0 if r.n == 1 else r.alpha / (r.alpha + r.beta)
-        best = max(state[r.issue].items(), key=lambda kv: (kv[1], -reg[(r.issue, kv[0])]))[0]
-        if leader.get(r.issue) != best:
-            expected.append((r.issue, r.seq, best))
-            leader[r.issue] = best
-    assert sorted(got) == sorted(expected)
-
-
 def test_late_events_match_replay(spark, sf001):
     from armfold.operators.reports import late_event_report
 
     events = accepted(spark, sf001, ("ts",))
-    got = {r.seq: r.lag_us for r in late_event_report(events, rows_per_block=100).collect()}
+    got = {r.seq: r.lag_us for r in late_event_report(events, even_blocks(events, 100)).collect()}
     latest = {}
     expected = {}
     for r in sorted(events.collect(), key=lambda r: r.seq):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from armfold import schemas
 from armfold.functions.sampling import with_beta_sample
 from armfold.functions import betadist
+from armfold.operators.blocks import even_blocks
 from armfold.operators.events import validate_actions
 from armfold.operators.reports import arm_regret_report, stale_arm_report
 from armfold.plans import weights
@@ -106,7 +107,7 @@ def test_stale_arms_and_regret(spark):
     assert {r.label for r in stale_arm_report(events, registry, before_seq=6).collect()} == {"a", "b"}
     arms = spark.createDataFrame([("i", "a", 2, 1, 2), ("i", "b", 3, 1, 1)], "issue string, label string, n long, alpha long, beta long")
     for rows_per_block in (2, 100):
-        rows = sorted((r.seq, r.draw_no, round(r.regret, 9), round(r.cum_regret, 9)) for r in arm_regret_report(events, arms, rows_per_block).collect())
+        rows = sorted((r.seq, r.draw_no, round(r.regret, 9), round(r.cum_regret, 9)) for r in arm_regret_report(events, arms, even_blocks(events, rows_per_block)).collect())
         gap = round(1 / 2 - 1 / 3, 9)
         assert rows == [(1, 1, gap, gap), (2, 2, 0, gap), (4, 3, gap, round(2 * (1 / 2 - 1 / 3), 9)), (5, 4, 0, round(2 * (1 / 2 - 1 / 3), 9))]
 
