@@ -11,6 +11,7 @@ from armfold.session import new_run_dir
 from armfold.sources import bus
 from armfold.sources.tables import Tables, table_path
 from armfold.streaming.bandit import BanditStream
+from armfold.streaming.landing import TopicLanding
 from armfold.streaming.traffic import TrafficStream
 
 
@@ -61,18 +62,29 @@ def live_request_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_bus_stream(messages: DataFrame, out_dir: str, topic: str = "bandit-arms",
-                       bootstrap_servers: str | None = None, partitions: int = 1) -> DataFrame:
+                       bootstrap_servers: str | None = None) -> DataFrame:
     """Fold a stream of event messages and publish every arm update to ``topic``.
 
-    ``messages`` has the columns of Spark's Kafka source.  Updates go to the given brokers, or
-    only to the stream's own tables.  Consumes what is available, then returns all messages
-    published so far, with the fields of their values beside them.
+    ``messages`` has the columns of Spark's Kafka source, as :func:`armfold.sources.bus.read_topic`
+    gives them.  Updates go to the given brokers, or only to the stream's own tables.  Consumes what
+    is available, then returns all updates published so far, with the place of the event message
+    behind each and the fields of their values.
     """
     send = (lambda records: bus.write_to_kafka(records, bootstrap_servers, topic)) if bootstrap_servers else None
-    stream = BanditStream(messages.sparkSession, bus.records_from_messages(messages, partitions), out_dir, publish=send)
+    stream = BanditStream(messages.sparkSession, bus.records_from_messages(messages), out_dir, publish=send)
     stream.run_available()
-    return stream.changelog().select("seq", F.lit(topic).alias("topic"), "key", "value", "issue", "label", "alpha",
-                                     "beta", "score")
+    return stream.changelog().select(*bus.message_place(F.col("seq")), F.lit(topic).alias("topic"), "key", "value", "issue",
+                                     "label", "alpha", "beta", "score")
+
+
+def topic_landing(messages: DataFrame, out_dir: str) -> DataFrame:
+    """Land a stream of event messages in an event log under ``out_dir``, and return that log.
+
+    Run again with the same folder it goes on where it stopped.
+    """
+    landing = TopicLanding(messages.sparkSession, bus.records_from_messages(messages), out_dir)
+    landing.run_available()
+    return landing.event_log()
 
 
 def hourly_issue_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

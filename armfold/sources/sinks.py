@@ -35,6 +35,15 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(name[len("version-"):]) for name in names if name.startswith("version-"))
 
 
+def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
+    fs, marker = file_system(spark, _marker(table_dir, version))
+    return fs.exists(marker)
+
+
+def _marker(table_dir: str, version: int) -> str:
+    return f"{table_dir}/{MARKERS}/version-{version:012d}"
+
+
 def new_attempt(table_dir: str, version: int) -> str:
     """A fresh folder in which to write a version before it is committed."""
     return f"{table_dir}/version-{version:012d}-{uuid.uuid4().hex}"
@@ -42,7 +51,7 @@ def new_attempt(table_dir: str, version: int) -> str:
 
 def commit_version(spark: SparkSession, table_dir: str, version: int, folders: list[str]) -> None:
     """Name the folders that make up a version; a version that is committed already stays."""
-    fs, marker = file_system(spark, f"{table_dir}/{MARKERS}/version-{version:012d}")
+    fs, marker = file_system(spark, _marker(table_dir, version))
     _, draft = file_system(spark, f"{table_dir}/{MARKERS}/_draft-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray("\n".join(f.rsplit("/", 1)[1] for f in folders).encode()))
@@ -53,7 +62,7 @@ def commit_version(spark: SparkSession, table_dir: str, version: int, folders: l
 
 def version_folders(spark: SparkSession, table_dir: str, version: int) -> list[str]:
     """The folders of a committed version, oldest first."""
-    fs, marker = file_system(spark, f"{table_dir}/{MARKERS}/version-{version:012d}")
+    fs, marker = file_system(spark, _marker(table_dir, version))
     stream = fs.open(marker)
     names = bytes(stream.readAllBytes()).decode().split("\n")
     stream.close()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
 from armfold.operators import registry as reg
+from armfold.operators.blocks import even_blocks
 from armfold.operators.events import arm_key, delta_columns
 from armfold.operators.fold import fold_changelog
 from armfold.sources.records import OK
@@ -43,23 +44,26 @@ class BanditStream(LogStream):
     seed: int = DEFAULT_SEED
     publish: Callable[[DataFrame], None] | None = None
 
-    def write_tables(self, fresh: DataFrame, folder: str, version: int) -> None:
-        spark, earlier = fresh.sparkSession, self.folders()
+    def write_log(self, fresh: DataFrame, folder: str) -> None:
+        earlier = self.folders()
         deltas = fresh.where(F.col("status") == OK).select(
             "seq", "issue", F.col("arm_label").alias("label"), *delta_columns(F.col("action")))
         start = None
         if earlier:
             start = newest_arms(self.read("arms", earlier)).select(
                 *ARM, F.col("alpha").alias("a0"), F.col("beta").alias("b0"), F.col("n").alias("n0"))
-        changes = with_thompson_score(fold_changelog(deltas, start), self.seed)
+        changes = with_thompson_score(fold_changelog(deltas, start, even_blocks(fresh)), self.seed)
         reg.published_records(changes).write.parquet(f"{folder}/changelog")
-        published = spark.read.parquet(f"{folder}/changelog")
-        newest_arms(published.withColumnRenamed("seq", "last_seq")).write.parquet(f"{folder}/arms")
-        if self.registry is not None:
-            arms = newest_arms(self.read("arms", [*earlier, folder]))
-            reg.best_arm(reg.registered_arms(self.registry, arms)).write.parquet(f"{folder}/best_arms")
+
+    def changed_tables(self, log: str, earlier: list[str]) -> dict[str, DataFrame]:
+        published = self.read("changelog", [log])
         if self.publish is not None:
             self.publish(published)
+        changed = newest_arms(published.withColumnRenamed("seq", "last_seq"))
+        if self.registry is None:
+            return {"arms": changed}
+        known = newest_arms(self.read("arms", earlier).unionByName(changed)) if earlier else changed
+        return {"arms": changed, "best_arms": reg.best_arm(reg.registered_arms(self.registry, known))}
 
     def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
         tables = {"arms": newest_arms(self.read("arms", folders))}
@@ -69,7 +73,7 @@ class BanditStream(LogStream):
 
     def changelog(self) -> DataFrame:
         """All arm records published so far."""
-        return self.read("changelog", self.every_folder())
+        return self.read_log("changelog")
 
     def current_arms(self) -> DataFrame:
         """The arm table of the newest version."""

@@ -1,26 +1,29 @@
 """Reading the event log as a stream, with results in versions.
 
-Every micro-batch becomes one committed version.  A version holds what the batch changed; the
-tables of a reader are those of the versions since the last full one, put together.  What is
-kept between batches is a table too: which log positions were taken in, as ranges, so a record
-that lands again is left out and the memory of the log is a few rows however long it gets.
-A batch that is tried again after its commit changes nothing.
+A micro-batch is taken in two steps, each of which appears all at once.  First comes its *log*:
+the records it brought, decoded, and what the job publishes for them.  It stays for good.  Then
+comes a version of the job's *state*, the tables that readers and the next batch start from.  A
+version holds only what changed; every so often one holds all of it, and the versions before the
+last such one are removed by the run that wrote them.
+
+A record that lands again is left out, see :mod:`armfold.streaming.positions`.  A batch that is
+tried again takes up what its earlier attempt finished and changes nothing that was committed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armfold import schemas
 from armfold.operators.events import is_valid_action
 from armfold.sources import records as rec
-from armfold.sources.sinks import (commit_version, committed_versions, file_system, new_attempt,
+from armfold.sources.sinks import (MARKERS, commit_version, committed_versions, file_system, is_committed, new_attempt,
                                    version_folders)
+from armfold.streaming.positions import PositionIndex
 
-POSITIONS_PER_BLOCK = 1 << 16
 VERSIONS_TO_FULL = 20
 
 
@@ -37,17 +40,6 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.load(source)
 
 
-def merged_ranges(seen: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add positions (seq) to ranges (block, first, last); neighbours become one range."""
-    block = F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("long")
-    own = positions.select(block.alias("block"), F.col("seq").alias("first"), F.col("seq").alias("last")).distinct()
-    in_order = Window.partitionBy("block").orderBy("first", "last")
-    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("first") > reach + 1), 1).otherwise(0)
-    return (seen.unionByName(own).withColumn("opens", opens).withColumn("range", F.sum("opens").over(in_order))
-            .groupBy("block", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range"))
-
-
 @dataclass
 class LogStream:
     """A stream over the event log that keeps its results under ``out_dir``.
@@ -59,62 +51,93 @@ class LogStream:
     source: str | DataFrame
     out_dir: str
     max_files_per_trigger: int | None = None
+    # State folders and markers written by this run, by version, and its last two full versions.
+    written: dict[int, list[str]] = field(default_factory=dict, init=False, repr=False)
+    full: list[int] = field(default_factory=list, init=False, repr=False)
+
+    @property
+    def log_dir(self) -> str:
+        return f"{self.out_dir}/log"
 
     @property
     def versions_dir(self) -> str:
         return f"{self.out_dir}/versions"
 
-    def write_tables(self, fresh: DataFrame, folder: str, version: int) -> None:
-        """Write what a batch of new records (with their decoding) changes, under ``folder``."""
-        raise NotImplementedError
+    @property
+    def positions(self) -> PositionIndex:
+        return PositionIndex(self.spark, f"{self.out_dir}/positions")
+
+    def landed(self, batch: DataFrame) -> DataFrame:
+        """The batch's records as they are logged: decoded, and with their text only where rejected."""
+        decoded = rec.decode_event_records(batch, ("value", "ts"))
+        bad_action = (F.col("status") == rec.OK) & ~is_valid_action(F.col("action"))
+        decoded = decoded.withColumn("status", F.when(bad_action, F.lit(rec.BAD_ACTION)).otherwise(F.col("status")))
+        return decoded.withColumn("value", F.when(F.col("status") != rec.OK, F.col("value")))
+
+    def write_log(self, fresh: DataFrame, folder: str) -> None:
+        """Write what the job publishes for new records (as :meth:`landed` gives them) under ``folder``."""
+
+    def changed_tables(self, log: str, earlier: list[str]) -> dict[str, DataFrame]:
+        """What the batch logged in folder ``log`` changes in the state that ``earlier`` folders hold."""
+        return {}
 
     def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
-        """The tables that readers put together from several versions, each as one whole."""
-        raise NotImplementedError
+        """The whole state, put together from several versions."""
+        return {}
 
     def folders(self) -> list[str]:
-        """The folders of the newest version, oldest first; none before the first commit."""
+        """The state folders of the newest version, oldest first; none before the first commit."""
         versions = committed_versions(self.spark, self.versions_dir)
         return version_folders(self.spark, self.versions_dir, versions[-1]) if versions else []
 
     def read(self, name: str, folders: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
 
-    def every_folder(self) -> list[str]:
-        """The folder that each committed version added, for tables that only grow."""
-        return [version_folders(self.spark, self.versions_dir, v)[-1].removesuffix("-full")
-                for v in committed_versions(self.spark, self.versions_dir)]
+    def read_log(self, name: str) -> DataFrame:
+        """A table that only grows, from all batches committed so far."""
+        last = committed_versions(self.spark, self.versions_dir)[-1]
+        batches = [v for v in committed_versions(self.spark, self.log_dir) if v <= last]
+        return self.read(name, [version_folders(self.spark, self.log_dir, v)[0] for v in batches])
 
     def take_batch(self, batch: DataFrame, version: int) -> None:
         """Turn one micro-batch into a committed version."""
         spark = batch.sparkSession
-        if version in committed_versions(spark, self.versions_dir):
+        versions = committed_versions(spark, self.versions_dir)
+        if versions and version <= versions[-1]:
             return
+        if not is_committed(spark, self.log_dir, version):
+            self._log_batch(batch, version)
+        log = version_folders(spark, self.log_dir, version)[0]
         earlier = self.folders()
         folder = new_attempt(self.versions_dir, version)
-        decoded = rec.decode_event_records(batch, ("value", "ts"))
-        bad_action = (F.col("status") == rec.OK) & ~is_valid_action(F.col("action"))
-        landed = decoded.withColumn("status", F.when(bad_action, F.lit(rec.BAD_ACTION)).otherwise(F.col("status")))
-        landed = landed.withColumn("value", F.when(F.col("status") != rec.OK, F.col("value")))
-        landed = landed.withColumn("block", F.floor(F.col("seq") / POSITIONS_PER_BLOCK).cast("long"))
-        if earlier:
-            seen = self.read("positions", earlier[-1:])
-            again = (landed["block"] == seen["block"]) & landed["seq"].between(seen["first"], seen["last"])
-            landed = landed.join(seen, again, "left_anti")
-        else:
-            seen = spark.createDataFrame([], "block long, first long, last long")
-        landed.drop("block").distinct().write.parquet(f"{folder}/landed")
-        fresh = spark.read.parquet(f"{folder}/landed")
-        merged_ranges(seen, fresh.select("seq")).write.parquet(f"{folder}/positions")
-        self.write_tables(fresh, folder, version)
+        self.written[version] = [folder, f"{self.versions_dir}/{MARKERS}/version-{version:012d}"]
+        for name, table in self.changed_tables(log, earlier).items():
+            table.write.parquet(f"{folder}/{name}")
         if len(earlier) < VERSIONS_TO_FULL:
             commit_version(spark, self.versions_dir, version, [*earlier, folder])
             return
         whole = f"{folder}-full"
+        self.written[version].append(whole)
         for name, table in self.full_tables([*earlier, folder]).items():
             table.write.parquet(f"{whole}/{name}")
-        spark.read.parquet(f"{folder}/positions").write.parquet(f"{whole}/positions")
         commit_version(spark, self.versions_dir, version, [whole])
+        self._retire(version)
+
+    def _log_batch(self, batch: DataFrame, version: int) -> None:
+        folder = new_attempt(self.log_dir, version)
+        self.positions.unseen(self.landed(batch), batch, version).distinct().write.parquet(f"{folder}/landed")
+        fresh = self.read("landed", [folder])
+        self.positions.add(fresh, version)
+        self.write_log(fresh, folder)
+        commit_version(batch.sparkSession, self.log_dir, version, [folder])
+
+    def _retire(self, version: int) -> None:
+        """Remove this run's versions from before the last full one but one; readers may still use the rest."""
+        self.full = [*self.full, version][-2:]
+        for old in [v for v in self.written if v < self.full[0]]:
+            for path in self.written.pop(old):
+                fs, made = file_system(self.spark, path)
+                fs.delete(made, True)
 
     def start(self, available_now: bool = True, processing_time: str | None = None):
         """Start the query, which resumes from its checkpoint, and return its handle."""
@@ -134,5 +157,5 @@ class LogStream:
 
     def quarantine(self) -> DataFrame:
         """Rejected records so far: ``seq, value, reason``."""
-        landed = self.read("landed", self.every_folder())
-        return landed.where(F.col("status") != rec.OK).select("seq", "value", F.col("status").alias("reason"))
+        return (self.read_log("landed").where(F.col("status") != rec.OK)
+                .select("seq", "value", F.col("status").alias("reason")))

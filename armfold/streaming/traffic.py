@@ -25,8 +25,8 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 class TrafficStream(LogStream):
-    def write_tables(self, fresh: DataFrame, folder: str, version: int) -> None:
-        hourly_counts(fresh.where(F.col("status") == OK)).write.parquet(f"{folder}/hourly")
+    def changed_tables(self, log: str, earlier: list[str]) -> dict[str, DataFrame]:
+        return {"hourly": hourly_counts(self.read("landed", [log]).where(F.col("status") == OK))}
 
     def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
         return {"hourly": self._summed(folders)}

@@ -115,12 +115,12 @@ def test_stale_arms_and_regret(spark):
 def test_bus_messages_become_log_records_and_are_sent_in_order(spark):
     messages = spark.sql("SELECT 'events' AS topic, 1 AS partition, 3L AS offset, timestamp_micros(5) AS timestamp, "
                          "binary('k') AS key, binary('{\"action\":\"draw\",\"issue\":\"i\",\"armLabel\":\"é\"}') AS value")
-    records = records_from_messages(messages, partitions=4)
+    records = records_from_messages(messages)
     assert records.columns == ["seq", "key", "value", "ts"]
     decoded = decode_events(records).first()
-    assert (decoded.seq, decoded.status, decoded.arm_label) == (13, "ok", "é")
+    assert (decoded.seq, decoded.status, decoded.arm_label) == (3 * 65536 + 1, "ok", "é")
     parts = [[r.seq for r in part.collect()] for part in send_ranges(spark.range(10).selectExpr("id AS seq", "'k' AS key"), 4)]
-    assert parts == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert len(parts) == 3 and max(map(len, parts)) <= 4 and sum(parts, []) == list(range(10))
 
 
 def test_changelog_decodes_the_log_once(spark, sf001):

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from armfold.plans.common import arm_table, changelog
+from armfold.plans.streams import topic_landing
+from armfold.sources.bus import log_position, topic_options
 from armfold.streaming.bandit import BanditStream
 from armfold.operators.events import accepted_events
 from armfold.streaming import log_stream
@@ -96,3 +98,89 @@ def test_records_that_land_again_and_late_ones(spark, scratch):
     before = sorted(map(tuple, stream.changelog().collect()))
     stream.take_batch(spark.createDataFrame([event(99, "draw")], "seq long, key string, value string, ts timestamp"), 1)
     assert sorted(map(tuple, stream.changelog().collect())) == before
+
+
+def _event(seq, action="draw", label="a"):
+    """A made-up event record."""
+    return seq, "k", f'{{"action":"{action}","issue":"i","armLabel":"{label}"}}', None
+
+
+def _batch(spark, *rows):
+    return spark.createDataFrame(list(rows), "seq long, key string, value string, ts timestamp")
+
+
+def _files(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_a_batch_writes_only_its_own_positions(spark, scratch):
+    stream, written = BanditStream(spark, "unused", f"{scratch}/out"), set()
+    index = f"{scratch}/out/positions"
+    for version in range(4):
+        gaps = [_event(10 ** 12 + (version * 50 + i) * 200) for i in range(50)]
+        again = [_event(10 ** 12), _event(10 ** 12 + 200 * 50 * version)]
+        stream.take_batch(_batch(spark, *gaps, *again, _event(version)), version)
+        new = _files(index) - written
+        assert written < _files(index) and spark.read.parquet(*new).count() == 51
+        written |= new
+    assert stream.current_arms().first().n == 204
+    near = stream.positions._near(_batch(spark, _event(2), _event(10 ** 12 + 400)))
+    assert sorted(df.count() for df in near) == [1, 1]        # nothing is read but what lies near
+
+
+def test_old_versions_are_removed_and_others_left(spark, scratch, monkeypatch):
+    monkeypatch.setattr(log_stream, "VERSIONS_TO_FULL", 1)
+    os.makedirs(f"{scratch}/out/versions/not-ours")
+    stream, sizes = BanditStream(spark, "unused", f"{scratch}/out"), []
+    for version in range(9):
+        stream.take_batch(_batch(spark, _event(version, label=f"a{version % 3}")), version)
+        sizes.append((len(os.listdir(f"{scratch}/out/versions")), len(os.listdir(f"{scratch}/out/versions/_committed"))))
+    assert max(sizes[5:]) <= max(sizes[:5]) and os.path.exists(f"{scratch}/out/versions/not-ours")
+    assert sorted((r.label, r.n) for r in stream.current_arms().collect()) == [("a0", 3), ("a1", 3), ("a2", 3)]
+    assert stream.changelog().count() == 9
+
+
+def test_a_batch_that_failed_halfway_is_taken_up(spark, scratch, monkeypatch):
+    stream = BanditStream(spark, "unused", f"{scratch}/out")
+    stream.take_batch(_batch(spark, _event(1)), 0)
+    for step in ("write_log", "changed_tables"):
+        with monkeypatch.context() as broken:
+            broken.setattr(BanditStream, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                stream.take_batch(_batch(spark, _event(1), _event(2), _event(3, "reward")), 1)
+        assert stream.current_arms().first().n == 1 and stream.changelog().count() == 1
+    again = BanditStream(spark, "unused", f"{scratch}/out")
+    again.take_batch(_batch(spark, _event(1), _event(2), _event(3, "reward")), 1)
+    assert again.current_arms().first().n == 3 and again.changelog().count() == 3
+
+
+def test_partitions_that_share_offsets_lose_nothing(spark, scratch):
+    columns = "partition int, offset long, key string, value string, timestamp timestamp"
+
+    def land(*messages):
+        made = spark.createDataFrame([(p, o, None if o == 1 else "k", v, None) for p, o, v in messages], columns)
+        made.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        return topic_landing(spark.readStream.schema(columns).parquet(f"{scratch}/topic"), f"{scratch}/out").collect()
+
+    first = land(*[(p, o, f"{p}:{o}") for p in range(3) for o in range(4)])
+    assert {(r.partition, r.offset, r.value) for r in first} == {(p, o, f"{p}:{o}") for p in range(3) for o in range(4)}
+    # a new partition comes, one message has no value, and two are delivered again
+    later = land((3, 0, "new"), (3, 1, None), (0, 4, ""), (0, 3, "0:3"), (2, 0, "2:0"))
+    given = {(r.partition, r.offset): r.log_seq for r in later}
+    assert len(later) == len(given) == len(set(given.values())) == 15
+    assert all(given[r.partition, r.offset] == r.log_seq for r in first)
+    for p in range(4):
+        own = [given[key] for key in sorted(given) if key[0] == p]
+        assert own == sorted(own)
+
+
+def test_subscribing_to_a_topic_names_it_and_starts_at_its_first_message():
+    options = topic_options("broker:9092", "events", max_messages=5)
+    assert options["subscribe"] == "events" and options["startingOffsets"] == "earliest"
+    assert options["kafka.bootstrap.servers"] == "broker:9092" and options["maxOffsetsPerTrigger"] == "5"
+
+
+def test_places_that_have_no_position_are_an_error(spark):
+    for partition, offset in ((1 << 16, 0), (0, 1 << 47), (-1, 0)):
+        with pytest.raises(Exception, match="no log position"):
+            spark.range(1).select(log_position(F.lit(partition), F.lit(offset).cast("long"))).collect()
