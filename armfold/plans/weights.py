@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
 from armfold.operators import compaction, reports
-from armfold.operators.blocks import even_blocks
-from armfold.operators.events import record_deltas
 from armfold.operators.expand import arm_event_totals as count_arm_events
 from armfold.operators.expand import totals_summaries
 from armfold.operators.fold import fold_changelog, fold_weights, folded, segment_summaries, with_scores
-from armfold.operators.registry import published_records
-from armfold.plans.common import accepted, arm_table, changelog, deltas, event_log, log_blocks
+from armfold.plans.common import accepted, arm_table, changelog, deltas, log_blocks
 from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
-from armfold.sources.sinks import read_latest, write_together, write_version
+from armfold.sources.sinks import read_latest, write_version
 from armfold.sources.tables import Tables
 
 ARM_COLS = ["issue", "label", "n", "last_seq", "alpha", "beta", "score"]
@@ -47,35 +44,6 @@ def latest_arms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_scores(latest.drop("score")).select(*latest.columns)
 
 
-def arms_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None = None) -> DataFrame:
-    """Arm weights as they stood at log position ``as_of_seq`` (inclusive).
-
-    Without a position, the middle of the log's seq range is used.  The
-    position filter reaches the Parquet scan.
-    """
-    raw = Tables(spark, tables_dir).event_records
-    if as_of_seq is None:
-        cut = raw.agg(F.floor((F.min("seq") + F.max("seq")) / 2).cast("long")).scalar()
-    else:
-        cut = F.lit(int(as_of_seq)).cast("long")
-    log = event_log(spark, tables_dir).where(F.col("seq") <= cut)
-    arms = fold_weights(record_deltas(log), blocks=even_blocks(raw.where(F.col("seq") <= cut)))
-    return with_scores(arms).select(*ARM_COLS)
-
-
-def changelog_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rebuild the published changelog and the current arm table in one batch run.
-
-    Writes both as one committed version under ``<out>``, so readers never pair a new
-    changelog with an old arm table.  Returns the changelog records.
-    """
-    out = out_dir or new_run_dir(spark, "changelog_backfill")
-    updates = published_records(changelog(spark, tables_dir, seed))
-    write_together({"changelog": updates, "arms": arm_table(spark, tables_dir, seed).select(*ARM_COLS)}, out)
-    return read_latest(spark, out, "changelog")
-
-
 def resume_from_saved_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             seed: int = DEFAULT_SEED) -> DataFrame:
     """Continue saved arm weights with only the events after each arm's last position.

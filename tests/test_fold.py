@@ -101,14 +101,6 @@ def test_whole_log_matches_step_by_step_fold(spark, data_dir, folder):
     assert {(r.issue, r.label): (r.n, r.last_seq, r.alpha, r.beta) for r in weights.collect()} == last
 
 
-def test_as_of_filter_reaches_the_scan(spark, sf001):
-    from armfold.plans.weights import arms_as_of
-
-    plan = arms_as_of(spark, sf001, as_of_seq=1_000_000_100_000)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(seq), LessThanOrEqual(seq," in plan
-    assert F is not None
-
-
 def test_blocks_hold_equally_many_records_where_positions_jump(spark):
     positions = [*range(1000), *(10 ** 12 + 1_000_000 * i for i in range(1000)), None]
     df = spark.createDataFrame([(p,) for p in positions], "seq long")

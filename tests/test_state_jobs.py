@@ -91,13 +91,6 @@ def test_committed_versions_never_change(spark, scratch):
     assert [read_latest(spark, f"{scratch}/pair", n).count() for n in "xy"] == [1, 2]
 
 
-def test_backfill_commits_changelog_and_arms_together(spark, sf001, scratch):
-    changelog = weights.changelog_backfill(spark, sf001, scratch)
-    arms = read_latest(spark, scratch, "arms")
-    assert changelog.select("issue", "label").distinct().count() == arms.count()
-    assert changelog.groupBy("issue", "label").agg(F.max("n").alias("n")).join(arms, ["issue", "label", "n"]).count() == arms.count()
-
-
 def test_stale_arms_and_regret(spark):
     events = spark.createDataFrame(
         [(1, "draw", "i", "a", 0), (2, "draw", "i", "b", 30 * HOUR), (3, "reward", "i", "b", 30 * HOUR), (4, "draw", "i", "a", 5 * HOUR), (5, "draw", "i", "b", 31 * HOUR)],
