@@ -11,6 +11,7 @@ from armfold.operators.expand import event_message
 from armfold.plans.common import accepted, event_log, log_blocks
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
+from armfold.sources.sinks import read_latest, write_with_parts
 from armfold.sources.tables import Tables
 
 
@@ -28,19 +29,17 @@ def _statuses(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def decode_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the event log strictly; rejected records go to a quarantine table.
 
-    Writes ``<out>/decoded`` (one row per distinct seq) and ``<out>/quarantine``
-    (``seq, value, reason``), then returns the decoded rows.
+    Writes the tables ``decoded`` (one row per distinct seq) and ``quarantine`` (``seq, value,
+    reason``) as one version under ``<out>``, then returns the decoded rows.
     """
     out = out_dir or new_run_dir(spark, "decode_events")
     decoded = rec.decode_event_records(event_log(spark, tables_dir), ("value",))
     decoded = rec.one_per_seq(decoded.withColumn(
         "value", F.when(F.col("status") != rec.OK, F.col("value"))))
-    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
-    stored = spark.read.parquet(f"{out}/decoded")
-    (stored.where(F.col("status") != rec.OK)
-     .select("seq", "value", F.col("status").alias("reason"))
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return stored.select("seq", "status", "action", "issue", "arm_label")
+    rejected = {"quarantine": lambda rows: rows.where(F.col("status") != rec.OK).select(
+        "seq", "value", F.col("status").alias("reason"))}
+    write_with_parts(decoded, "decoded", rejected, out)
+    return read_latest(spark, out, "decoded").select("seq", "status", "action", "issue", "arm_label")
 
 
 def validate_event_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,16 +50,14 @@ def validate_event_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def action_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine-mode validation: every decoded event with ``accepted``.
 
-    The rejected ones are written to ``<out>/quarantine`` with reason ``bad_action``.
+    The rejected ones are also written as table ``quarantine`` with reason ``bad_action``.
     """
     out = out_dir or new_run_dir(spark, "validate_actions")
     checked = ev.validate_actions(rec.decode_events(event_log(spark, tables_dir)), mode="quarantine")
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    (stored.where(~F.col("accepted")).select("seq", "action", "issue", "arm_label",
-                                            F.lit(rec.BAD_ACTION).alias("reason"))
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return stored
+    rejected = {"quarantine": lambda rows: rows.where(~F.col("accepted")).select(
+        "seq", "action", "issue", "arm_label", F.lit(rec.BAD_ACTION).alias("reason"))}
+    write_with_parts(checked, "checked", rejected, out)
+    return read_latest(spark, out, "checked")
 
 
 def event_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,25 +71,18 @@ def key_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the log as a clean event table and a quarantine table.
 
-    ``<out>/events`` holds the accepted events (``seq, ts, action, issue,
-    arm_label``), ``<out>/quarantine`` the rejected ones with raw value and
-    reason.  Both are overwritten on a re-run, so re-running adds no duplicates.
-    Returns every distinct seq with its status.
+    Table ``events`` holds the accepted events (``seq, ts, action, issue, arm_label``),
+    ``quarantine`` the rejected ones with raw value and reason.  A re-run adds a new version of
+    both, so readers see one complete run and no duplicates.  Returns every distinct seq with
+    its status.
     """
     out = out_dir or new_run_dir(spark, "event_ingest")
-    rows = _statuses(event_log(spark, tables_dir), ("ts",))
-    rows.write.mode("overwrite").parquet(f"{out}/_landed")
-    landed = spark.read.parquet(f"{out}/_landed")
-    (landed.where(F.col("status") == rec.OK).select("seq", "ts", "action", "issue", "arm_label")
-     .write.mode("overwrite").parquet(f"{out}/events"))
-    (landed.where(F.col("status") != rec.OK)
-     .select("seq", "ts", "value", F.col("status").alias("reason"), "action", "issue", "arm_label")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    clean = spark.read.parquet(f"{out}/events").select(
-        "seq", "ts", F.lit(rec.OK).alias("status"), "action", "issue", "arm_label")
-    rejected = spark.read.parquet(f"{out}/quarantine").select(
-        "seq", "ts", F.col("reason").alias("status"), "action", "issue", "arm_label")
-    return clean.unionByName(rejected)
+    parts = {
+        "events": lambda rows: rows.where(F.col("status") == rec.OK).select("seq", "ts", "action", "issue", "arm_label"),
+        "quarantine": lambda rows: rows.where(F.col("status") != rec.OK).select(
+            "seq", "ts", "value", F.col("status").alias("reason"), "action", "issue", "arm_label")}
+    write_with_parts(_statuses(event_log(spark, tables_dir), ("ts",)), "landed", parts, out)
+    return read_latest(spark, out, "landed").select("seq", "ts", "status", "action", "issue", "arm_label")
 
 
 def publish_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

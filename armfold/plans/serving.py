@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armfold.operators import registry as reg
 from armfold.plans.common import arm_table
 from armfold.session import new_run_dir
-from armfold.sources.sinks import read_latest, write_json_lines, write_version
+from armfold.sources.sinks import (commit_version, committed_versions, new_attempt, read_latest, write_for_lookup,
+                                   write_json_lines)
 from armfold.sources.tables import Tables
 from armfold.plans.weights import FINAL_WEIGHTS_SQL
 
@@ -42,11 +44,19 @@ def best_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_arm_table(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Write the current arm table as a new committed version and read it back."""
-    write_version(arm_table(spark, tables_dir), table_dir)
+    """Write the current arm table as a new committed version, ordered for lookups, and read it back."""
+    version = (committed_versions(spark, table_dir) or [-1])[-1] + 1
+    folder = new_attempt(table_dir, version)
+    write_for_lookup(arm_table(spark, tables_dir), reg.ARM, folder)
+    commit_version(spark, table_dir, version, [folder])
     return read_latest(spark, table_dir)
 
 
+def published_arm(spark: SparkSession, table_dir: str, issue: str, label: str) -> DataFrame:
+    """The state of one arm in the newest published table: one row, or none if it was never seen."""
+    return read_latest(spark, table_dir).where((F.col("issue") == issue) & (F.col("label") == label))
+
+
 def bandit_snapshot_service(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Answer every snapshot request from one committed version of the arm table.

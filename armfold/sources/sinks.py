@@ -14,6 +14,7 @@ folders too, oldest first.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,26 @@ def write_together(tables: dict[str, DataFrame], table_dir: str, version: int |
     commit_version(spark, table_dir, version, [folder])
 
 
+def write_with_parts(df: DataFrame, name: str, parts: dict[str, Callable[[DataFrame], DataFrame]], table_dir: str) -> None:
+    """Write ``df`` and tables made from it as the next version; ``df`` itself is computed once."""
+    spark = df.sparkSession
+    version = (committed_versions(spark, table_dir) or [-1])[-1] + 1
+    folder = new_attempt(table_dir, version)
+    whole = stored(df, f"{folder}/{name}")
+    for part, made_from in parts.items():
+        made_from(whole).write.parquet(f"{folder}/{part}")
+    commit_version(spark, table_dir, version, [folder])
+
+
+def write_for_lookup(df: DataFrame, keys: list[str], path: str) -> None:
+    """Write a table in which a row is found by its keys without reading much else.
+
+    Rows are ordered by the keys over all files, so the value ranges that Parquet keeps of files,
+    row groups and pages rule out nearly everything but the row's own page.
+    """
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+
+
 def read_latest(spark: SparkSession, table_dir: str, name: str = "", fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a table of the newest committed version."""
     versions = committed_versions(spark, table_dir)

@@ -79,6 +79,10 @@ class BanditStream(LogStream):
         """The arm table of the newest version."""
         return newest_arms(self.read("arms", self.folders()))
 
+    def arm(self, issue: str, label: str) -> DataFrame:
+        """The current state of one arm: one row, or none if it was never seen."""
+        return self.current_arms().where((F.col("issue") == issue) & (F.col("label") == label))
+
     def best_arms(self) -> DataFrame:
         return self.read("best_arms", self.folders()[-1:])
 

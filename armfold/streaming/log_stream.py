@@ -21,7 +21,7 @@ from armfold import schemas
 from armfold.operators.events import is_valid_action
 from armfold.sources import records as rec
 from armfold.sources.sinks import (MARKERS, commit_version, committed_versions, file_system, is_committed, new_attempt,
-                                   version_folders)
+                                   version_folders, write_for_lookup)
 from armfold.streaming.positions import PositionIndex
 
 VERSIONS_TO_FULL = 20
@@ -82,7 +82,7 @@ class LogStream:
         return {}
 
     def full_tables(self, folders: list[str]) -> dict[str, DataFrame]:
-        """The whole state, put together from several versions."""
+        """The whole state, put together from several versions; a table's first two columns are its keys."""
         return {}
 
     def folders(self) -> list[str]:
@@ -119,7 +119,7 @@ class LogStream:
         whole = f"{folder}-full"
         self.written[version].append(whole)
         for name, table in self.full_tables([*earlier, folder]).items():
-            table.write.parquet(f"{whole}/{name}")
+            write_for_lookup(table, table.columns[:2], f"{whole}/{name}")
         commit_version(spark, self.versions_dir, version, [whole])
         self._retire(version)
 

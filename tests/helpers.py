@@ -1,9 +1,11 @@
-"""Brute-force references used by the tests."""
+"""Brute-force references and made-up tables used by the tests."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
+from armfold import schemas
+
 
 def fold_sequence(actions: str, start: tuple[int, int] | None = None) -> list[tuple[int, int]]:
     """Step-by-step fold of a string of D (draw) and R (reward)."""
@@ -35,3 +37,17 @@ def fold_rows(rows):
                 a, b = max(1, a + da), max(1, b + db)
             result[seq] = (issue, label, n, a, b)
     return result
+
+
+def write_tables(spark, folder, **tables):
+    """Write made-up rows under the declared schemas; tables not given are empty."""
+    for name, schema in schemas.TABLES.items():
+        rows = spark.createDataFrame(tables.get(name, []), schema)
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def log(spark, *events):
+    """Made-up log rows from (seq, D or R, issue, label)."""
+    words = {"D": "draw", "R": "reward"}
+    return [(seq, issue, f'{{"action":"{words[a]}","issue":"{issue}","armLabel":"{label}"}}', None) for seq, a, issue, label in events]

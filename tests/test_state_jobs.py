@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from helpers import fold_sequence
+from helpers import fold_sequence, log, write_tables
 from pyspark.sql import functions as F
 
 from armfold import schemas
@@ -20,20 +20,6 @@ from armfold.sources.sinks import committed_versions, new_attempt, read_latest,
 HOUR = 3_600_000_000
 
 
-def write_tables(spark, folder, **tables):
-    """Write made-up rows under the declared schemas; tables not given are empty."""
-    for name, schema in schemas.TABLES.items():
-        rows = spark.createDataFrame(tables.get(name, []), schema)
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
-def log(spark, *events):
-    """Made-up log rows from (seq, D or R, issue, label)."""
-    words = {"D": "draw", "R": "reward"}
-    return [(seq, issue, f'{{"action":"{words[a]}","issue":"{issue}","armLabel":"{label}"}}', None) for seq, a, issue, label in events]
-
-
 def test_resume_keeps_early_events_of_arms_without_saved_state(spark, scratch):
     events = log(spark, (1, "D", "i", "new"), (2, "D", "i", "new"), (12, "D", "i", "new"), (9, "R", "i", "saved"), (11, "R", "i", "saved"))
     state = [("i", "saved", 3, 4, 6, 10, 0.5, None), ("i", "idle", 2, 2, 3, 4, 0.25, None)]
