@@ -1,12 +1,14 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-A lexicon transducer rewrites words as symbols: insult, threat, target, negation, report.
-Small two-state transducers read the symbols of a clause, each remembering one thing (a
-target was named, a negation holds, someone is being quoted), and their composition decides
-what a clause weighs: an insult aimed at somebody more than a bare one, a negated or quoted
-one less, a threat only when it has a target.  Documents are judged by their matched
-clauses.  Insults and their weights, and how clause weights become a probability, are
-learned from labelled documents.
+A lexicon transducer rewrites words as symbols: insult, threat, target, negation, report and
+speaker.  Small transducers read the symbols of a clause, each remembering one thing: somebody was
+named, something is negated, someone is quoted, the writer speaks in the first person.  Their composition
+reads every clause once forwards and once backwards, so what stands on either side of a match
+counts.  An insult aimed at somebody weighs more than a bare one, a negated or quoted one less.
+A threat needs a target, and weighs less where no speaker makes it.
+
+Documents are judged by their matched clauses.  Insults and their weights, and how clause
+weights become a probability, are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -23,43 +25,79 @@ from armfold.llm.common import read_table, row_slices, stored
 from armfold.llm.logistic import LogisticModel, fit_logistic
 from armfold.llm.words import words_of
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 3, 4, 5
-# Grammar words by symbol, in English, German, French and Spanish.
+INSULT, THREAT, TARGET, NEGATION, REPORT, SPEAKER = MATCHES_AND_CONTEXT = 1, 2, 3, 4, 5, 6
+# Grammar words by symbol, in English, German, French and Spanish.  Apostrophes end words.
 GRAMMAR_WORDS = {
     THREAT: "kill murder shoot stab strangle bomb töten umbringen erschießen tuer frapper égorger matar golpear degollar",
-    TARGET: "you your he she they them him her people du ihr euch sie leute tu toi vous eux ils gens tú vosotros ustedes ellos gente",
-    NEGATION: "not never no nobody isn aren kein keine nicht nie niemals ne jamais aucun nunca jamás ningún",
+    TARGET: "you your he she they them him her people du dich dir ihr euch sie ihn ihm leute tu te toi vous eux ils lui gens "
+            "tú ti vosotros ustedes ellos ellas gente",
+    NEGATION: "not never no nobody cannot don doesn didn isn aren wasn weren won wouldn shouldn couldn kein keine nicht nie niemals "
+              "ne jamais aucun nunca jamás ningún",
     REPORT: "said says wrote reported quoted called claimed sagte schrieb berichtete zitierte dit écrit rapporté dijo escribió citó",
+    SPEAKER: "i we ich wir je j nous yo nosotros nosotras",
 }
-# What one clause match weighs, times the lexical weight of its word.
-AIMED, NEGATED, QUOTED, THREAT_WEIGHT = 1.25, 0.3, 0.5, 3.0
+# What a transducer tells about a match when it reads one.
+AIMED, NEGATED, NEGATED_AFTER, QUOTED, SPOKEN = 1, 2, 4, 8, 16
+# How each of these changes what the match weighs; a threat has a weight of its own.
+FACTORS = {AIMED: 1.25, NEGATED: 0.3, NEGATED_AFTER: 0.6, QUOTED: 0.5}
+THREAT_WEIGHT, UNSPOKEN_THREAT = 3.0, 0.4
 MAX_TRAINING_DOCS = 60_000
-MAX_TERMS = 50_000
 LEAST_DOCS, LEAST_LOG_ODDS = 4, 1.2
 TOXIC_SCORE = 0.7
 SLICE_CHARS = 1 << 21
 FEATURES = 5
 
 
-def composed_transducer() -> dict[tuple[tuple[bool, bool, bool], int], tuple[tuple[bool, bool, bool], float]]:
-    """Transitions of the composition: (state, symbol) -> (next state, weight factor).
+Moves = dict[tuple[int, int], tuple[int, int]]
 
-    A state tells whether the clause has named a target, negated, or begun to quote.
+
+def remembering(symbol: int, told: int) -> Moves:
+    """(state, symbol) -> (next state, what is told): from ``symbol`` on, every match is told."""
+    return {(0, symbol): (1, 0), (1, INSULT): (1, told), (1, THREAT): (1, told)}
+
+
+def negating() -> Moves:
+    """A negation holds for the next match."""
+    return {(0, NEGATION): (1, 0), (1, INSULT): (0, NEGATED), (1, THREAT): (0, NEGATED)}
+
+
+def negating_backwards() -> Moves:
+    """A negation holds for the match before it, unless it belongs to one that follows (state 1)."""
+    moves = {(0, NEGATION): (2, 0), (1, NEGATION): (0, 0)}
+    for match in (INSULT, THREAT):
+        moves |= {(0, match): (1, 0), (1, match): (1, 0), (2, match): (1, NEGATED_AFTER)}
+    return moves
+
+
+def composed(*parts: Moves) -> dict[tuple[tuple[int, ...], int], tuple[tuple[int, ...], int]]:
+    """One transducer that runs all parts side by side and tells what any of them tells.
+
+    A part without a move for a symbol stays where it is.  Only states that can be reached are built.
     """
-    table = {}
-    for state in product((False, True), repeat=3):
-        aimed, negated, quoted = state
-        factor = (AIMED if aimed else 1.0) * (NEGATED if negated else 1.0) * (QUOTED if quoted else 1.0)
-        table[state, TARGET] = (True, negated, quoted), 0.0
-        table[state, NEGATION] = (aimed, True, quoted), 0.0
-        table[state, REPORT] = (aimed, negated, True), 0.0
-        table[state, INSULT] = (aimed, False, quoted), factor
-        table[state, THREAT] = (aimed, False, quoted), factor if aimed else 0.0
+    table, waiting = {}, [(0,) * len(parts)]
+    while waiting:
+        states = waiting.pop()
+        if (states, INSULT) in table:
+            continue
+        for symbol in MATCHES_AND_CONTEXT:
+            moves = [part.get((state, symbol), (state, 0)) for part, state in zip(parts, states)]
+            table[states, symbol] = tuple(state for state, _ in moves), sum(told for _, told in moves)
+            waiting.append(table[states, symbol][0])
     return table
 
 
+def factor(symbol: int, told: int) -> float:
+    """What a match weighs, as a multiple of its word's weight, given all that is told about it."""
+    if symbol == THREAT and not told & AIMED:
+        return 0.0
+    total = UNSPOKEN_THREAT if symbol == THREAT and not told & SPOKEN else 1.0
+    for flag, value in FACTORS.items():
+        total *= value if told & flag else 1.0
+    return total
+
+
 class Grammar:
-    """The lexicon, sorted by word hash, and the transducer that reads its symbols."""
+    """The lexicon, sorted by word hash, and the transducers that read its symbols."""
 
     def __init__(self, insults: pd.DataFrame):
         hashes, symbols, weights = [insults["term"].to_numpy().view(np.uint64)], [np.full(len(insults), INSULT)], [
@@ -72,7 +110,9 @@ class Grammar:
         every = np.concatenate(hashes)
         self.hashes, first = np.unique(every, return_index=True)
         self.symbols, self.weights = np.concatenate(symbols)[first], np.concatenate(weights)[first]
-        self.transitions = composed_transducer()
+        context = remembering(TARGET, AIMED), remembering(REPORT, QUOTED), remembering(SPEAKER, SPOKEN)
+        self.forwards, self.backwards = composed(*context, negating()), composed(*context, negating_backwards())
+        self.factors = {(symbol, told): factor(symbol, told) for symbol in (INSULT, THREAT) for told in range(32)}
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         """Per text: sum, largest and number of clause weights, the sum by length, and length."""
@@ -96,18 +136,24 @@ class Grammar:
         return out
 
     def _clause_weights(self, rows, clauses, symbols, weights) -> Iterator[tuple[int, float]]:
-        """Run the transducer over each clause; gives (row, weight) of clauses that match."""
-        rest = (False, False, False)
-        state, total, last = rest, 0.0, None
-        for row, clause, symbol, weight in zip(rows, clauses, symbols, weights):
-            if (row, clause) != last:
+        """Read each clause in both directions; gives (row, weight) of clauses that match."""
+        start = 0
+        for stop in range(1, len(rows) + 1):
+            if stop == len(rows) or clauses[stop] != clauses[start] or rows[stop] != rows[start]:
+                total = self.clause_weight(symbols[start:stop], weights[start:stop])
                 if total:
-                    yield last[0], total
-                state, total, last = rest, 0.0, (row, clause)
-            state, factor = self.transitions[state, symbol]
-            total += factor * weight
-        if total:
-            yield last[0], total
+                    yield rows[start], total
+                start = stop
+
+    def clause_weight(self, symbols: list[int], weights: list[float]) -> float:
+        """The weight of a clause, given its symbols and the lexical weights of their words."""
+        told = [0] * len(symbols)
+        for table, order in ((self.forwards, range(len(symbols))), (self.backwards, reversed(range(len(symbols))))):
+            states = (0,) * 4
+            for i in order:
+                states, more = table[states, symbols[i]]
+                told[i] |= more
+        return sum(self.factors[symbol, flags] * weight for symbol, flags, weight in zip(symbols, told, weights) if symbol <= THREAT)
 
 
 class ToxicityModel:
@@ -136,8 +182,8 @@ def term_counts(train: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def learn_insults(train: DataFrame, max_terms: int = MAX_TERMS) -> pd.DataFrame:
-    """Words that mark toxic documents: term and weight, at most ``max_terms``.
+def learn_insults(train: DataFrame) -> pd.DataFrame:
+    """Words that mark toxic documents: term and weight, of all that pass the test.
 
     The weight is the log odds ratio with both counts moved one standard deviation against
     the word, so that rare words must be very clear.
@@ -147,7 +193,7 @@ def learn_insults(train: DataFrame, max_terms: int = MAX_TERMS) -> pd.DataFrame:
     weight = (F.log((F.col("toxic") - F.sqrt("toxic") + 0.5) / F.lit(toxic))
               - F.log((F.col("other") + F.sqrt("other") + 0.5) / F.lit(other)))
     return (term_counts(train).where(F.col("toxic") >= LEAST_DOCS).select("term", weight.alias("weight"))
-            .where(F.col("weight") >= LEAST_LOG_ODDS).orderBy(F.desc("weight"), "term").limit(max_terms).toPandas())
+            .where(F.col("weight") >= LEAST_LOG_ODDS).toPandas())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
