@@ -27,7 +27,7 @@ def test_spans_match_a_plain_scan(spark):
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         spans = slow_spans(text or "")
-        assert rows[i].spans == ",".join(spans), text
+        assert [s for s in rows[i].spans.split(",") if s and not s.startswith("bare")] == spans, text
         assert rows[i].base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [rows[i].n_assign, rows[i].n_access, rows[i].n_hex] == [
             sum(s.startswith(k) for s in spans) for k in ("assign", "access", "hex")]
@@ -43,5 +43,18 @@ def test_copied_values_are_examples_and_owned_ones_live(spark):
                       | {(30, "placeholder", 1, 1)})
 
 
+def test_live_values_are_found_without_their_keyword(spark):
+    # The credentials are made up for the test.
+    own, shared = "Zk93jdLq02mN", "Exampl3Value9"
+    rows = [(1, f"token={own}", "s1"), (2, f"see {own}. Or ({own}), not x{own} é", "s1"), (3, f'"token": "{own}" {own}', "s1"),
+            (4, shared, "s2"), (5, "build 12345678 of 2024-01-01", "s1")] + [(10 + i, f"password={shared}", f"s{i}") for i in range(4)]
+    got = {r.doc_id: r for r in secrets.secrets_by_document(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got[2].spans == "bare:4:16,bare:22:34" and (got[2].n_assign, got[2].n_live) == (0, 2)
+    assert got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert got[3].spans == "assign:1:22,bare:24:36"
+    assert got[4].spans == got[5].spans == ""
+
+
 def test_empty_table(spark):
     assert secrets.secrets_by_document(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
