@@ -31,7 +31,8 @@ from armfold.llm.common import read_table, row_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ADJACENT_SPACES = re.compile(r"\s\s").search
-CACHED_UNITS = 250_000
+CACHE_BYTES = 160 << 20
+ENTRY_BYTES = 200        # what a dictionary entry with its two objects takes besides their contents
 SLICE_CHARS = 1 << 20
 
 
@@ -102,6 +103,7 @@ class BytePairCodec:
         # Pre-tokens and longer units with their ids as packed 32-bit integers, which take a
         # fraction of a tuple's memory.
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.byte_pairs = np.full(1 << 16, -1, dtype=np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
@@ -199,20 +201,27 @@ class BytePairCodec:
         known = self.known
         new = list(set(chain.from_iterable(split)).difference(known))
         known.update(zip(new, self.merge([piece.encode() for piece in new])))
-        for unit, parts in zip(units, split):
-            if len(parts) != 1:
-                known[unit] = b"".join(map(known.__getitem__, parts))
+        several = [unit for unit, parts in zip(units, split) if len(parts) != 1]
+        known.update((unit, b"".join(map(known.__getitem__, parts))) for unit, parts in zip(units, split) if len(parts) != 1)
+        for added in (new, several):
+            self.known_bytes += len(added) * ENTRY_BYTES + 2 * sum(map(len, added))
+
+    def _forget(self, used: set[str]) -> None:
+        """Keep only what the latest texts used, which holds the frequent units."""
+        self.known = {unit: self.known[unit] for unit in used}
+        self.known_bytes = len(used) * ENTRY_BYTES + 2 * sum(map(len, used))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        known = self.known
         for start, stop in row_slices(texts, SLICE_CHARS):
-            if len(known) > CACHED_UNITS:
-                known.clear()
             units = [self._units(text) if text else [] for text in texts[start:stop]]
-            self._learn(list(set(chain.from_iterable(units)).difference(known)))
+            used = set(chain.from_iterable(units))
+            self._learn(list(used.difference(self.known)))
+            known = self.known
             for parts in units:
                 yield np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
+            if self.known_bytes > CACHE_BYTES:
+                self._forget(used)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
