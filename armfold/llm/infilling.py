@@ -11,6 +11,7 @@ A *token* is a word with the white space before it; white space at the end is on
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armfold.llm.common import read_table
+from armfold.llm.common import read_table, row_slices
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 PLAIN, PSM, SPM = "plain", "psm", "spm"
@@ -108,10 +109,13 @@ def with_infilling(docs: DataFrame, recipe: Recipe = Recipe(), column: str = "te
     """
 
     @F.pandas_udf("output string, form string, n_tokens long, prefix_chars long, middle_chars long")
-    def examples(texts: pd.Series, ids: pd.Series) -> pd.DataFrame:
-        rows = [infilling_example(text or "", doc_id or "", recipe) for text, doc_id in zip(texts, ids)]
-        made = pd.DataFrame(rows, columns=["output", "form", "n_tokens", "prefix_chars", "middle_chars"])
-        return made.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
+    def examples(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, ids in batches:
+            # Handed on slice by slice, so that a batch's outputs are never held all at once.
+            for start, stop in row_slices(texts):
+                rows = [infilling_example(text or "", doc_id or "", recipe) for text, doc_id in zip(texts[start:stop], ids[start:stop])]
+                made = pd.DataFrame(rows, columns=["output", "form", "n_tokens", "prefix_chars", "middle_chars"])
+                yield made.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
 
     return docs.withColumn(into, examples(F.col(column), F.col("doc_id").cast("string")))
 
@@ -120,8 +124,11 @@ def with_restored(examples: DataFrame, column: str = "infilling", into: str = "r
     """Add the original text of each example, rebuilt from its output and form alone."""
 
     @F.pandas_udf("string")
-    def undo(outputs: pd.Series, forms: pd.Series) -> pd.Series:
-        return pd.Series([restored(output.encode(), form).decode() for output, form in zip(outputs, forms)], dtype=object)
+    def undo(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for outputs, forms in batches:
+            for start, stop in row_slices(outputs):
+                pairs = zip(outputs[start:stop], forms[start:stop])
+                yield pd.Series([restored(output.encode(), form).decode() for output, form in pairs], dtype=object)
 
     return examples.withColumn(into, undo(F.col(f"{column}.output"), F.col(f"{column}.form")))
 
