@@ -32,15 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 
     This cuts the lineage: what is computed once is not computed again when an
-    executor is lost or when several later steps read it.
+    executor is lost or when several later steps read it.  ``codec`` is worth
+    changing to zstd for tables that hold whole texts.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 

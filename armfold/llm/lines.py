@@ -1,13 +1,17 @@
 """Removal of multi-line passages that occur more than once in the corpus.
 
-Every pair of neighbouring lines is looked up by its digest, so a passage is found whatever
-surrounds it.  A pair that also stands at an earlier place is a repeat, and repeats in a row
-form the passages that are removed.  Pairs are compared byte by byte before anything goes.
+Documents are cut into chunks of whole lines where a rolling hash over the hashes of
+neighbouring lines says so, which makes the cuts move along with the text.  Chunks that stand
+at an earlier place too are repeats as a whole.  At the ends of a repeated passage the chunks
+differ, as they reach into other text; there, and in short passages, repeats are found by
+pairs of neighbouring lines, of which only the first occurrence of each chunk is searched.
+Neighbouring chunks share a line, so every pair lies in exactly one chunk.  All repeats are
+compared byte by byte before anything goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import xxhash
@@ -17,6 +21,11 @@ from pyspark.sql import functions as F
 from armfold.llm.common import read_table, stored
 
 DIGEST_BYTES = 16
+WINDOW_LINES = 3
+LINES_TO_BOUNDARY = 4
+MOST_PAIRS = 256
+BASE = 0x9E3779B97F4A7C15
+MASK = (1 << 64) - 1
 
 
 def text_lines(text: str) -> tuple[list[str], list[int]]:
@@ -29,51 +38,91 @@ def text_lines(text: str) -> tuple[list[str], list[int]]:
     return [lines[i] for i in solid], [0, *solid[1:], len(lines)]
 
 
-def line_pairs(docs: DataFrame) -> DataFrame:
-    """All pairs of neighbouring lines: doc_id, text_hash, start (counts lines with text), digest."""
+def chunk_bounds(lines: list[str]) -> list[tuple[int, int]]:
+    """The first and last line of each chunk; a chunk starts with the last line of the one before.
+
+    A chunk ends with a line at which the rolling hash of the last ``WINDOW_LINES`` lines is
+    divisible by ``LINES_TO_BOUNDARY``, and after ``MOST_PAIRS`` pairs of lines at the latest.
+    """
+    bounds, start, rolled = [], 0, 0
+    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
+    oldest = pow(BASE, WINDOW_LINES, 1 << 64)
+    for i, line_hash in enumerate(hashes):
+        rolled = (rolled * BASE + line_hash) & MASK
+        if i >= WINDOW_LINES:
+            rolled = (rolled - hashes[i - WINDOW_LINES] * oldest) & MASK
+        if i > start and ((rolled >> 32) % LINES_TO_BOUNDARY == 0 or i - start == MOST_PAIRS or i == len(lines) - 1):
+            bounds.append((start, i))
+            start = i
+    return bounds
+
+
+def digest(passage: str) -> bytes:
+    return xxhash.xxh3_128_digest(passage)[:DIGEST_BYTES]
+
+
+def line_chunks(docs: DataFrame, key: Callable[[str], bytes]) -> DataFrame:
+    """All chunks: doc_id, text_hash, start (counts lines with text), key, and pairs, the keys of its pairs of lines."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in batch.itertuples(index=False, name=None):
                 lines, _ = text_lines(text or "")
-                rows += [(doc_id, text_hash, start, xxhash.xxh3_128_digest(f"{line}\n{after}")[:DIGEST_BYTES])
-                         for start, (line, after) in enumerate(zip(lines, lines[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "digest"])
+                rows += [(doc_id, text_hash, start, key("\n".join(lines[start:end + 1])),
+                          [key(f"{lines[i]}\n{lines[i + 1]}") for i in range(start, end)])
+                         for start, end in chunk_bounds(lines)]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "key", "pairs"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        pairs, f"doc_id {id_type}, text_hash long, start int, digest binary")
+        chunks, f"doc_id {id_type}, text_hash long, start int, key binary, pairs array<binary>")
 
 
-def repeated_pairs(docs: DataFrame) -> DataFrame:
-    """For each document the pairs whose digest occurs elsewhere too: doc_id, text_hash, marks.
+def repeated_passages(docs: DataFrame, key: Callable[[str], bytes]) -> DataFrame:
+    """For each document the chunks and pairs that occur elsewhere too: doc_id, text_hash, marks.
 
-    A mark has start, digest and is_first.  Rows equal in doc_id and text count as one document.
+    A mark has start, n_pairs, key and is_first.  Rows equal in doc_id and text count as one document.
     """
-    pairs = stored(line_pairs(docs), "line-pairs")
     place = F.struct("doc_id", "text_hash", "start")
-    shared = (pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
-    mark = F.struct("start", "digest", place.eqNullSafe(F.col("first")).alias("is_first"))
-    return (pairs.join(shared, "digest").groupBy("doc_id", "text_hash")
-            .agg(F.collect_set(mark).alias("marks")))
+    mark = F.struct("start", "n_pairs", "key", place.eqNullSafe(F.col("first")).alias("is_first")).alias("mark")
+    is_shared = ~F.col("first").eqNullSafe(F.col("last"))
+    first_and_last = F.min(place).alias("first"), F.max(place).alias("last")
 
+    # The aggregated sides of both joins are stored, so that Spark can split a very common key.
+    chunks = stored(line_chunks(docs, key), "line-chunks")
+    distinct = stored(chunks.groupBy("key").agg(*first_and_last, F.any_value("pairs").alias("pairs")), "distinct-chunks")
+    whole = (chunks.select("doc_id", "text_hash", "start", F.size("pairs").alias("n_pairs"), "key")
+             .join(distinct.where(is_shared).select("key", "first"), "key").select("doc_id", "text_hash", mark))
 
-def pair_texts(marked: DataFrame) -> DataFrame:
-    """The marked pairs with their text: _id, _hash, start, digest, pair."""
-    id_type = marked.schema["_id"].dataType.simpleString()
+    pairs = distinct.select("first", F.posexplode("pairs").alias("at", "key")).select(
+        "first.doc_id", "first.text_hash", (F.col("first.start") + F.col("at")).alias("start"), F.lit(1).alias("n_pairs"), "key")
+    shared = stored(pairs.groupBy("key").agg(*first_and_last).where(is_shared).select("key", "first"), "shared-pairs")
+    single = pairs.join(shared, "key").select("doc_id", "text_hash", mark)
+    return whole.unionByName(single).groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks"))
+
+
+def with_marks(docs: DataFrame, key: Callable[[str], bytes]) -> DataFrame:
+    """The documents with ``_marks``, their repeated passages, or null if they have none."""
+    marks = repeated_passages(docs, key).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                                                F.col("marks").alias("_marks"))
+    return stored(docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left"),
+                  "marked-lines", codec="zstd")
+
+
+def differ_under_one_key(marked: DataFrame) -> bool:
+    """Whether two passages with the same key differ in any byte."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text_hash, text, marks in batch.itertuples(index=False, name=None):
+            rows = set()
+            for text, marks in batch.itertuples(index=False, name=None):
                 lines, _ = text_lines(text)
-                rows += [(doc_id, text_hash, m["start"], m["digest"], "\n".join(lines[m["start"]:m["start"] + 2])) for m in marks]
-            yield pd.DataFrame(rows, columns=["_id", "_hash", "start", "digest", "pair"])
+                rows |= {(m["key"], "\n".join(lines[m["start"]:m["start"] + m["n_pairs"] + 1])) for m in marks}
+            yield pd.DataFrame(list(rows), columns=["key", "passage"])
 
-    return marked.where("_marks is not null").select("_id", "_hash", "text", "_marks").mapInPandas(
-        fetch, f"_id {id_type}, _hash long, start int, digest binary, pair string")
+    passages = marked.where("_marks is not null").select("text", "_marks").mapInPandas(fetch, "key binary, passage string")
+    return not passages.distinct().groupBy("key").count().where("count > 1").isEmpty()
 
 
 def without_lines(text: str, repeats: set[int]) -> tuple[str, int]:
@@ -100,30 +149,19 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     nothing but repeats is left with an empty text.  Null texts stay null.
     """
     columns = docs.columns
-    marks = repeated_pairs(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                                        F.col("marks").alias("_marks"))
-    marked = stored(docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left"),
-                    "marked-lines")
-    found = pair_texts(marked)
-    clashing = stored(found.select("digest", "pair").distinct().groupBy("digest").agg(F.count("*").alias("n"))
-                      .where("n > 1").select("digest"), "clashing-digests")
-    if clashing.isEmpty():
-        judged = marked.withColumn("_keep", F.array().cast("array<int>"))
-    else:
-        # Different pairs share a digest: each of them stays where its own text occurs first.
-        firsts = (found.join(clashing, "digest", "left_semi").groupBy("digest", "pair")
-                  .agg(F.min(F.struct("_id", "_hash", "start")).alias("first"))
-                  .groupBy(F.col("first._id").alias("_other_id"), F.col("first._hash").alias("_other_hash"))
-                  .agg(F.collect_set("first.start").alias("_keep")))
-        judged = marked.join(firsts, F.col("_id").eqNullSafe(F.col("_other_id")) & (F.col("_hash") == F.col("_other_hash")), "left")
-    repeats = F.filter("_marks", lambda m: ~m["is_first"] & ~F.array_contains(F.coalesce("_keep", F.array()), m["start"]))
+    marked = with_marks(docs, digest)
+    if differ_under_one_key(marked):
+        # Next to impossible with whole digests: the passages themselves serve as keys then.
+        marked = with_marks(docs, str.encode)
+    repeats = F.filter("_marks", lambda m: ~m["is_first"])
+    starts = F.flatten(F.transform(repeats, lambda m: F.sequence(m["start"], m["start"] + m["n_pairs"] - 1)))
 
     @F.pandas_udf("text string, n_lines_removed int")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without_lines(text, set(own.tolist())) for text, own in zip(texts, starts)],
                             columns=["text", "n_lines_removed"])
 
-    judged = judged.withColumn("_repeats", F.transform(F.coalesce(repeats, F.array()), lambda m: m["start"]))
+    judged = marked.withColumn("_repeats", F.coalesce(starts, F.array().cast("array<int>")))
     changed = (judged.where(F.size("_repeats") > 0).withColumn("_cut", cut("text", "_repeats"))
                .withColumn("text", F.col("_cut.text")).withColumn("n_lines_removed", F.col("_cut.n_lines_removed")))
     same = judged.where(F.size("_repeats") == 0).withColumn("n_lines_removed", F.lit(0))

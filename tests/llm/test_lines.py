@@ -47,6 +47,31 @@ def test_repeats_are_removed_but_for_the_first(spark, monkeypatch, digest_bytes)
     assert sum("shared passage line 5" in r.text for r in got.values()) == 1
 
 
+def test_boundaries_move_along_with_the_text():
+    own = [f"line {i}" for i in range(400)]
+    bounds = lines.chunk_bounds(own)
+    assert [start for start, _ in bounds] == [0] + [end for _, end in bounds[:-1]] and bounds[-1][1] == 399
+    assert 40 < len(bounds) < 160
+    shifted = lines.chunk_bounds(own[:200] + ["inserted"] + own[200:])
+    ends, shifted_ends = {end for _, end in bounds}, {end for _, end in shifted}
+    assert {end for end in ends if end < 200} == {end for end in shifted_ends if end < 200}
+    settled = 200 + lines.WINDOW_LINES
+    assert {end + 1 for end in ends if end >= settled} == {end for end in shifted_ends if end > settled}
+    assert lines.chunk_bounds([]) == lines.chunk_bounds(["one"]) == []
+    assert max(end - start for start, end in lines.chunk_bounds(["same"] * 2000)) <= lines.MOST_PAIRS
+
+
+def test_long_copies_are_found_as_chunks(spark):
+    passage = [f"passage line {i}" for i in range(60)]
+    rows = [(i, "\n".join([f"before {i}", *passage, f"after {i}"])) for i in range(20)]
+    marks = lines.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), lines.digest).collect()
+    found = {r.doc_id: [m for m in r.marks if not m.is_first] for r in marks}
+    assert found[0] == []
+    for i in range(1, 20):
+        assert sum(m.n_pairs for m in found[i]) == 59
+        assert sum(m.n_pairs for m in found[i] if m.n_pairs > 1) > 30
+
+
 @pytest.mark.parametrize("n_lines", [2, 3, 5])
 def test_short_passages_go_whatever_surrounds_them(spark, n_lines):
     passage = [f"passage line {i}" for i in range(n_lines)]
