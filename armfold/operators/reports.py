@@ -151,3 +151,29 @@ def arm_regret_report(events: DataFrame, arms: DataFrame, blocks: Blocks | None
     summed = with_running_totals(draws, ["issue"], "seq", {"_one": "draw_no", "regret": "cum_regret"}, blocks)
     return summed.select("issue", "seq", "label", "draw_no", "regret", "cum_regret",
                          (F.col("cum_regret") / F.col("draw_no")).alias("mean_regret"))
+
+
+def arm_traffic_forecast(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Draws to expect of each registered arm in the next day: ``issue, pos, label, history_hours, expected_draws``.
+
+    The day starts with the UTC hour of the newest event.  Each of its hours gets the arm's mean
+    draws at that hour of day since its first draw, or over all hours if its history has none there.
+    """
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    hourly = events.groupBy(*ARM, hour.alias("hour")).agg(F.count_if(F.col("action") == DRAW).alias("draws"))
+    end = hourly.agg(F.max("hour")).scalar()
+    by_time_of_day = hourly.where("draws > 0").groupBy(*ARM, F.pmod("hour", F.lit(24)).alias("time")).agg(
+        F.min("hour").alias("first"), F.sum(F.when(F.col("hour") < end, F.col("draws")).otherwise(0)).alias("draws"))
+    arms = by_time_of_day.groupBy(*ARM).agg(
+        F.min("first").alias("first"), F.sum("draws").alias("draws"), F.collect_list(F.struct("time", "draws")).alias("times"))
+
+    # A history of 24 * days + rest hours holds its first `rest` times of day once more than the others.
+    hours, days, rest = F.col("history_hours"), F.floor(F.col("history_hours") / 24), F.col("history_hours") % 24
+    extra = F.aggregate(
+        "times", F.lit(0).cast("long"),
+        lambda total, t: total + F.when(F.pmod(t["time"] - F.col("first"), F.lit(24)) < rest, t["draws"]).otherwise(0))
+    others = F.when(days > 0, (F.col("draws") - extra) / days).otherwise((24 - hours) * F.col("draws") / hours)
+    forecast = arms.withColumn("history_hours", end - F.col("first")).where("history_hours > 0").select(
+        *ARM, "history_hours", (extra / (days + 1) + others).alias("expected_draws"))
+    return registry.join(forecast, ARM, "left").select(
+        "issue", "pos", "label", F.coalesce("history_hours", F.lit(0)).cast("long").alias("history_hours"), "expected_draws")

@@ -10,6 +10,7 @@ from armfold.operators import compaction, reports
 from armfold.operators.expand import arm_event_totals as count_arm_events
 from armfold.operators.expand import totals_summaries
 from armfold.operators.fold import fold_changelog, fold_weights, folded, segment_summaries, with_scores
+from armfold.operators.variants import split_variants
 from armfold.plans.common import accepted, arm_table, changelog, deltas, log_blocks
 from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
@@ -120,6 +121,16 @@ def arm_regret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.arm_regret_report(accepted(spark, tables_dir), fold_weights(deltas(spark, tables_dir), blocks=blocks), blocks)
 
 
+def arm_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws to expect of each registered arm in the next day, to size experiments."""
+    return reports.arm_traffic_forecast(accepted(spark, tables_dir, ("ts",)), Tables(spark, tables_dir).arm_registry)
+
+
+def split_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants logged under several spellings of one label, with the weights they have together."""
+    return split_variants(deltas(spark, tables_dir), log_blocks(spark, tables_dir))
+
+
 def arm_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_arm_events(accepted(spark, tables_dir))
 
@@ -210,3 +221,19 @@ SELECT coalesce(e.issue, r.issue) AS issue, coalesce(arms, 0) AS arms, coalesce(
        r.issue IS NOT NULL AS registered, coalesce(registered_labels, 0) AS registered_labels
 FROM e FULL OUTER JOIN r ON e.issue = r.issue
 """
+
+# Every hour of every arm's history, one by one.
+ARM_TRAFFIC_FORECAST_SQL = f"""
+WITH e AS (SELECT issue, label, action, CAST(floor(epoch(ts) / 3600) AS BIGINT) AS hour FROM ({ACCEPTED_EVENTS_SQL})),
+d AS (SELECT issue, label, hour, count(*) AS draws FROM e WHERE action = 'draw' GROUP BY issue, label, hour),
+h AS (SELECT issue, label, unnest(range(min(hour), (SELECT max(hour) FROM e))) AS hour FROM d GROUP BY issue, label),
+t AS (
+  SELECT issue, label, h.hour % 24 AS time, count(*) AS hours, sum(coalesce(draws, 0)) AS draws
+  FROM h LEFT JOIN d USING (issue, label, hour) GROUP BY issue, label, time),
+a AS (
+  SELECT issue, label, sum(hours) AS history_hours,
+         sum(draws / hours) + (24 - count(*)) * sum(draws) / sum(hours) AS expected_draws
+  FROM t GROUP BY issue, label)
+SELECT issue, pos, label, coalesce(history_hours, 0) AS history_hours, expected_draws
+FROM arm_registry LEFT JOIN a USING (issue, label)
+"""
