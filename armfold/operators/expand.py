@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armfold.operators.blocks import even_blocks
 from armfold.operators.events import DRAW, REWARD
 from armfold.operators.ordering import with_exclusive_prefix_sum
 
@@ -12,8 +13,8 @@ ARM = ["issue", "label"]
 DEFAULT_CHUNK = 100_000
 
 
-def expand_counts(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """One row per event: ``totals_id, k, action, issue, label``.
+def expand_counts(totals: DataFrame, chunk: int = DEFAULT_CHUNK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per event: ``totals_id, k, action, issue, label``, and the ``keep`` columns of its totals row.
 
     Each totals row yields ``draws`` draws and then ``rewards`` rewards, ``k``
     being the 1-based position within the row; zero totals yield nothing.  A
@@ -24,18 +25,18 @@ def expand_counts(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     rows = (totals.withColumn("_total", F.col("draws") + F.col("rewards"))
             .where(F.col("_total") > 0))
     parts = rows.select(
-        "totals_id", "issue", "label", "draws", "_total",
+        "totals_id", "issue", "label", "draws", "_total", *keep,
         F.explode(F.sequence(F.lit(0).cast("long"),
                              F.ceil(F.col("_total") / F.lit(chunk)).cast("long") - 1)).alias("_part"))
     parts = parts.repartition("totals_id", "_part")
     first = F.col("_part") * F.lit(chunk) + 1
     last = F.least(F.col("_total"), (F.col("_part") + 1) * F.lit(chunk))
-    events = parts.select("totals_id", "issue", "label", "draws",
+    events = parts.select("totals_id", "issue", "label", "draws", *keep,
                           F.explode(F.sequence(first, last)).alias("k"))
     return events.select(
         "totals_id", "k",
         F.when(F.col("k") <= F.col("draws"), F.lit(DRAW)).otherwise(F.lit(REWARD)).alias("action"),
-        "issue", "label")
+        "issue", "label", *keep)
 
 
 def event_message(action, issue, label):
@@ -48,13 +49,14 @@ def replay_messages(totals: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """The expanded events as messages: ``seq, key, value, totals_id``.
 
     ``seq`` is the 1-based position in the global (totals_id, k) order: the
-    totals of earlier rows (a distributed prefix sum) plus ``k``.
+    totals of earlier rows (a distributed prefix sum) plus ``k``.  Rows get their
+    offset before they are expanded: a join with the events would hold them all,
+    and a planner that sees only the few rows they come from might broadcast them.
     """
-    sized = (totals.withColumn("_total", F.col("draws") + F.col("rewards"))
-             .where(F.col("_total") > 0).select("totals_id", "_total"))
-    offsets = with_exclusive_prefix_sum(sized, "totals_id", "_total", "_offset").drop("_total")
-    events = expand_counts(totals, chunk).join(offsets, "totals_id").withColumn("seq", F.col("_offset") + F.col("k"))
-    return events.select("seq", F.col("issue").alias("key"),
+    sized = totals.withColumn("_events", F.col("draws") + F.col("rewards")).where(F.col("_events") > 0)
+    placed = with_exclusive_prefix_sum(sized, "totals_id", "_events", "_offset", even_blocks(totals, position="totals_id"))
+    events = expand_counts(placed, chunk, ("_offset",))
+    return events.select((F.col("_offset") + F.col("k")).alias("seq"), F.col("issue").alias("key"),
                          event_message(F.col("action"), F.col("issue"), F.col("label")).alias("value"),
                          "totals_id")
 

@@ -36,6 +36,13 @@ def test_expand_splits_large_rows(spark):
     assert all(a == ("draw" if k <= 25 else "reward") for k, a in ks)
 
 
+def test_replay_never_joins_expanded_events(spark):
+    totals = spark.createDataFrame([(1, "i", "l", 25, 4), (2, "i", "m", 0, 0), (3, "i", "m", 3, 2)], TOTALS)
+    plan = replay_messages(totals)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is printed from its last step down: joins may only feed the expansion.
+    assert plan.index("Generate explode") < plan.index("Join ")
+
+
 def test_ingest_rerun_adds_no_duplicates(spark, sf001, scratch):
     first = event_ingest(spark, sf001, scratch).count()
     second = event_ingest(spark, sf001, scratch).count()
