@@ -9,8 +9,8 @@ MD5 and IEEE doubles.
 Gamma variates use Marsaglia and Tsang, "A simple method for generating gamma
 variables", ACM TOMS 26(3), 2000, valid for shape >= 1 (the fold's floor keeps
 every weight at 1 or more after the first event).  Each attempt consumes one
-digest: three groups of 10 hex digits give three uniforms in (0, 1).  Up to
-eight attempts are unrolled; an attempt is accepted with probability above 0.95.
+digest: three groups of 10 hex digits give three uniforms in (0, 1).  There are
+up to eight attempts; an attempt is accepted with probability above 0.95.
 The rare row that none accepts is finished exactly: its shape is a whole number,
 and the sum of that many exponential variates has the same law.  A Beta(a, b)
 draw is Ga / (Ga + Gb).
@@ -37,46 +37,55 @@ def _uniform_sql(digest: str, j: int) -> str:
             f" / {_TWO_POW_40!r}D)")
 
 
+def _normal_sql(digest: str) -> str:
+    u0, u1 = (_uniform_sql(digest, j) for j in range(2))
+    return f"sqrt(-2.0D * ln({u0})) * cos({2.0 * math.pi!r}D * {u1})"
+
+
+def _cube_sql(d: str, z: str) -> str:
+    return f"pow(1.0D + (1.0D / sqrt(9.0D * {d})) * {z}, 3.0D)"
+
+
+def _accepted_sql(d: str, z: str, v: str, log_u: str) -> str:
+    """SQL for the attempt's draw if it is accepted, else null."""
+    return (f"CASE WHEN {v} > 0.0D AND {log_u} < 0.5D * {z} * {z} + {d} - {d} * {v} + {d} * ln({v})"
+            f" THEN {d} * {v} END")
+
+
+def _later_attempts_sql(key: str, tag: str, d: str, attempts: int) -> str:
+    """SQL for the draw of the first accepted attempt after attempt 0, else null."""
+    digests = f"array(md5(concat({key}, ':{tag}:', CAST(i AS STRING))))"
+    normals = f"transform({digests}, h -> named_struct('z', {_normal_sql('h')}, 'l', ln({_uniform_sql('h', 2)})))"
+    cubes = f"transform({normals}, x -> named_struct('z', x.z, 'l', x.l, 'v', {_cube_sql(d, 'x.z')}))"
+    draw = f"transform({cubes}, x -> {_accepted_sql(d, 'x.z', 'x.v', 'x.l')})[0]"
+    return f"aggregate(sequence(1, {attempts - 1}), CAST(NULL AS DOUBLE), (g, i) -> CASE WHEN g IS NULL THEN {draw} ELSE g END)"
+
+
 def with_gamma_samples(df: DataFrame, specs: list[tuple[str, str, str]], key: str,
                        attempts: int = ATTEMPTS) -> DataFrame:
     """Add one Gamma(shape, 1) draw (shape >= 1) per ``(shape_col, tag, out_col)``,
     each fixed by the ``key`` column and its tag.
 
-    Two projections per attempt, shared by all draws: the first computes the
-    attempt's digest, only for draws still pending (so later attempts cost
-    nothing for the usual row), the second tests the candidate and keeps it when
-    accepted.  The expressions are written in SQL so each projection is built
-    with one call, and columns are referenced by name between projections,
-    which keeps plans and generated code small.
+    The first attempt, which settles nearly every row, is a chain of projections: digest,
+    normal variate, its cube, and the test.  Each step is used several times by the next and so
+    is computed once, and the generated code stays small enough for the JVM to compile.  The few
+    rows left go through the other attempts in one array function.
     """
     base = [_q(c) for c in df.columns]
-    cols = list(base)
-    for shape, _, out in specs:
-        cols += [f"CAST({_q(shape)} AS DOUBLE) - 1.0D / 3.0D AS `_{out}_d`",
-                 f"CAST(NULL AS DOUBLE) AS `_{out}_g`"]
-    df = df.selectExpr(*cols)
-    names = base + [f"`_{out}_d`" for _, _, out in specs]
-    for i in range(attempts):
-        hashed = names + [f"`_{out}_g`" for _, _, out in specs]
-        for _, tag, out in specs:
-            hashed.append(f"CASE WHEN `_{out}_g` IS NULL THEN md5(concat({_q(key)}, ':{tag}:{i}')) END"
-                          f" AS `_{out}_h`")
-        df = df.selectExpr(*hashed)
-        kept = list(names)
-        for _, _, out in specs:
-            h, d, g = f"`_{out}_h`", f"`_{out}_d`", f"`_{out}_g`"
-            u0, u1, u2 = (_uniform_sql(h, j) for j in range(3))
-            z = f"(sqrt(-2.0D * ln({u0})) * cos({2.0 * math.pi!r}D * {u1}))"
-            v = f"pow(1.0D + (1.0D / sqrt(9.0D * {d})) * {z}, 3.0D)"
-            accept = f"({v} > 0.0D AND ln({u2}) < 0.5D * {z} * {z} + {d} - {d} * {v} + {d} * ln({v}))"
-            kept.append(f"CASE WHEN {g} IS NULL AND {h} IS NOT NULL AND {accept} THEN {d} * {v}"
-                        f" ELSE {g} END AS {g}")
-        df = df.selectExpr(*kept)
+    names = [(f"`_{out}_d`", f"`_{out}_h`", f"`_{out}_z`", f"`_{out}_l`", f"`_{out}_v`", f"`_{out}_g`") for *_, out in specs]
+    df = df.selectExpr(*base, *[column for (shape, tag, _), (d, h, *_) in zip(specs, names) for column in (
+        f"CAST({_q(shape)} AS DOUBLE) - 1.0D / 3.0D AS {d}", f"md5(concat({_q(key)}, ':{tag}:0')) AS {h}")])
+    df = df.selectExpr(*base, *[column for d, h, z, log_u, *_ in names for column in (
+        d, f"{_normal_sql(h)} AS {z}", f"ln({_uniform_sql(h, 2)}) AS {log_u}")])
+    df = df.selectExpr(*base, *[column for d, _, z, log_u, v, _ in names for column in (d, z, log_u, f"{_cube_sql(d, z)} AS {v}")])
+    df = df.selectExpr(*base, *[column for d, _, z, log_u, v, g in names for column in (
+        d, f"{_accepted_sql(d, z, v, log_u)} AS {g}")])
     final = list(base)
-    for shape, tag, out in specs:
+    for (shape, tag, out), (d, *_, g) in zip(specs, names):
         uniform = _uniform_sql(f"md5(concat({_q(key)}, ':{tag}:sum:', CAST(i AS STRING)))", 0)
         exact = f"aggregate(sequence(1L, CAST({_q(shape)} AS BIGINT)), 0.0D, (total, i) -> total - ln({uniform}))"
-        final.append(f"CASE WHEN `_{out}_g` IS NOT NULL OR {_q(key)} IS NULL THEN `_{out}_g` ELSE {exact} END AS {_q(out)}")
+        rest = f"coalesce({_later_attempts_sql(_q(key), tag, d, attempts)}, {exact})" if attempts > 1 else exact
+        final.append(f"CASE WHEN {g} IS NOT NULL OR {_q(key)} IS NULL THEN {g} ELSE {rest} END AS {_q(out)}")
     return df.selectExpr(*final)
 
 
