@@ -35,7 +35,8 @@ class Blocks:
             further = (at + half <= len(self.cuts)) & (F.get(cuts, at + half - 1) <= F.col(position))
             return F.when(further, at + half).otherwise(at)
 
-        return F.aggregate(F.lit(halves), F.lit(0), step).cast("long")
+        # Never null, and said so: joins on the block then need no filter, which would set apart scans that are alike.
+        return F.coalesce(F.aggregate(F.lit(halves), F.lit(0), step), F.lit(0)).cast("long")
 
 
 def even_blocks(records: DataFrame, records_per_block: int = RECORDS_PER_BLOCK, position: str = "seq") -> Blocks:

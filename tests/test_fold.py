@@ -120,3 +120,12 @@ def test_a_small_log_has_one_segment_per_arm_and_a_hot_arm_splits(spark, sf01):
     hot = segment_summaries(deltas, even_blocks(records, 5000)).where("issue = 'signup-banner-tone' AND label = 'teal'")
     assert hot.count() > 3
     deltas.unpersist()
+
+
+def test_changelog_decodes_a_log_of_several_blocks_once(spark):
+    rows = [(k, "i", f"l{k % 3}", 0, 1) for k in range(40)]
+    deltas = spark.createDataFrame(rows, "seq long, issue string, label string, d_alpha long, d_beta long")
+    changes = fold_changelog(deltas, blocks=even_blocks(deltas, 10))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    # A filter on the block would set one scan of the log apart from the other, and both would be shuffled.
+    assert "isnotnull(aggregate" not in plan and "isnotnull(cast(aggregate" not in plan
