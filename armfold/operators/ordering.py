@@ -36,17 +36,25 @@ def _blocked(df: DataFrame, order_col: str, blocks: Blocks | None) -> DataFrame:
     return df.withColumn("_blk", (blocks or even_blocks(df, position=order_col)).of(order_col))
 
 
+def _one_per_position(blocked: DataFrame, seg: list[str], order_col: str) -> DataFrame:
+    """Leave out copies, which lie side by side in their group: this takes no shuffle of its own."""
+    before = F.lag(order_col).over(Window.partitionBy(*seg).orderBy(order_col))
+    return blocked.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col(order_col))).drop("_before")
+
+
 def with_previous(df: DataFrame, partition: list[str], order_col: str, cols: list[str],
-                  prefix: str = "prev_", blocks: Blocks | None = None) -> DataFrame:
+                  prefix: str = "prev_", blocks: Blocks | None = None, copies: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the values of the previous row of
     the same ``partition`` group in ``order_col`` order (null for the first).
 
     Skew-safe ``lag``: rows are windowed per (group, block); the first row of a
     block takes the last row of the group's previous non-empty block, found with
-    a window over one summary row per block.
+    a window over one summary row per block.  With ``copies``, rows of a group at
+    one position are copies, of which one stays.
     """
     b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
+    b = _one_per_position(b, seg, order_col) if copies else b
     within = Window.partitionBy(*seg).orderBy(order_col)
     tracked = [order_col] + [c for c in cols if c != order_col]
     b = b.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in tracked],
@@ -97,11 +105,12 @@ def with_running_last(df: DataFrame, partition: list[str], order_col: str, value
 
 
 def with_running_totals(df: DataFrame, partition: list[str], order_col: str, totals: dict[str, str],
-                        blocks: Blocks | None = None) -> DataFrame:
+                        blocks: Blocks | None = None, copies: bool = False) -> DataFrame:
     """Add for each ``value -> out`` of ``totals`` the group's sum of the value column up to and
-    including this row in ``order_col`` order, computed per block."""
+    including this row in ``order_col`` order, computed per block.  ``copies`` as in :func:`with_previous`."""
     b = _blocked(df, order_col, blocks)
     seg = partition + ["_blk"]
+    b = _one_per_position(b, seg, order_col) if copies else b
     upto = Window.partitionBy(*seg).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     sums = b.groupBy(*seg).agg(*[F.sum(v).alias(f"_sum_{out}") for v, out in totals.items()])

@@ -57,10 +57,10 @@ def landed_twice(records: DataFrame) -> DataFrame:
 def repeated_content(events: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Accepted events whose key and value equal those of the arm's previous event.
 
-    ``events``: one row per distinct seq with ``seq, issue, label, key, value``.
+    ``events``: ``seq, issue, label, key, value``; rows that share ``seq`` are copies and count once.
     Output: ``seq, prev_seq``.
     """
-    prev = with_previous(events, ARM, "seq", ["seq", "key", "value"], blocks=blocks)
+    prev = with_previous(events, ARM, "seq", ["seq", "key", "value"], blocks=blocks, copies=True)
     same = (F.col("prev_seq").isNotNull() & F.col("key").eqNullSafe(F.col("prev_key"))
             & F.col("value").eqNullSafe(F.col("prev_value")))
     return prev.where(same).select("seq", "prev_seq")

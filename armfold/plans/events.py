@@ -109,9 +109,8 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = Tables(spark, tables_dir).event_records
     # A digest stands for the text, which may be long, in the shuffles.
     decoded = rec.decode_event_records(event_log(spark, tables_dir), ("key", "value"))
-    events = rec.one_per_seq(
-        decoded.where((F.col("status") == rec.OK) & ev.is_valid_action(F.col("action")))
-        .select("seq", "issue", F.col("arm_label").alias("label"), "key", F.sha2("value", 256).alias("value")))
+    events = (decoded.where((F.col("status") == rec.OK) & ev.is_valid_action(F.col("action")))
+              .select("seq", "issue", F.col("arm_label").alias("label"), "key", F.unhex(F.sha2("value", 256)).alias("value")))
     return reports.duplicate_delivery_report(raw, events, log_blocks(spark, tables_dir))
 
 

@@ -2,7 +2,7 @@ from collections import defaultdict
 from datetime import timedelta
 
 from armfold.operators.blocks import even_blocks
-from armfold.operators.ordering import with_previous, with_running_last, with_running_max_before
+from armfold.operators.ordering import with_previous, with_running_last, with_running_max_before, with_running_totals
 from armfold.plans.common import accepted
 
 
@@ -44,3 +44,15 @@ def test_late_events_match_replay(spark, sf001):
             expected[r.seq] = (latest[r.issue] - r.ts) // timedelta(microseconds=1)
         latest[r.issue] = max(latest.get(r.issue, r.ts), r.ts)
     assert got == expected
+
+
+def test_copies_count_once_in_block_scans(spark):
+    # made-up log in which positions 3 and 9 landed several times
+    rows = [("g", s, 1) for s in (1, 3, 3, 3, 5, 9, 9, 12)] + [("h", 4, 1), ("h", 4, 1)]
+    df = spark.createDataFrame(rows, "grp string, seq long, one long")
+    for rows_per_block in (2, 100):
+        blocks = even_blocks(df, rows_per_block)
+        prev = sorted((r.grp, r.seq, r.prev_seq) for r in with_previous(df, ["grp"], "seq", ["seq"], blocks=blocks, copies=True).collect())
+        assert prev == [("g", 1, None), ("g", 3, 1), ("g", 5, 3), ("g", 9, 5), ("g", 12, 9), ("h", 4, None)]
+        places = with_running_totals(df, ["grp"], "seq", {"one": "place"}, blocks, copies=True).collect()
+        assert sorted((r.grp, r.seq, r.place) for r in places) == [("g", 1, 1), ("g", 3, 2), ("g", 5, 3), ("g", 9, 4), ("g", 12, 5), ("h", 4, 1)]
