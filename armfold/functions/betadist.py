@@ -16,7 +16,11 @@ import numpy as np
 
 _TINY = 1e-300
 _EPS = 1e-15
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _lgamma(x: np.ndarray) -> np.ndarray:
+    # Made anew for each call: once used, a vectorized function can't be sent to Python workers.
+    return np.vectorize(math.lgamma, otypes=[float])(x)
 
 
 def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:

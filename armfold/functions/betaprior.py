@@ -19,7 +19,12 @@ import numpy as np
 LARGEST_SIZE = 10_000.0
 SMALLEST_SIZE = 0.01
 _SHIFT = 10
-_vlgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _vlgamma(x: np.ndarray) -> np.ndarray:
+    # Made anew for each call: once used, a vectorized function can't be sent to Python workers.
+    return np.vectorize(math.lgamma, otypes=[float])(x)
+
 
 Counts = tuple[np.ndarray, np.ndarray]
 
