@@ -90,6 +90,19 @@ def test_overlap_counts_hours_before_1970_and_keeps_the_limit(spark):
         experiment_overlap(events, 0)
 
 
+def test_overlap_compares_many_experiments_without_shuffling_pairs(spark):
+    rng = random.Random(5)
+    hours = {f"e{k}": set(rng.sample(range(0, 8000, 200), rng.choice([1, 3, 12, 30]))) for k in range(300)}
+    start = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(issue, start + datetime.timedelta(hours=h)) for issue, hs in hours.items() for h in hs]
+    found = experiment_overlap(spark.createDataFrame(rows, "issue string, ts timestamp"), 0.3, issues_at_once=2)
+    got = sorted((r.issue_a, r.issue_b, r.shared_hours) for r in found.collect())
+    assert got == sorted((x, y, len(hours[x] & hours[y])) for x in hours for y in hours
+                         if x < y and len(hours[x] & hours[y]) / len(hours[x] | hours[y]) >= 0.3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_logs_without_arms_to_compare(spark, tmp_path):
     empty = write_tables(spark, str(tmp_path / "empty"))
     single = write_tables(spark, str(tmp_path / "single"), event_records=log(spark, (1, "D", "a", "x")))
