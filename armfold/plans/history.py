@@ -19,7 +19,7 @@ from armfold.operators.events import record_deltas
 from armfold.operators.fold import fold_changelog, folded, segment_summaries, with_scores
 from armfold.operators.registry import published_records
 from armfold.session import new_run_dir
-from armfold.sources.sinks import commit_version, committed_versions, new_attempt, version_folders
+from armfold.sources.sinks import commit_version, committed_versions, new_attempt, stored, version_folders
 from armfold.sources.tables import Tables, spread
 
 ARM_COLS = ["issue", "label", "n", "last_seq", "alpha", "beta", "score"]
@@ -59,8 +59,9 @@ def changelog_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
     last = log.agg(F.max("seq")).first()[0]
     if last is not None or not folders:
         blocks = even_blocks(log, records_per_block)
-        deltas = record_deltas(spread(log))
         folder = new_attempt(out, len(folders))
+        # Both folds need the decoded log, and decoding is the dearest part of either.
+        deltas = stored(record_deltas(spread(log)), f"{folder}/deltas")
         ends = F.get(F.lit([*blocks.cuts, (last or 0) + 1]), F.col("block").cast("int"))
         segment_summaries(deltas, blocks).withColumn("until", ends.cast("long")).write.parquet(f"{folder}/summaries")
         published_records(with_scores(fold_changelog(deltas, start, blocks), seed)).write.parquet(f"{folder}/changelog")

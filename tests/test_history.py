@@ -67,3 +67,20 @@ def test_an_empty_log_and_a_position_before_the_log(spark, sf001, scratch):
 def test_the_position_filter_reaches_the_scan(spark, sf001):
     plan = history.arms_as_of(spark, sf001, 1_000_000_100_000)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(seq,1000000100000)" in plan.split("PushedFilters:")[1].split("\n")[0]
+
+
+def test_a_backfill_decodes_each_record_once(spark, sf001, scratch, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+    decode = history.record_deltas
+
+    def counted(records):
+        def seen(seq):
+            decoded.add(1)
+            return seq
+
+        return decode(records).withColumn("seq", F.udf(seen, "long")("seq"))
+
+    events = decode(Tables(spark, sf001).event_records).count()
+    monkeypatch.setattr(history, "record_deltas", counted)
+    history.changelog_backfill(spark, sf001, f"{scratch}/out")
+    assert decoded.value == events
