@@ -71,7 +71,8 @@ def message_bus_stream(messages: DataFrame, out_dir: str, topic: str = "bandit-a
     behind each and the fields of their values.
     """
     send = (lambda records: bus.write_to_kafka(records, bootstrap_servers, topic)) if bootstrap_servers else None
-    stream = BanditStream(messages.sparkSession, bus.records_from_messages(messages), out_dir, publish=send)
+    stream = BanditStream(messages.sparkSession, bus.records_from_messages(messages), out_dir, publish=send,
+                          positions_per_block=bus.OFFSETS_PER_BLOCK * bus.MOST_PARTITIONS)
     stream.run_available()
     return stream.changelog().select(*bus.message_place(F.col("seq")), F.lit(topic).alias("topic"), "key", "value", "issue",
                                      "label", "alpha", "beta", "score")
@@ -82,7 +83,8 @@ def topic_landing(messages: DataFrame, out_dir: str) -> DataFrame:
 
     Run again with the same folder it goes on where it stopped.
     """
-    landing = TopicLanding(messages.sparkSession, bus.records_from_messages(messages), out_dir)
+    landing = TopicLanding(messages.sparkSession, bus.records_from_messages(messages), out_dir,
+                           positions_per_block=bus.OFFSETS_PER_BLOCK * bus.MOST_PARTITIONS)
     landing.run_available()
     return landing.event_log()
 

@@ -26,6 +26,7 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.max.in.flight.requests.per.connection": "5",
 }
 MOST_PARTITIONS = 1 << 16
+OFFSETS_PER_BLOCK = 1 << 30
 RECORDS_PER_SEND = 5_000_000
 
 

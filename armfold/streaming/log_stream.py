@@ -22,7 +22,7 @@ from armfold.operators.events import is_valid_action
 from armfold.sources import records as rec
 from armfold.sources.sinks import (MARKERS, commit_version, committed_versions, file_system, is_committed, new_attempt,
                                    version_folders, write_for_lookup)
-from armfold.streaming.positions import PositionIndex
+from armfold.streaming.positions import POSITIONS_PER_BLOCK, PositionIndex
 
 VERSIONS_TO_FULL = 20
 
@@ -45,12 +45,14 @@ class LogStream:
     """A stream over the event log that keeps its results under ``out_dir``.
 
     ``source`` is the log's location, or a streaming frame of records with its columns.
+    ``positions_per_block`` must stay the same for as long as ``out_dir`` is used.
     """
 
     spark: SparkSession
     source: str | DataFrame
     out_dir: str
     max_files_per_trigger: int | None = None
+    positions_per_block: int = field(default=POSITIONS_PER_BLOCK, kw_only=True)
     # State folders and markers written by this run, by version, and its last two full versions.
     written: dict[int, list[str]] = field(default_factory=dict, init=False, repr=False)
     full: list[int] = field(default_factory=list, init=False, repr=False)
@@ -65,7 +67,7 @@ class LogStream:
 
     @property
     def positions(self) -> PositionIndex:
-        return PositionIndex(self.spark, f"{self.out_dir}/positions")
+        return PositionIndex(self.spark, f"{self.out_dir}/positions", self.positions_per_block)
 
     def landed(self, batch: DataFrame) -> DataFrame:
         """The batch's records as they are logged: decoded, and with their text only where rejected."""

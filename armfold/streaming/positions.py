@@ -3,7 +3,8 @@
 The index is only ever added to: a micro-batch writes its own positions and nothing else, however
 long the log is and whatever gaps it has.  Positions lie in one folder per block of the log, in
 order within each file, so looking up a batch reads its own blocks and, by the files' value
-ranges, little more than the neighbourhood of its positions there.
+ranges, little more than the neighbourhood of its positions there.  A source whose positions lie
+far apart, as those of a topic do, needs wider blocks, or each would hold next to nothing.
 
 Every position carries the version that wrote it.  A batch that is tried again has the same
 positions as before, so it looks at earlier versions only and needs no clean-up.
@@ -26,9 +27,10 @@ POSITIONS_PER_BLOCK = 1 << 30
 class PositionIndex:
     spark: SparkSession
     folder: str
+    positions_per_block: int = POSITIONS_PER_BLOCK
 
     def _block(self):
-        return F.floor(F.col("seq") / F.lit(POSITIONS_PER_BLOCK)).cast("long").alias("block")
+        return F.floor(F.col("seq") / F.lit(self.positions_per_block)).cast("long").alias("block")
 
     def _near(self, records: DataFrame) -> list[DataFrame]:
         """What the index holds between the first and last of the records' positions in each block."""

@@ -174,6 +174,13 @@ def test_partitions_that_share_offsets_lose_nothing(spark, scratch):
         assert own == sorted(own)
 
 
+def test_offsets_far_apart_share_a_folder_of_positions(spark, scratch):
+    columns = "partition int, offset long, key string, value string, timestamp timestamp"
+    spark.createDataFrame([(i % 3, 10 ** 12 + 20_000 * i, "k", "v", None) for i in range(30)], columns).write.parquet(f"{scratch}/topic")
+    assert topic_landing(spark.readStream.schema(columns).parquet(f"{scratch}/topic"), f"{scratch}/out").count() == 30
+    assert len([name for name in os.listdir(f"{scratch}/out/positions") if name.startswith("block=")]) == 1
+
+
 def test_subscribing_to_a_topic_names_it_and_starts_at_its_first_message():
     options = topic_options("broker:9092", "events", max_messages=5)
     assert options["subscribe"] == "events" and options["startingOffsets"] == "earliest"
