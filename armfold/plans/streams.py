@@ -9,6 +9,7 @@ from armfold.operators import registry as reg
 from armfold.plans.common import changelog
 from armfold.session import new_run_dir
 from armfold.sources import bus
+from armfold.sources.sinks import stored
 from armfold.sources.tables import Tables, table_path
 from armfold.streaming.bandit import BanditStream
 from armfold.streaming.landing import TopicLanding
@@ -106,7 +107,8 @@ def publish_to_message_bus(spark: SparkSession, tables_dir: str,
     Returns the published records.
     """
     path = f"{new_run_dir(spark, 'publish_to_message_bus')}/{topic}"
-    bus.write_topic_files(reg.published_records(changelog(spark, tables_dir)), path)
+    updates = reg.published_records(changelog(spark, tables_dir)).select("key", "value", "seq")
+    bus.write_topic_files(stored(updates, new_run_dir(spark, "publish_to_message_bus")), path)
     records = spark.read.parquet(path)
     if bootstrap_servers:
         bus.write_to_kafka(records, bootstrap_servers, topic)

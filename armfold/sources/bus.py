@@ -88,6 +88,9 @@ def write_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> No
 
 
 def write_topic_files(records: DataFrame, path: str) -> None:
-    """Write records as files in which each key's records follow one another in order."""
+    """Write records as files in which each key's records follow one another in order.
+
+    The records are read twice, first to find even ranges, so they should be stored.
+    """
     (records.select("key", "value", "seq").repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
      .write.parquet(path))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from helpers import log, write_tables
+from pyspark.sql import functions as F
 
 from armfold.plans import changelog, events, posterior, serving, streams
 from armfold.sources.sinks import write_for_lookup
@@ -49,6 +50,20 @@ def test_arm_updates_are_published_under_their_arm(spark, tables):
         assert last == WEIGHTS
 
 
+def test_the_changelog_is_computed_once_for_its_topic(spark, tables, monkeypatch):
+    computed, changelog_of = spark.sparkContext.accumulator(0), streams.changelog
+
+    def counted(*args):
+        def seen(seq):
+            computed.add(1)
+            return seq
+
+        return changelog_of(*args).withColumn("seq", F.udf(seen, "long")("seq"))
+
+    monkeypatch.setattr(streams, "changelog", counted)
+    assert streams.publish_to_message_bus(spark, tables).count() == computed.value == len(EVENTS)
+
+
 def test_snapshots_are_exported_in_registry_order(spark, tables, scratch):
     got = {r.issue: (r.arm_count, r.document) for r in serving.export_snapshots(spark, tables, scratch).collect()}
     arms = {r.label: arm_text(r) for r in serving.registered_arms(spark, tables).collect()}
