@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from armfold.functions.sampling import DEFAULT_SEED, with_thompson_score
 from armfold.operators import compaction, reports
+from armfold.operators.events import delta_columns
 from armfold.operators.expand import arm_event_totals as count_arm_events
 from armfold.operators.expand import totals_summaries
 from armfold.operators.fold import fold_changelog, fold_weights, folded, segment_summaries, with_scores
@@ -15,7 +16,7 @@ from armfold.plans.common import accepted, arm_table, changelog, deltas, log_blo
 from armfold.plans.events import ACCEPTED_EVENTS_SQL
 from armfold.session import new_run_dir
 from armfold.sources import records as rec
-from armfold.sources.sinks import read_latest, write_version
+from armfold.sources.sinks import read_latest, stored, write_version
 from armfold.sources.tables import Tables
 
 ARM_COLS = ["issue", "label", "n", "last_seq", "alpha", "beta", "score"]
@@ -118,7 +119,11 @@ def stale_arm_report(spark: SparkSession, tables_dir: str, before_seq: int | Non
 def arm_regret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each draw gave up against the best arm of its experiment, and how that adds up."""
     blocks = log_blocks(spark, tables_dir)
-    return reports.arm_regret_report(accepted(spark, tables_dir), fold_weights(deltas(spark, tables_dir), blocks=blocks), blocks)
+    folder = new_run_dir(spark, "arm_regret_report")
+    events = stored(accepted(spark, tables_dir), f"{folder}/events")
+    changes = events.select("seq", "issue", "label", *delta_columns(F.col("action")))
+    arms = stored(fold_weights(changes, blocks=blocks), f"{folder}/arms")
+    return reports.arm_regret_report(events, arms, blocks)
 
 
 def arm_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,11 @@ def test_bus_messages_become_log_records_and_are_sent_in_order(spark):
     assert len(parts) == 3 and max(map(len, parts)) <= 4 and sum(parts, []) == list(range(10))
 
 
+def test_regret_is_worked_out_from_events_decoded_once(spark, sf001):
+    files = weights.arm_regret_report(spark, sf001).inputFiles()
+    assert files and not [name for name in files if "event_records" in name]
+
+
 def test_changelog_decodes_the_log_once(spark, sf001):
     changes = weights.arm_changelog(spark, sf001)
     changes.collect()
