@@ -13,6 +13,9 @@ required JSON type.
   single value exactly when ``[value]`` has one element and ``[value,0]`` has
   two.  Trailing text must start with ``,`` (which breaks the first count) or
   ``]`` (which breaks the second); anything else makes the array malformed.
+  Most records need neither count: where the only ``}`` of a text is its last
+  character, the object that starts it ends there.  Without a ``]`` the second
+  count is enough.
 * ``schema_of_variant`` of a field gives its JSON type without conversion.
 """
 
@@ -31,6 +34,18 @@ def single_json_value(value: Column) -> Column:
     return F.coalesce(one & two, F.lit(False))
 
 
+def ends_with_object(value: Column) -> Column:
+    """True when nothing follows the object that ``value`` starts with.
+
+    Only for texts that start with a well-formed object.
+    """
+    text = F.rtrim(value, F.lit(JSON_WHITESPACE))
+    two = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return (F.when(F.instr(text, "}") == F.char_length(text), F.lit(True))
+            .when(F.instr(text, "]") == 0, F.coalesce(two, F.lit(False)))
+            .otherwise(single_json_value(value)))
+
+
 def with_object(df: DataFrame, value: str = "value", name: str = "_obj") -> DataFrame:
     """Add column ``name``: the value parsed as a variant when it is strictly one
     JSON object, else null.
@@ -40,8 +55,7 @@ def with_object(df: DataFrame, value: str = "value", name: str = "_obj") -> Data
     """
     parsed = df.withColumn("_parsed", F.try_parse_json(F.col(value)))
     starts_as_object = F.ltrim(F.col(value), F.lit(JSON_WHITESPACE)).startswith("{")
-    ok = F.coalesce(F.col("_parsed").isNotNull() & single_json_value(F.col(value))
-                    & starts_as_object, F.lit(False))
+    ok = F.coalesce(F.col("_parsed").isNotNull() & starts_as_object & ends_with_object(F.col(value)), F.lit(False))
     return parsed.withColumn(name, F.when(ok, F.col("_parsed"))).drop("_parsed")
 
 

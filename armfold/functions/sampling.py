@@ -33,7 +33,7 @@ def _q(name: str) -> str:
 
 def _uniform_sql(digest: str, j: int) -> str:
     """SQL for the j-th of three uniforms in (0, 1) of a 32-hex-digit digest column."""
-    return (f"((CAST(conv(substring({digest}, {1 + 10 * j}, 10), 16, 10) AS DOUBLE) + 0.5D)"
+    return (f"((CAST(conv(substring({digest}, {1 + 10 * j}, 10), 16, 10) AS BIGINT) + 0.5D)"
             f" / {_TWO_POW_40!r}D)")
 
 

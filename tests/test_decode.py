@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from armfold.functions.jsonfields import ends_with_object
 from armfold.operators.events import validate_actions
 from armfold.sources.records import decode_arms, decode_events
 
@@ -47,6 +50,13 @@ def test_event_decoding_rules(spark):
             assert (row.action, row.issue, row.arm_label) == (None, None, None)
 
 
+def test_what_follows_an_object_is_found(spark):
+    alone = ['{"a":1}', '{"a":1} \n', '{"a":{"b":1}}', '{"a":"}"}', '{"a":[{"b":1}]}', '{"a":[1]}', '{"é🚀":1}\t']
+    followed = ['{"a":1}}', '{"a":1} x', '{"a":1}{"b":1}', '{"a":1},{"b":1}', '{"a":1},5],{}', '{"a":1}]', '{"a":1}\u00a0', '{"a":{}},']
+    checked = _records(spark, alone + followed).withColumn("ends", ends_with_object(F.col("value"))).orderBy("seq").collect()
+    assert [r.value for r in checked if r.ends] == alone
+
+
 def test_copies_collapse_to_one_row(spark):
     records = _records(spark, [EVENT_CASES[0][0]]).unionByName(_records(spark, [EVENT_CASES[0][0]]))
     assert decode_events(records).count() == 1
