@@ -12,6 +12,7 @@ from armfold.operators import registry as reg
 from armfold.operators.blocks import Blocks
 from armfold.operators.expand import arm_event_totals
 from armfold.operators.fold import fold_changelog, with_scores
+from armfold.operators.joins import join_per_key
 from armfold.operators.leaders import EVENTS_PER_BLOCK
 from armfold.plans.common import accepted, arm_table, deltas, log_blocks
 from armfold.session import new_run_dir
@@ -62,7 +63,7 @@ def experiment_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posterior_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each experiment's leader by posterior mean changes."""
     blocks = log_blocks(spark, tables_dir, EVENTS_PER_BLOCK)
-    changes = fold_changelog(deltas(spark, tables_dir), blocks=blocks)
+    changes = fold_changelog(_registered(spark, tables_dir), blocks=blocks)
     return leaders.posterior_leader_changes(_once(changes, "posterior_leader_changes", blocks),
                                             Tables(spark, tables_dir).arm_registry, blocks)
 
@@ -70,11 +71,17 @@ def posterior_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_audit(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether each draw showed the arm that had the best stored score at that moment."""
     blocks = log_blocks(spark, tables_dir, EVENTS_PER_BLOCK)
-    changes = with_scores(fold_changelog(deltas(spark, tables_dir), blocks=blocks, keep=("d_beta",)), seed)
+    changes = with_scores(fold_changelog(_registered(spark, tables_dir), blocks=blocks, keep=("d_beta",)), seed)
     events = changes.select("issue", "seq", "label", "score", (F.col("d_beta") > 0).alias("is_draw"))
     return leaders.recommendation_audit(_once(events, "recommendation_audit", blocks), Tables(spark, tables_dir).arm_registry, blocks)
 
 
+def _registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight changes of registered experiments; no other has a leader, and arms are folded one by one."""
+    issues = Tables(spark, tables_dir).arm_registry.select("issue").distinct()
+    return join_per_key(deltas(spark, tables_dir), issues, ["issue"], "left_semi")
+
+
 def _once(events: DataFrame, job: str, blocks: Blocks) -> DataFrame:
     """The events, stored first if the scan of several blocks will read them more than once."""
     return stored(events, new_run_dir(events.sparkSession, job)) if blocks.cuts else events

@@ -105,6 +105,17 @@ def test_posterior_figures_of_two_known_arms(spark, tables):
     assert (unseen.draws, unseen.rewards, unseen.n, unseen.mean, unseen.prob_best) == (0, 0, None, None, None)
 
 
+def test_leader_reports_fold_registered_experiments_only(spark, scratch, monkeypatch):
+    folded, fold = [], posterior.fold_changelog
+    monkeypatch.setattr(posterior, "fold_changelog", lambda changes, **more: folded.append(changes) or fold(changes, **more))
+    made = write_tables(spark, f"{scratch}/t", event_records=log(spark, (1, "D", "known", "a"), (2, "D", "other", "a"), (3, "D", "known", "b")),
+                        arm_registry=[("known", 0, "a", None)])
+    audit = posterior.recommendation_audit(spark, made).collect()
+    assert sorted((r.seq, r.candidates, r.best_label, r.followed) for r in audit) == [(1, 0, None, None), (3, 1, "a", False)]
+    assert [(r.seq, r.leader) for r in posterior.posterior_leader_changes(spark, made).collect()] == [(1, "a")]
+    assert [sorted(r.seq for r in changes.collect()) for changes in folded] == [[1, 3], [1, 3]]
+
+
 def test_requests_are_assigned_as_often_as_arms_are_best(spark, tables):
     labels = [r.label for r in posterior.assign_requests(spark, tables).collect()]
     assert len(labels) == 2000 and set(labels) == {"a", "b"}
