@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armfold.llm.bwt import Transform, byte_codes, repeated_intervals
@@ -163,11 +163,21 @@ def may_share_windows(strings: pd.DataFrame) -> pd.DataFrame:
     return strings[shared].reset_index(drop=True)
 
 
+def in_runs(windows: pd.DataFrame) -> pd.DataFrame:
+    """Windows (doc, start), with those that follow one another put together: doc, start, n."""
+    doc, start = windows["doc"].to_numpy(), windows["start"].to_numpy()
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)][:len(doc)])
+    last = np.r_[first[1:], len(doc)][:len(first)] - 1
+    return pd.DataFrame({"doc": doc[first], "start": start[first], "n": start[last] - start[first] + 1})
+
+
 def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
-    """Windows of these strings that also start earlier in one of them: doc, start, n."""
+    """Windows of these strings that also start earlier in one of them: doc, start."""
     strings = may_share_windows(strings)
     if not len(strings):
-        return pd.DataFrame({"doc": [], "start": [], "n": []}, dtype=np.int64)
+        return pd.DataFrame({"doc": [], "start": []}, dtype=np.int64)
     sizes = strings["string"].str.len().to_numpy()
     shards = np.cumsum(sizes) // max(SHARD_BYTES, sizes.sum() // SHARDS_PER_MERGE + 1)
     codes = byte_codes(list(strings["string"]))
@@ -190,7 +200,7 @@ def later_windows(strings: pd.DataFrame) -> pd.DataFrame:
     group_first = np.flatnonzero(np.r_[True, interval[1:] != interval[:-1]][:len(doc)])
     lead = np.repeat(group_first, np.diff(np.r_[group_first, len(doc)]))
     later = later[(doc[later] != doc[lead[later]]) | (start[later] != start[lead[later]])]
-    return pd.DataFrame({"doc": doc[later], "start": start[later], "n": np.ones(len(later), dtype=np.int64)})
+    return pd.DataFrame({"doc": doc[later], "start": start[later]})
 
 
 def windows_of_parts(strings: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -199,7 +209,7 @@ def windows_of_parts(strings: pd.DataFrame) -> Iterator[pd.DataFrame]:
     The others come first here, but may start earlier in another part.
     """
     later = later_windows(strings)
-    yield later.assign(window=None)
+    yield in_runs(later).assign(window=None)
     known = set(zip(later["doc"].tolist(), later["start"].tolist()))
     for at in range(0, len(strings), STRINGS_AT_ONCE):
         some = strings.iloc[at:at + STRINGS_AT_ONCE]
@@ -219,7 +229,7 @@ def edge_windows(strings: DataFrame) -> DataFrame:
 
     def search(found: pd.DataFrame) -> Iterator[pd.DataFrame]:
         is_part = found["is_part"].to_numpy(dtype=bool)
-        yield later_windows(found[~is_part].reset_index(drop=True)).assign(window=None)
+        yield in_runs(later_windows(found[~is_part].reset_index(drop=True))).assign(window=None)
         if is_part.any():
             yield from windows_of_parts(found[is_part].reset_index(drop=True))
 
@@ -252,16 +262,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ``docs`` has doc, a different whole number for each row, and text; earlier means a
     smaller doc, or an earlier place in the same one.
     """
-    runs = runs_of(docs)
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = stored(runs.join(shared, "anchor"), "shared-runs")
-    firsts = found.groupBy("anchor", "string").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
-    again = (found.join(firsts.where("n > 1").select("anchor", "string", "first"), ["anchor", "string"])
-             .where((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place")))
-             .select("doc", F.shiftright("place", 2 * BITS).alias("start"), F.col("place").bitwiseAND(MASK).alias("n")))
-    mixed_anchors = firsts.groupBy("anchor").agg(F.count("*").alias("strings")).where("strings > 1")
-    edges = firsts.join(mixed_anchors, "anchor").select("first.doc", "first.place", "anchor",
-                                                        F.ceil(F.col("strings") / HOT_STRINGS).alias("parts"))
+    # All runs of the corpus take more room than its texts, so they are dealt by anchor once and everything is found there.
+    nth = F.row_number().over(Window.partitionBy("anchor", "string").orderBy("doc", "place"))
+    strings = F.count(F.when(F.col("nth") == 1, 1)).over(Window.partitionBy("anchor"))
+    placed = runs_of(docs).repartition("anchor").withColumn("nth", nth).withColumn("strings", strings)
+    found = stored(placed.where("nth > 1 or strings > 1").drop("string"), "shared-runs")
+    again = found.where("nth > 1").select("doc", F.shiftright("place", 2 * BITS).alias("start"),
+                                          F.col("place").bitwiseAND(MASK).cast("long").alias("n"))
+    edges = found.where("nth = 1 and strings > 1").select("doc", "place", "anchor",
+                                                          F.ceil(F.col("strings") / HOT_STRINGS).alias("parts"))
     windows = stored(again.withColumn("window", F.lit(None).cast("binary")).union(edge_windows(string_bytes(docs, edges))),
                      "repeated-windows")
     return (windows.where("window is null").drop("window")

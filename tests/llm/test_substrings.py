@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from armfold.llm import substrings
@@ -90,3 +91,17 @@ def test_missing_and_repeated_ids(spark):
     got = substrings.without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("1", 150), ("1", 150), ("2", 0), ("None", 0)]
     assert substrings.without_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_windows_that_follow_one_another_are_one_run():
+    windows = pd.DataFrame({"doc": [2, 1, 1, 1, 1, 1], "start": [8, 7, 5, 6, 6, 9]})
+    assert substrings.in_runs(windows).values.tolist() == [[1, 5, 3], [1, 9, 1], [2, 8, 1]]
+    assert not len(substrings.in_runs(windows[:0]))
+
+
+def test_a_long_repeat_with_new_edges_takes_few_rows():
+    rng = random.Random(1)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    strings = pd.DataFrame([(0, doc, 0, 1, False, f"{doc}{passage}{doc}".encode()) for doc in range(3)],
+                           columns=["key", "doc", "start", "behind", "is_part", "string"])
+    assert [list(r) for r in substrings.in_runs(substrings.later_windows(strings)).values] == [[1, 1, 301], [2, 1, 301]]
