@@ -39,10 +39,9 @@ def ends_with_object(value: Column) -> Column:
 
     Only for texts that start with a well-formed object.
     """
-    text = F.rtrim(value, F.lit(JSON_WHITESPACE))
     two = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
-    return (F.when(F.instr(text, "}") == F.char_length(text), F.lit(True))
-            .when(F.instr(text, "]") == 0, F.coalesce(two, F.lit(False)))
+    return (F.when(F.instr(value, "}") == F.char_length(value), F.lit(True))
+            .when(F.instr(value, "]") == 0, F.coalesce(two, F.lit(False)))
             .otherwise(single_json_value(value)))
 
 
@@ -54,7 +53,7 @@ def with_object(df: DataFrame, value: str = "value", name: str = "_obj") -> Data
     optimizer keeps it as one evaluation per row instead of inlining it.
     """
     parsed = df.withColumn("_parsed", F.try_parse_json(F.col(value)))
-    starts_as_object = F.ltrim(F.col(value), F.lit(JSON_WHITESPACE)).startswith("{")
+    starts_as_object = F.col(value).startswith("{") | F.ltrim(F.col(value), F.lit(JSON_WHITESPACE)).startswith("{")
     ok = F.coalesce(F.col("_parsed").isNotNull() & starts_as_object & ends_with_object(F.col(value)), F.lit(False))
     return parsed.withColumn(name, F.when(ok, F.col("_parsed"))).drop("_parsed")
 

@@ -27,9 +27,9 @@ ARM = ["issue", "label"]
 
 def newest_arms(versions: DataFrame) -> DataFrame:
     """Each arm's latest weights; a late record never moves last_seq back."""
-    state = ["n", "alpha", "beta", "score"]
-    latest = versions.groupBy(*ARM).agg(F.max_by(F.struct(*state), F.col("n")).alias("v"), F.max("last_seq").alias("last_seq"))
-    return latest.select(*ARM, "v.n", "last_seq", "v.alpha", "v.beta", "v.score")
+    # One aggregate per number: for a struct of them all, Spark would have to sort the versions first.
+    return versions.groupBy(*ARM).agg(F.max("n").alias("n"), F.max("last_seq").alias("last_seq"),
+                                      *[F.max_by(c, "n").alias(c) for c in ("alpha", "beta", "score")])
 
 
 @dataclass
@@ -44,6 +44,10 @@ class BanditStream(LogStream):
     seed: int = DEFAULT_SEED
     publish: Callable[[DataFrame], None] | None = None
 
+    def without_copies(self, records: DataFrame, folder: str) -> DataFrame:
+        """All records: the fold drops copies where it has an arm's records in order, which takes no shuffle of its own."""
+        return records
+
     def write_log(self, fresh: DataFrame, folder: str) -> None:
         earlier = self.folders()
         deltas = fresh.where(F.col("status") == OK).select(

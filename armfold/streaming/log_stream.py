@@ -76,6 +76,10 @@ class LogStream:
         decoded = decoded.withColumn("status", F.when(bad_action, F.lit(rec.BAD_ACTION)).otherwise(F.col("status")))
         return decoded.withColumn("value", F.when(F.col("status") != rec.OK, F.col("value")))
 
+    def without_copies(self, records: DataFrame, folder: str) -> DataFrame:
+        """Leave out records that came more than once in this batch; ``folder`` takes what that needs to store."""
+        return records.distinct()
+
     def write_log(self, fresh: DataFrame, folder: str) -> None:
         """Write what the job publishes for new records (as :meth:`landed` gives them) under ``folder``."""
 
@@ -127,7 +131,8 @@ class LogStream:
 
     def _log_batch(self, batch: DataFrame, version: int) -> None:
         folder = new_attempt(self.log_dir, version)
-        self.positions.unseen(self.landed(batch), batch, version).distinct().write.parquet(f"{folder}/landed")
+        records = self.without_copies(self.landed(batch), folder)
+        self.positions.unseen(records, batch, version).write.parquet(f"{folder}/landed")
         fresh = self.read("landed", [folder])
         self.positions.add(fresh, version)
         self.write_log(fresh, folder)
@@ -160,4 +165,4 @@ class LogStream:
     def quarantine(self) -> DataFrame:
         """Rejected records so far: ``seq, value, reason``."""
         return (self.read_log("landed").where(F.col("status") != rec.OK)
-                .select("seq", "value", F.col("status").alias("reason")))
+                .select("seq", "value", F.col("status").alias("reason")).distinct())

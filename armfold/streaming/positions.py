@@ -58,5 +58,5 @@ class PositionIndex:
         return records.join(earlier.select("seq"), "seq", "left_anti")
 
     def add(self, records: DataFrame, version: int) -> None:
-        (records.select("seq", F.lit(version).cast("long").alias("version"), self._block())
-         .repartitionByRange("seq").sortWithinPartitions("seq").write.partitionBy("block").mode("append").parquet(self.folder))
+        (records.select("seq").repartitionByRange("seq").distinct()
+         .select("seq", F.lit(version).cast("long").alias("version"), self._block()).sortWithinPartitions("seq").write.partitionBy("block").mode("append").parquet(self.folder))

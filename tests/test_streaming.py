@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from armfold.plans.common import arm_table, changelog
 from armfold.plans.streams import topic_landing
 from armfold.sources.bus import log_position, topic_options
-from armfold.streaming.bandit import BanditStream
+from armfold.streaming.bandit import BanditStream, newest_arms
 from armfold.operators.events import accepted_events
 from armfold.streaming import log_stream
 from armfold.streaming.traffic import TrafficStream, hourly_counts
@@ -191,3 +191,17 @@ def test_places_that_have_no_position_are_an_error(spark):
     for partition, offset in ((1 << 16, 0), (0, 1 << 47), (-1, 0)):
         with pytest.raises(Exception, match="no log position"):
             spark.range(1).select(log_position(F.lit(partition), F.lit(offset).cast("long"))).collect()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_in_one_batch_count_once_and_are_not_shuffled_whole(spark, scratch):
+    stream = BanditStream(spark, "unused", f"{scratch}/out")
+    batch = _batch(spark, *[_event(1)] * 3, _event(2, "reward"), *[_event(3, "made-up action")] * 2)
+    assert "Exchange" not in _plan(stream.without_copies(stream.landed(batch), scratch))
+    stream.take_batch(batch, 0)
+    assert stream.changelog().count() == stream.current_arms().first().n == 2
+    assert [r.seq for r in stream.quarantine().collect()] == [3]
+    assert "SortAggregate" not in _plan(newest_arms(stream.read("arms", stream.folders())))
