@@ -9,6 +9,7 @@ from armfold.sources.bus import log_position, topic_options
 from armfold.streaming.bandit import BanditStream, newest_arms
 from armfold.operators.events import accepted_events
 from armfold.streaming import log_stream
+from armfold.streaming.landing import TopicLanding
 from armfold.streaming.traffic import TrafficStream, hourly_counts
 from armfold.sources.tables import Tables
 
@@ -205,3 +206,10 @@ def test_copies_in_one_batch_count_once_and_are_not_shuffled_whole(spark, scratc
     assert stream.changelog().count() == stream.current_arms().first().n == 2
     assert [r.seq for r in stream.quarantine().collect()] == [3]
     assert "SortAggregate" not in _plan(newest_arms(stream.read("arms", stream.folders())))
+
+
+def test_only_messages_that_came_twice_are_compared_whole(spark, scratch):
+    landing = TopicLanding(spark, "unused", f"{scratch}/out")
+    assert "Exchange" not in _plan(landing.without_copies(_batch(spark, _event(1), _event(2)), f"{scratch}/a"))
+    landing.take_batch(_batch(spark, *[_event(1)] * 3, _event(2), (3, None, None, None), (3, None, None, None)), 0)
+    assert sorted(r.log_seq for r in landing.event_log().collect()) == [1, 2, 3]
